@@ -43,7 +43,7 @@ def blank_to_null(c, whitespace: bool = False) -> Column:
 def sanitize_birth_date(c) -> Column:
     """Keep a birth date text only when it is a real ``yyyy-M-d`` date in 1900 or later."""
     col = as_col(c)
-    parsed = F.try_to_date(col, F.lit("yyyy-M-d"))
+    parsed = F.try_to_date(col, "yyyy-M-d")
     ok = col.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z") & (F.year(parsed) >= 1900)
     return F.when(ok, col)
 
