@@ -15,7 +15,7 @@ from gatehouse.functions.util import as_col
 
 def parse_money(c, dtype: str = "decimal(12,2)") -> Column:
     """``$1,234.50`` -> 1234.50; ``-$5.00`` -> -5.00; empty or junk -> null."""
-    return F.expr(f"try_cast(translate({_sql(c)}, '$,', '') as {dtype})")
+    return F.translate(as_col(c), "$,", "").try_cast(dtype)
 
 
 def cut_timestamp(c) -> Column:
@@ -24,12 +24,12 @@ def cut_timestamp(c) -> Column:
     ``2024-02-14T19:00:00.123-05:00`` -> ``2024-02-14 19:00:00``; a bare date is
     midnight; null or unparseable text is null.
     """
-    return F.expr(f"try_cast(substring({_sql(c)}, 1, 19) as timestamp_ntz)")
+    return F.substring(as_col(c), 1, 19).try_cast("timestamp_ntz")
 
 
 def to_wall_clock(c) -> Column:
     """Parse ISO-like text as a timestamp without zone (null when unparseable)."""
-    return F.expr(f"try_cast({_sql(c)} as timestamp_ntz)")
+    return as_col(c).try_cast("timestamp_ntz")
 
 
 def blank_to_null(c, whitespace: bool = False) -> Column:
@@ -71,10 +71,3 @@ def sha256_hex(c) -> Column:
 
 def strip_chars(c) -> Column:
     return F.trim(as_col(c))
-
-
-def _sql(c) -> str:
-    """A column name as a quoted SQL identifier (``a.b`` addresses a nested field)."""
-    if isinstance(c, str):
-        return ".".join(f"`{p}`" for p in c.split(".")) if "`" not in c else c
-    raise TypeError("pass a column name")
