@@ -12,6 +12,7 @@ from gatehouse.feeds.ticketing import (
     SALES_FEED, TICKET_SALES, TICKET_SALES_OPEN, as_table_rows, latest_versions, sales_records,
 )
 from gatehouse.operators.audit import AuditRecord
+from gatehouse.operators.chains import cursor_chains
 from gatehouse.operators.contracts import ContractViolation
 from gatehouse.operators.pages import distinct_pages, page_failures
 from gatehouse.operators.tables import Warehouse, upsert
@@ -192,3 +193,35 @@ SELECT sale_id, status, transaction_date, event_code, client_id, section, row_na
        TIMESTAMPTZ '2025-07-01 12:00:00+00' AS processed_date
 FROM clean
 """
+
+
+def cursor_chain_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed sales sync run followed through its cursors: length, last cursor, completeness."""
+    return cursor_chains(landed(spark, data_dir, "raw_pages"), SALES_FEED)
+
+
+CURSOR_CHAIN_CHECK_SQL = """
+WITH RECURSIVE p AS (
+    SELECT request_key, body, min(fetched_at) AS fetched_at FROM raw_pages
+    WHERE feed = 'ticketing.sales' AND status = 200 AND body IS NOT NULL AND json_valid(body)
+    GROUP BY request_key, body
+), parsed AS (
+    SELECT request_key, fetched_at, json_extract_string(body, '$.cursor') AS cursor,
+           json_extract(body, '$.has_more')::VARCHAR AS more
+    FROM p
+), nodes AS (
+    SELECT request_key, arg_min(cursor, fetched_at) AS cursor, arg_min(more, fetched_at) AS more
+    FROM parsed GROUP BY request_key
+), chain(sid, start_fetched_at, pages, last_cursor, cursor, more, seen) AS (
+    SELECT row_number() OVER (), fetched_at, 1, request_key, cursor, more, [request_key]
+    FROM parsed WHERE request_key = 'start'
+    UNION ALL
+    SELECT c.sid, c.start_fetched_at, c.pages + 1, n.request_key, n.cursor, n.more,
+           list_append(c.seen, n.request_key)
+    FROM chain c JOIN nodes n ON n.request_key = c.cursor
+    WHERE c.more = 'true' AND c.cursor IS NOT NULL AND NOT list_contains(c.seen, c.cursor)
+)
+SELECT start_fetched_at, CAST(max(pages) AS BIGINT) AS pages, arg_max(last_cursor, pages) AS last_cursor,
+       coalesce(arg_max(more, pages) = 'false', false) AS complete
+FROM chain GROUP BY sid, start_fetched_at
+"""

@@ -51,3 +51,27 @@ def test_sync_is_idempotent_on_replay(spark, sf001):
     first = t.sync_ticket_sales(wh, pages, RUN_TIME).table.groupBy("status").count().collect()
     second = t.sync_ticket_sales(wh, pages, RUN_TIME).table.groupBy("status").count().collect()
     assert sorted(map(str, first)) == sorted(map(str, second))
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_cursor_chain_check(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    assert_same(t.cursor_chain_check(spark, d), duck(d), t.CURSOR_CHAIN_CHECK_SQL)
+
+
+def test_cursor_chain_stops_on_repeat_and_missing_page(spark):
+    from datetime import datetime
+
+    rows = [
+        ("ticketing.sales", "start", 1, 200, {}, '{"data": [], "has_more": true, "cursor": "a"}', 1.0, datetime(2024, 1, 1)),
+        ("ticketing.sales", "a", 2, 200, {}, '{"data": [], "has_more": true, "cursor": "b"}', 1.0, datetime(2024, 1, 1, 0, 1)),
+        ("ticketing.sales", "b", 3, 200, {}, '{"data": [], "has_more": true, "cursor": "a"}', 1.0, datetime(2024, 1, 1, 0, 2)),
+        ("ticketing.sales", "start", 1, 200, {}, '{"data": [], "has_more": true, "cursor": "zz"}', 1.0, datetime(2024, 2, 1)),
+        ("ticketing.sales", "start", 1, 200, {}, '{"data": [], "has_more": false, "cursor": null}', 1.0, datetime(2024, 3, 1)),
+    ]
+    pages = spark.createDataFrame(rows, "feed string, request_key string, page_no int, status int, "
+                                        "headers map<string,string>, body string, elapsed_s double, fetched_at timestamp")
+    from gatehouse.operators.chains import cursor_chains
+
+    got = sorted((r["pages"], r["last_cursor"], r["complete"]) for r in cursor_chains(pages, "ticketing.sales").collect())
+    assert got == [(1, "start", False), (1, "start", True), (3, "b", False)]
