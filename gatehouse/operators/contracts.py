@@ -62,6 +62,10 @@ class Contract:
                        for f in schema.fields)
         return cls(fields, tuple(checks))
 
+    def with_column(self, name: str, dtype: str, nullable: bool = True) -> "Contract":
+        """The same contract with one more column at the end."""
+        return Contract(self.fields + (Field(name, dtype, nullable),), self.checks)
+
     @property
     def names(self) -> list[str]:
         return [f.name for f in self.fields]
