@@ -34,7 +34,8 @@ def repaired_text(spark: SparkSession, path: str, replacements=(), skip_rows: in
 
 def read_csv(spark: SparkSession, path: str, contract: Contract | None = None, *, encoding: str = "UTF-8",
              quote: str = '"', sep: str = ",", header: bool = True, skip_rows: int = 0, thousands: str | None = None,
-             replacements=(), staging: str | None = None, timestamp_format: str | None = None) -> DataFrame:
+             replacements=(), staging: str | None = None, timestamp_format: str | None = None,
+             empty_as_null: bool = True) -> DataFrame:
     """Delimited files typed by a contract.
 
     Leading junk lines, literal text replacements and non-UTF-8 encodings
@@ -42,7 +43,7 @@ def read_csv(spark: SparkSession, path: str, contract: Contract | None = None, *
     it as UTF-8 under the shared folder; the staged files are then parsed by
     Spark's CSV reader (quoted line breaks survive).  Leaves are read as text
     and typed by the contract (``try_cast``), with ``thousands`` separators
-    removed from numeric columns first.
+    removed from numeric columns first; empty strings read as null.
     """
     src = path
     if skip_rows or replacements or encoding.upper() not in ("UTF-8", "UTF8"):
@@ -67,6 +68,8 @@ def read_csv(spark: SparkSession, path: str, contract: Contract | None = None, *
             c = F.replace(c, F.lit(thousands), F.lit(""))
         if f.dtype in ("timestamp",) and timestamp_format:
             c = F.try_to_timestamp(c, F.lit(timestamp_format))
+        if empty_as_null and f.dtype == "string":
+            c = F.nullif(c, F.lit(""))
         cols.append(c.try_cast(f.dtype).alias(f.name))
     return df.select(*cols)
 

@@ -1,51 +1,7 @@
 import os
 import sys
-import tempfile
-
-import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-
-@pytest.fixture(scope="session")
-def spark():
-    from pyspark.sql import SparkSession
-
-    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    session = (
-        SparkSession.builder.master("local[*]")
-        .appName("gatehouse-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.driver.memory", "8g")
-        .config("spark.sql.warehouse.dir", os.path.join(scratch, "spark-warehouse"))
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
-    yield session
-    session.stop()
-
-
-@pytest.fixture(scope="session")
-def sf001():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def sf0001():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def odd():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-
-
-@pytest.fixture()
-def scratch():
-    return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+from sparkfixtures import odd, scratch, sf0001, sf001, spark  # noqa: E402,F401
