@@ -41,7 +41,8 @@ def validated(staged: DataFrame, contract) -> DataFrame:
     return staged
 
 
-def sync_ticket_sales(wh: Warehouse, pages: DataFrame, run_time, table: str = "ticket_sales") -> SyncResult:
+def sync_ticket_sales(wh: Warehouse, pages: DataFrame, run_time, table: str = "ticket_sales",
+                      tag: str | None = None) -> SyncResult:
     """Incremental sales sync: landed pages upserted into ``table``; VOID records are tombstones.
 
     Staged records keep only their latest version per sale id.  Every target
@@ -51,13 +52,14 @@ def sync_ticket_sales(wh: Warehouse, pages: DataFrame, run_time, table: str = "t
     swapped in; one audit record is appended.
     """
     quarantine_failed_pages(wh, pages, SALES_FEED, QUARANTINE)
+    pages = pages.where(F.col("feed") == SALES_FEED)
     staged = as_table_rows(latest_versions(sales_records(pages)), run_time)
     staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         validated(staged, TICKET_SALES)
         new = upsert(wh.table(table), staged, "sale_id", drop_where=F.col("status") == F.lit("VOID"))
-        rec = wh.replace(table, new, operation="write",
-                         sql=f"UPSERT INTO {wh.schema}.{table} KEY (sale_id) DELETE STAGED WHERE status = 'VOID'")
+        sql = f"UPSERT INTO {wh.schema}.{table} KEY (sale_id) DELETE STAGED WHERE status = 'VOID'"
+        rec = wh.replace(table, new, operation="write", sql=f"{sql} -- {tag}" if tag else sql)
     finally:
         staged.unpersist()
     return SyncResult(wh.table(table), rec)
