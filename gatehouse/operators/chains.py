@@ -1,52 +1,84 @@
 """Follow cursor chains through landed pages, one chain per start page.
 
-The chains are followed with a frontier join: each round joins the still
-open chains (one row each) with the page table keyed by request key, so
-all chains advance in parallel and a round costs one join.  The number of
-rounds is the longest chain.  The frontier is checkpointed every few rounds
-to keep the plan short.
+Each request key names one page (the earliest fetched when several
+differ), and each page points at most at one next page (its cursor), so the
+pages form a functional graph.  Chains are resolved by pointer jumping: in
+every round each page learns the page twice as far ahead (or the end of its
+chain) and the distance to it, so a chain of length L is resolved in about
+log2(L) rounds of one self-join each, all chains in parallel.
+
+A cursor that leads back into its own chain (a cycle) stops the chain
+before the repeat.  Chains that reach a cycle are rare; they are walked
+with a frontier join that carries the keys seen so far.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.operators.pages import usable_pages
+from gatehouse.operators.tables import materialize
 
-CHECKPOINT_EVERY = 8
+CHECKPOINT_EVERY = 4
 
 
-def cursor_chains(pages: DataFrame, feed: str, start_key: str = "start", cursor_path: str = "$.cursor",
-                  more_path: str = "$.has_more") -> DataFrame:
-    """``(start_fetched_at, pages, last_cursor, complete)`` per start page.
+def _pages(pages: DataFrame, feed: str, cursor_path: str, more_path: str) -> DataFrame:
+    return (usable_pages(pages, feed)
+            .groupBy("request_key", "body").agg(F.min("fetched_at").alias("fetched_at"))
+            .select("request_key", "fetched_at",
+                    F.get_json_object("body", cursor_path).alias("cursor"),
+                    F.get_json_object("body", more_path).alias("more")))
 
-    Pages equal in request key and body count once.  The next page is the
-    one whose request key equals the current body's cursor (earliest fetch
-    when several differ).  A chain stops when ``has_more`` is false, the
-    cursor is null, no next page exists or a request key would repeat.
-    """
-    p = (usable_pages(pages, feed)
-         .groupBy("request_key", "body").agg(F.min("fetched_at").alias("fetched_at"))
-         .select("request_key", "fetched_at",
-                 F.get_json_object("body", cursor_path).alias("cursor"),
-                 F.get_json_object("body", more_path).alias("more")))
-    nodes = (p.groupBy("request_key")
-             .agg(F.min_by(F.struct("cursor", "more"), "fetched_at").alias("n"))
-             .select(F.col("request_key").alias("next_key"), F.col("n.cursor").alias("next_cursor"),
-                     F.col("n.more").alias("next_more")))
-    state = p.where(F.col("request_key") == start_key).select(
-        F.col("fetched_at").alias("start_fetched_at"),
-        F.lit(1).cast("bigint").alias("pages"),
-        F.col("request_key").alias("last_cursor"),
-        "cursor", "more",
-        F.array("request_key").alias("seen"),
-    )
+
+def _nodes(p: DataFrame) -> DataFrame:
+    """One row per request key: the cursor and has-more flag of its earliest page."""
+    return (p.groupBy("request_key")
+            .agg(F.min_by(F.struct("cursor", "more"), "fetched_at").alias("n"))
+            .select(F.col("request_key").alias("key"), F.col("n.cursor").alias("cursor"),
+                    F.col("n.more").alias("more")))
+
+
+def _jump_table(nodes: DataFrame, start_key: str) -> DataFrame:
+    """``key -> (far, dist)``: the end of the chain from ``key`` (or, for cycles, an unfinished jump)."""
+    keys = nodes.select(F.col("key").alias("nxt"))
+    follows = (F.col("more") == "true") & F.col("cursor").isNotNull() & (F.col("cursor") != start_key)
+    succ = (nodes.join(keys, (F.col("cursor") == F.col("nxt")) & follows, "left")
+            .select("key", F.col("nxt")))
+    state = succ.select("key", F.coalesce("nxt", "key").alias("far"),
+                        F.when(F.col("nxt").isNotNull(), 1).otherwise(0).cast("bigint").alias("dist"),
+                        F.col("nxt").isNull().alias("done"))
+    state = materialize(state, "chain-jumps")
+    # After r rounds an unfinished node has jumped 2**r pages; past the node count it must be on a cycle.
+    max_rounds = max(1, math.ceil(math.log2(nodes.count() + 1)) + 1)
+    for rounds in range(1, max_rounds + 1):
+        other = state.select(F.col("key").alias("k2"), F.col("far").alias("far2"), F.col("dist").alias("dist2"),
+                             F.col("done").alias("done2"))
+        stepped = state.join(other, F.col("far") == F.col("k2"), "left")
+        state = stepped.select(
+            "key",
+            F.when(F.col("done"), F.col("far")).otherwise(F.col("far2")).alias("far"),
+            F.when(F.col("done"), F.col("dist")).otherwise(F.col("dist") + F.col("dist2")).alias("dist"),
+            (F.col("done") | F.coalesce(F.col("done2"), F.lit(True))).alias("done"),
+        )
+        # The state is joined with itself, so its plan would double every round: cut it each time.
+        state = materialize(state, "chain-jumps")
+        if state.where(~F.col("done")).isEmpty():
+            break
+    return state
+
+
+def _walk(state: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Frontier walk with the keys seen so far, for chains that reach a cycle."""
+    nxt = nodes.select(F.col("key").alias("next_key"), F.col("cursor").alias("next_cursor"),
+                       F.col("more").alias("next_more"))
     finished = None
     rounds = 0
     while True:
         go = (F.col("more") == "true") & F.col("cursor").isNotNull() & ~F.array_contains("seen", F.col("cursor"))
-        stepped = state.where(go).join(nodes, F.col("cursor") == F.col("next_key"), "left")
+        stepped = state.where(go).join(nxt, F.col("cursor") == F.col("next_key"), "left")
         stop_here = state.where(~F.coalesce(go, F.lit(False))).unionByName(
             stepped.where(F.col("next_key").isNull()).drop("next_key", "next_cursor", "next_more"))
         finished = stop_here if finished is None else finished.unionByName(stop_here)
@@ -56,9 +88,45 @@ def cursor_chains(pages: DataFrame, feed: str, start_key: str = "start", cursor_
             F.array_append("seen", F.col("next_key")).alias("seen"))
         rounds += 1
         if rounds % CHECKPOINT_EVERY == 0:
-            state = state.checkpoint(eager=True)
-            finished = finished.checkpoint(eager=True)
+            state = materialize(state, "chain-walk")
+            finished = materialize(finished, "chain-done")
         if state.isEmpty():
-            break
-    return finished.select("start_fetched_at", "pages", "last_cursor",
-                           F.coalesce(F.col("more") == "false", F.lit(False)).alias("complete"))
+            return finished
+
+
+def cursor_chains(pages: DataFrame, feed: str, start_key: str = "start", cursor_path: str = "$.cursor",
+                  more_path: str = "$.has_more") -> DataFrame:
+    """``(start_fetched_at, pages, last_cursor, complete)`` per start page.
+
+    Pages equal in request key and body count once.  The next page is the
+    one whose request key equals the current body's cursor (earliest fetch
+    when several differ).  A chain stops when ``has_more`` is false, the
+    cursor is null, no next page exists or a request key would repeat.
+    ``complete`` is true only when the last page's ``has_more`` is false.
+    """
+    p = materialize(_pages(pages, feed, cursor_path, more_path), "chain-pages")
+    nodes = materialize(_nodes(p), "chain-nodes")
+    jumps = _jump_table(nodes, start_key)
+    starts = p.where(F.col("request_key") == start_key).select(
+        F.col("fetched_at").alias("start_fetched_at"), "cursor", "more")
+    follows = (F.col("more") == "true") & F.col("cursor").isNotNull() & (F.col("cursor") != start_key)
+    first = starts.join(jumps.withColumnRenamed("key", "first"), (F.col("cursor") == F.col("first")) & follows,
+                        "left")
+    ends = nodes.select(F.col("key").alias("far"), F.col("more").alias("far_more"))
+    resolved = first.join(ends, "far", "left")
+    one_page = resolved.where(F.col("first").isNull()).select(
+        "start_fetched_at", F.lit(1).cast("bigint").alias("pages"), F.lit(start_key).alias("last_cursor"),
+        F.coalesce(F.col("more") == "false", F.lit(False)).alias("complete"))
+    ended = resolved.where(F.col("first").isNotNull() & F.col("done")).select(
+        "start_fetched_at", (F.col("dist") + 2).alias("pages"), F.col("far").alias("last_cursor"),
+        F.coalesce(F.col("far_more") == "false", F.lit(False)).alias("complete"))
+    cyclic = resolved.where(F.col("first").isNotNull() & ~F.col("done")).select(
+        "start_fetched_at", F.lit(1).cast("bigint").alias("pages"), F.lit(start_key).alias("last_cursor"),
+        "cursor", "more", F.array(F.lit(start_key)).alias("seen"))
+    out = one_page.unionByName(ended)
+    if not cyclic.isEmpty():
+        walked = _walk(cyclic, nodes).select(
+            "start_fetched_at", "pages", "last_cursor",
+            F.coalesce(F.col("more") == "false", F.lit(False)).alias("complete"))
+        out = out.unionByName(walked)
+    return out

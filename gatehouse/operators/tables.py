@@ -30,6 +30,17 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def materialize(df: DataFrame, name: str = "step") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and read it back, cutting its lineage.
+
+    Unlike a reliable ``checkpoint()``, the input is computed only once; the
+    files survive executor loss because they live on the shared filesystem.
+    """
+    path = f"{shared_folder(df.sparkSession)}/lineage/{name}-{uuid.uuid4().hex}"
+    df.write.mode("error").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 @dataclass(frozen=True)
 class Layout:
     """How a table's files are laid out.

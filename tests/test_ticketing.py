@@ -75,3 +75,28 @@ def test_cursor_chain_stops_on_repeat_and_missing_page(spark):
 
     got = sorted((r["pages"], r["last_cursor"], r["complete"]) for r in cursor_chains(pages, "ticketing.sales").collect())
     assert got == [(1, "start", False), (1, "start", True), (3, "b", False)]
+
+
+def test_cursor_chains_long_and_cyclic(spark):
+    from datetime import datetime, timedelta
+
+    from gatehouse.operators.chains import cursor_chains
+
+    base = datetime(2024, 1, 1)
+    rows = []
+    # a 40-page chain ending complete, and a chain that loops back after 5 pages
+    keys = ["start"] + [f"k{i}" for i in range(1, 40)]
+    for i, k in enumerate(keys):
+        nxt = keys[i + 1] if i + 1 < len(keys) else None
+        body = '{"data": [], "has_more": %s, "cursor": %s}' % ("true" if nxt else "false",
+                                                               f'"{nxt}"' if nxt else "null")
+        rows.append(("ticketing.sales", k, i + 1, 200, {}, body, 1.0, base + timedelta(minutes=i)))
+    loop = ["start", "c1", "c2", "c3", "c4"]
+    for i, k in enumerate(loop):
+        nxt = loop[i + 1] if i + 1 < len(loop) else "c2"
+        rows.append(("ticketing.sales", k, i + 1, 200, {}, '{"data": [], "has_more": true, "cursor": "%s"}' % nxt,
+                     1.0, base + timedelta(days=1, minutes=i)))
+    pages = spark.createDataFrame(rows, "feed string, request_key string, page_no int, status int, "
+                                        "headers map<string,string>, body string, elapsed_s double, fetched_at timestamp")
+    got = sorted((r["pages"], r["last_cursor"], r["complete"]) for r in cursor_chains(pages, "ticketing.sales").collect())
+    assert got == [(5, "c4", False), (40, "k39", True)]
