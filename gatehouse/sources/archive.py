@@ -1,0 +1,43 @@
+"""A transport that answers requests from an archive of landed responses.
+
+Re-running a scan against the archive re-lands exactly what was fetched
+before (for re-parsing after a preset change, or for testing scans without
+a network).  Each call reads only the matching rows of the archive's
+Parquet files (filters are pushed into the file reader), so the archive is
+never loaded whole.
+"""
+
+from __future__ import annotations
+
+import time
+
+import pyarrow.dataset as ds
+
+
+class ArchiveTransport:
+    """``(feed, request_key, page) -> (status, headers, body, elapsed_s)`` from landed pages.
+
+    Among several landed answers the earliest fetch wins; a request that was
+    never landed answers 404.
+    """
+
+    def __init__(self, path: str):
+        self.path = path
+        self._ds = None
+
+    def __getstate__(self):
+        return {"path": self.path, "_ds": None}
+
+    def __call__(self, feed: str, request_key: str, page: int | None):
+        if self._ds is None:
+            self._ds = ds.dataset(self.path, format="parquet")
+        flt = (ds.field("feed") == feed) & (ds.field("request_key") == request_key)
+        if page is not None:
+            flt = flt & (ds.field("page_no") == int(page))
+        t0 = time.monotonic()
+        tbl = self._ds.to_table(filter=flt, columns=["status", "headers", "body", "fetched_at", "page_no"])
+        if tbl.num_rows == 0:
+            return 404, {}, None, time.monotonic() - t0
+        rows = sorted(tbl.to_pylist(), key=lambda r: (r["fetched_at"], r["page_no"]))
+        r = rows[0]
+        return r["status"], dict(r["headers"] or []), r["body"], time.monotonic() - t0

@@ -144,3 +144,18 @@ def export_xml(df: DataFrame, folder: str, run_time=None, root_tag: str = "data"
     (out.write.mode("error").option("rootTag", root_tag).option("rowTag", row_tag)
      .option("timestampFormat", TIMESTAMP_MICROS).option("timestampNTZFormat", TIMESTAMP_NTZ_MICROS).xml(folder))
     return folder
+
+
+def report_scan(spark: SparkSession, path: str, contract: Contract, sep: str = ",") -> DataFrame:
+    """Finished CSV reports: columns selected by header name into the contract (absent ones null).
+
+    All fields are read as text and typed by the contract, so a report that
+    reorders or adds columns still loads.
+    """
+    df = (spark.read.option("header", True).option("sep", sep).option("quote", '"').option("escape", '"')
+          .option("multiLine", True).option("inferSchema", False).csv(path))
+    return contract.coerce(blank_strings(df))
+
+
+def blank_strings(df: DataFrame) -> DataFrame:
+    return df.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in df.columns])
