@@ -6,9 +6,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.feeds import access, bi, commerce, forms, pos, social, ticketing, web
+from gatehouse.feeds import access, bi, commerce, crm, forms, pos, social, ticketing, web
 from gatehouse.functions.clock import plus_minutes
 from gatehouse.operators.contracts import Contract, rejected_names_frame
+from gatehouse.operators.marks import since_mark
 from gatehouse.operators.tables import Warehouse
 from gatehouse.plans.common import landed
 from gatehouse.plans.ticketing import quarantine_failed_pages, validated
@@ -274,3 +275,34 @@ SELECT * FROM (
 WHERE closed_at >= TIMESTAMP '2024-01-01 00:00:00' AND closed_at < TIMESTAMP '2024-04-01 00:00:00'
   AND status IN ('closed') AND partner_id IN (1, 2, 3)
 """
+
+
+def fan_crm_entities_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CRM activity records of the landed searches, flattened with ``.``; exact repeats once."""
+    pages = _pages(spark, data_dir)
+    return load_feed(Warehouse.open(spark), pages, crm.ACTIVITIES_FEED, crm.activities(pages).dropDuplicates(),
+                     "crm_activities")
+
+
+def fan_activities_since_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CRM activity records past the last activity id already in the activity log (the next increment)."""
+    recs = crm.activities(_pages(spark, data_dir)).dropDuplicates()
+    return since_mark(recs, landed(spark, data_dir, "fan_activities"), "activity_id")
+
+
+_CRM_SQL = f"""
+WITH p AS (SELECT body FROM {_USABLE} WHERE feed = 'crm.activities'),
+r AS (SELECT unnest(from_json(json_extract(body, '$.data'), '["JSON"]')) AS r FROM p),
+f AS (SELECT DISTINCT CAST(r->>'activity_id' AS BIGINT) AS activity_id, CAST(r->>'fan_id' AS BIGINT) AS fan_id,
+             r->>'activity_type' AS activity_type, try_cast(r->>'created' AS TIMESTAMP) AS created,
+             CAST(r->>'points' AS INTEGER) AS points,
+             CASE WHEN regexp_full_match(r->'fan'->>'birth_date', '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
+                   AND year(try_strptime(r->'fan'->>'birth_date', '%Y-%m-%d')) >= 1900
+                  THEN r->'fan'->>'birth_date' END AS "fan.birth_date",
+             r->'fan'->>'city' AS "fan.city", r->'fan'->>'country' AS "fan.country"
+      FROM r)
+"""
+FAN_CRM_ENTITIES_LOAD_SQL = _CRM_SQL + "SELECT * FROM f"
+FAN_ACTIVITIES_SINCE_MARK_SQL = _CRM_SQL + """
+SELECT * FROM f WHERE activity_id > (SELECT max(activity_id) FROM fan_activities)
+"""

@@ -23,3 +23,20 @@ CASES = [
 def test_feed_matches_sql(spark, request, folder, job, sql):
     d = request.getfixturevalue(folder)
     assert_same(job(spark, d), duck(d), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_crm_activities_and_since_mark(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    con = duck(d)
+    assert_same(feeds.fan_crm_entities_load(spark, d), con, feeds.FAN_CRM_ENTITIES_LOAD_SQL)
+    assert_same(feeds.fan_activities_since_mark(spark, d), con, feeds.FAN_ACTIVITIES_SINCE_MARK_SQL)
+
+
+def test_since_mark_per_key(spark):
+    from gatehouse.operators.marks import since_mark
+
+    loaded = spark.createDataFrame([("a", 5), ("b", 2)], "k string, pos int")
+    recs = spark.createDataFrame([("a", 4), ("a", 6), ("b", 3), ("c", 1)], "k string, pos int")
+    got = sorted(map(tuple, since_mark(recs, loaded, "pos", keys=("k",)).collect()))
+    assert got == [("a", 6), ("b", 3), ("c", 1)]
