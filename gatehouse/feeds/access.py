@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gatehouse.functions.clean import digits_or_sentinel, to_wall_clock
 from gatehouse.functions.clock import http_date_wall_clock
 from gatehouse.operators.contracts import Contract
-from gatehouse.operators.pages import distinct_pages, records, usable_pages
+from gatehouse.operators.pages import answered_pages, distinct_pages, explode_records, parsed_pages
 
 FEED = "access.attendance"
 
@@ -32,11 +32,11 @@ def scans(pages: DataFrame, zone: str = VENUE_ZONE) -> DataFrame:
     with the smallest ``page_no`` (then earliest ``fetched_at``), computed over
     pages before their records are exploded.
     """
-    p = usable_pages(distinct_pages(pages), FEED)
+    p = parsed_pages(answered_pages(distinct_pages(pages), FEED), BODY)
     first = F.min_by(F.try_element_at("headers", F.lit("Date")), F.struct("page_no", "fetched_at"))
     p = p.withColumn("response_datetime",
                      http_date_wall_clock(first.over(Window.partitionBy("request_key")), zone))
-    recs = records(p, BODY, "data", carry=("request_key", "response_datetime"))
+    recs = explode_records(p, "data", carry=("request_key", "response_datetime"))
     return recs.select(
         "request_key",
         digits_or_sentinel("fbMemberID").alias("fbMemberID"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.functions.clean import to_wall_clock
 from gatehouse.operators.contracts import Contract
-from gatehouse.operators.pages import distinct_pages, usable_pages
+from gatehouse.operators.pages import answered_pages, distinct_pages, parsed_pages
 
 FEED = "forms.submissions"
 BODY = ("total bigint, pages bigint, submissions array<struct<id: string, form: string, timestamp: string, "
@@ -23,9 +23,9 @@ ANSWERS = Contract.of("submission_id string, form_id string, submitted_at timest
 
 def answers(pages: DataFrame) -> DataFrame:
     """One row per answer: submission, its form (from the request key), time, field id, field, value."""
-    p = usable_pages(distinct_pages(pages), FEED)
+    p = parsed_pages(answered_pages(distinct_pages(pages), FEED), BODY)
     subs = p.select(F.substring_index("request_key", "|", 1).alias("form_id"),
-                    F.explode(F.from_json("body", BODY)["submissions"]).alias("s"))
+                    F.posexplode_outer("parsed.submissions").alias("pos", "s")).where(F.col("pos").isNotNull())
     long = subs.select(
         F.col("s.id").alias("submission_id"), "form_id",
         to_wall_clock(F.col("s.timestamp")).alias("submitted_at"),

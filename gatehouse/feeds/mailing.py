@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.functions.nested import flatten
-from gatehouse.operators.pages import distinct_pages, usable_pages
+from gatehouse.operators.pages import answered_pages, distinct_pages, records
 
 MEMBERS_FEED = "mailing.members"
 MEMBERS_BODY = ("total_items bigint, members array<struct<id: string, email_address: string, status: string, "
@@ -15,6 +15,5 @@ MEMBERS_BODY = ("total_items bigint, members array<struct<id: string, email_addr
 
 def members(pages: DataFrame, feed: str = MEMBERS_FEED) -> DataFrame:
     """One row per list member across all pages, nested objects flattened with ``_``."""
-    p = usable_pages(distinct_pages(pages), feed)
-    recs = p.select(F.inline(F.from_json("body", MEMBERS_BODY)["members"]))
+    recs = records(answered_pages(distinct_pages(pages), feed), MEMBERS_BODY, "members", carry=())
     return flatten(recs, sep="_")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.functions.clean import to_wall_clock
 from gatehouse.functions.clock import day_window
-from gatehouse.operators.pages import distinct_pages, usable_pages
+from gatehouse.operators.pages import answered_pages, distinct_pages, explode_records, parsed_pages
 
 FEED = "pos.sales"
 ORDER = ("order_id string, venue_id int, stand string, closed_at string, status string, partner_id int, "
@@ -21,9 +21,8 @@ def sales(pages: DataFrame, start_date: str, end_date: str, statuses=None, partn
     Pages whose ``results`` is null are answers with no data, not failures.
     A null in any filtered field excludes the order.
     """
-    p = usable_pages(distinct_pages(pages), FEED).where(
-        F.json_array_length(F.get_json_object("body", "$.results")).isNotNull())
-    recs = p.select(F.inline(F.from_json("body", f"results array<struct<{ORDER}>>")["results"]))
+    p = parsed_pages(answered_pages(distinct_pages(pages), FEED), f"results array<struct<{ORDER}>>, end boolean")
+    recs = explode_records(p, "results", carry=())
     recs = recs.withColumn("closed_at", to_wall_clock("closed_at"))
     cond = day_window("closed_at", start_date, end_date)
     if statuses is not None:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.functions.nested import explode_path, flatten
-from gatehouse.operators.pages import distinct_pages, usable_pages
+from gatehouse.operators.pages import answered_pages, distinct_pages, parsed_pages, usable_pages
 
 AUDIENCES_FEED = "social.audiences"
 AUDIENCES_BODY = ("day string, mediums array<struct<medium: string, channels: array<struct<channel_id: string, "
@@ -21,10 +21,8 @@ ENGAGEMENT_FEED = "social.engagement"
 
 def audience_channels(pages: DataFrame) -> DataFrame:
     """One row per channel of each medium of each daily page; empty channel lists give no row."""
-    p = usable_pages(distinct_pages(pages), AUDIENCES_FEED).where(
-        F.json_array_length(F.get_json_object("body", "$.mediums")).isNotNull())
-    parsed = p.select(F.from_json("body", AUDIENCES_BODY).alias("b"))
-    out = explode_path(parsed, "b", ["mediums", "channels"])
+    parsed = parsed_pages(answered_pages(distinct_pages(pages), AUDIENCES_FEED), AUDIENCES_BODY, name="b")
+    out = explode_path(parsed.select("b"), "b", ["mediums", "channels"])
     return out.select("channel_id", "followers", "followers_gained", "name", "day", "mediums_medium")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatehouse.operators.pages import distinct_pages, usable_pages
+from gatehouse.operators.pages import answered_pages, distinct_pages, parsed_pages
 
 FEED = "web.report"
 BODY = ("dimension_headers array<struct<name: string>>, metric_headers array<struct<name: string>>, "
@@ -24,18 +24,15 @@ def report_rows(pages: DataFrame, metrics=METRICS) -> DataFrame:
     (``map_from_arrays``) and lands in the column of that name; values stay
     text as the vendor sent them.
     """
-    p = usable_pages(distinct_pages(pages), FEED)
-    parsed = p.select(
-        F.split("request_key", r"\|").alias("k"),
-        F.from_json("body", BODY).alias("b"),
-    )
+    p = parsed_pages(answered_pages(distinct_pages(pages), FEED), BODY, name="b")
+    parsed = p.select(F.split("request_key", r"\|").alias("k"), "b")
     rows = parsed.select(
         F.try_element_at("k", F.lit(1)).try_cast("bigint").alias("property_id"),
         F.try_element_at("k", F.lit(2)).try_cast("date").alias("report_date"),
         F.try_element_at(F.col("b.dimension_headers"), F.lit(1))["name"].alias("dimension_name"),
         F.col("b.metric_headers.name").alias("metric_names"),
-        F.explode("b.rows").alias("r"),
-    )
+        F.posexplode_outer("b.rows").alias("pos", "r"),
+    ).where(F.col("pos").isNotNull())
     paired = rows.select(
         "property_id", "report_date", F.lit(None).cast("string").alias("property_name"), "dimension_name",
         F.try_element_at(F.col("r.dimension_values"), F.lit(1))["value"].alias("dimension_value"),

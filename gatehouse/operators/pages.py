@@ -63,16 +63,48 @@ def empty_answers(pages: DataFrame, feed: str, record_path: str) -> DataFrame:
         "feed", "request_key", "page_no", "status", "fetched_at")
 
 
+CORRUPT = "_corrupt_record"
+
+
+def answered_pages(pages: DataFrame, feed: str | None = None) -> DataFrame:
+    """Pages with status 200 and a body (JSON validity is checked when the body is parsed)."""
+    cond = (F.col("status") == 200) & F.col("body").isNotNull()
+    if feed is not None:
+        cond = (F.col("feed") == feed) & cond
+    return pages.where(cond)
+
+
+def parsed_pages(pages: DataFrame, body_schema: str, name: str = "parsed") -> DataFrame:
+    """Pages whose body parses as a JSON object, with the parsed body as struct column ``name``.
+
+    The body is parsed once: ``from_json`` with a corrupt-record field both
+    types the body and tells a truncated or non-JSON body apart.
+    """
+    parsed = pages.withColumn(name, F.from_json("body", f"{body_schema}, {CORRUPT} string",
+                                                 {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}))
+    return parsed.where(F.col(name).isNotNull() & F.col(f"{name}.{CORRUPT}").isNull())
+
+
+def explode_records(parsed: DataFrame, path: str, carry, name: str = "parsed") -> DataFrame:
+    """One row per element of the array at ``path`` of the parsed body; page columns carried.
+
+    ``posexplode_outer`` plus a filter is used instead of ``inline`` so the
+    optimizer does not re-evaluate the JSON parse in an inferred filter.
+    """
+    exploded = parsed.select(*carry, F.posexplode_outer(F.col(f"{name}.{path}")).alias("__pos", "__rec"))
+    return exploded.where(F.col("__pos").isNotNull()).select(*carry, "__rec.*")
+
+
 def records(pages: DataFrame, body_schema: str, path: str, carry=("feed", "request_key", "page_no", "fetched_at"),
             ) -> DataFrame:
     """One row per element of the array at ``path`` inside each parsed body.
 
     ``body_schema`` is the DDL of the body (a struct); ``path`` is a dotted
     path to an array of structs.  Page columns in ``carry`` are repeated on
-    each record; pages without the array give no rows.
+    each record; bodies that do not parse, and pages without the array,
+    give no rows.
     """
-    parsed = pages.select(*carry, F.from_json("body", body_schema).alias("__b"))
-    return parsed.select(*carry, F.inline(F.col("__b." + path)))
+    return explode_records(parsed_pages(pages, body_schema), path, carry)
 
 
 def bare_array_records(pages: DataFrame, element_schema: str,
