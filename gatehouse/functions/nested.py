@@ -65,13 +65,14 @@ def flatten(df: DataFrame, sep: str = "_", max_level: int | None = None, keep=()
 
 
 def explode_path(df: DataFrame, column: str, path: list[str], sep: str = "_") -> DataFrame:
-    """One row per element at the end of a record path of arrays, ancestor fields carried.
+    """One row per element at the end of a record path, ancestor fields carried.
 
     ``column`` is a struct column holding the parsed body; ``path`` names the
-    array fields level by level (``["mediums", "channels"]``).  The other
-    fields of each level are carried, prefixed with the path walked so far
-    (``day``, then ``mediums_medium``).  An empty or missing list gives no
-    row, as a plain ``explode`` does.
+    fields level by level (``["mediums", "channels"]``).  An array level is
+    exploded, a struct level is entered.  The other fields of each level are
+    carried, prefixed with the path walked so far (``day``, then
+    ``mediums_medium``).  An empty or missing list gives no row, as a plain
+    ``explode`` does.
     """
     node_t = df.schema[column].dataType
     base = [c for c in df.columns if c != column]
@@ -80,12 +81,14 @@ def explode_path(df: DataFrame, column: str, path: list[str], sep: str = "_") ->
     prefix: list[str] = []
     for step in path:
         names = [(f.name, sep.join(prefix + [f.name])) for f in node_t.fields if f.name != step]
+        step_t = node_t[step].dataType
+        nxt = F.col("__node").getField(step)
         cur = cur.select(*[F.col(quote(c)) for c in base + carried],
                          *[F.col("__node").getField(n).alias(a) for n, a in names],
-                         F.explode(F.col("__node").getField(step)).alias("__node"))
+                         (F.explode(nxt) if isinstance(step_t, T.ArrayType) else nxt).alias("__node"))
         carried += [a for _, a in names]
         prefix.append(step)
-        node_t = node_t[step].dataType.elementType
+        node_t = step_t.elementType if isinstance(step_t, T.ArrayType) else step_t
     leaf = [F.col("__node").getField(f.name).alias(f.name) for f in node_t.fields]
     return cur.select(*[F.col(quote(c)) for c in base + carried], *leaf)
 
