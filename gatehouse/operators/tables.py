@@ -194,11 +194,16 @@ class Warehouse:
             return int(obs.get.get("rows", 0)), None
         return self._run("append", table, action, sql)
 
-    def copy_into(self, table: str, folder: str, fmt: str = "parquet") -> AuditRecord:
-        """Append a staged folder to ``table`` binding columns **by position** (names are ignored)."""
+    def copy_into(self, table: str, folder: str, fmt: str = "parquet", options: dict | None = None
+                  ) -> AuditRecord:
+        """Append a staged folder to ``table`` binding columns **by position** (names are ignored).
+
+        ``fmt`` is ``parquet`` or ``csv``; CSV ``options`` carry the delimiter,
+        quote character and date and time formats.
+        """
         def action():
             target = self.table(table)
-            staged = self.spark.read.format(fmt).load(folder)
+            staged = self.spark.read.format(fmt).options(**(options or {})).load(folder)
             if len(staged.columns) != len(target.columns):
                 raise ContractViolation(
                     f"staged folder has {len(staged.columns)} columns, table has {len(target.columns)}")

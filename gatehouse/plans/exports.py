@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.operators import payloads
+from gatehouse.operators.tables import materialize, shared_folder
 from gatehouse.plans.common import landed
+from gatehouse.sources.files import write_text_parts
 
 # Batch sizes the receiving APIs accept.
 MARKETING_BATCH = 9_500
@@ -17,12 +21,21 @@ GROUP_BATCH = 99
 AUDIENCE_SESSION = 1735689600
 
 
+BULK_FIELDS = ["fan_id", "email", "first_name", "last_name", "member_since", "updated_at"]
+
+
 def crm_bulk_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Contacts as CRM bulk-upsert CSV lines, split into at most six parts."""
+    """Contacts as CRM bulk-upsert CSV lines (upsert keyed on fan_id as external id), in at most six parts.
+
+    The lines are written once; each part becomes one CSV file with the
+    header line first and LF endings, and the rows are returned read back.
+    """
     contacts = landed(spark, data_dir, "fan_contacts")
-    return payloads.bulk_csv_rows(contacts, "fan_id",
-                                  ["fan_id", "email", "first_name", "last_name", "member_since", "updated_at"],
-                                  zoned=("updated_at",), naive=("member_since",))
+    rows = materialize(payloads.bulk_csv_rows(contacts, "fan_id", BULK_FIELDS, zoned=("updated_at",),
+                                              naive=("member_since",)), "bulk-lines")
+    folder = f"{shared_folder(spark)}/exports/{uuid.uuid4().hex}/fan_contacts_upsert"
+    write_text_parts(rows, "part", "line", "fan_id", folder, header=",".join(BULK_FIELDS))
+    return rows
 
 
 def marketing_items_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,6 +86,41 @@ def read_xml(spark: SparkSession, path: str, row_tag: str, contract: Contract) -
     return contract.coerce(df)
 
 
+def list_files(spark: SparkSession, path: str, skip=()) -> DataFrame:
+    """Recursive listing ``(path, size_bytes, modified_at)`` of a folder, without reading contents.
+
+    The binary-file source prunes the ``content`` column, so only file
+    metadata is read.  It leaves out names starting with ``_`` or ``.``;
+    paths containing any ``skip`` substring are dropped.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+             .select("path", F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at")))
+    for part in skip:
+        files = files.where(~F.col("path").contains(part))
+    return files
+
+
+def write_text_parts(lines: DataFrame, part: str, line: str, order: str, folder: str, header: str | None = None
+                     ) -> str:
+    """One text file per ``part`` value: the header line first, then the lines ordered by ``order``; LF endings.
+
+    Rows are range-sorted by (part, order) and each part's header row sorts
+    first, so every part file is written by tasks in order without
+    collecting the part anywhere.
+    """
+    body = lines.select(F.col(part).alias("part"), F.lit(1).alias("__h"), F.col(order).alias("__o"),
+                        F.col(line).alias("value"))
+    if header is not None:
+        otype = body.schema["__o"].dataType
+        heads = body.select("part").distinct().select("part", F.lit(0).alias("__h"),
+                                                      F.lit(None).cast(otype).alias("__o"),
+                                                      F.lit(header).alias("value"))
+        body = heads.unionByName(body)
+    (body.repartition("part").sortWithinPartitions("part", "__h", "__o").select("part", "value")
+     .write.mode("error").option("lineSep", "\n").partitionBy("part").text(folder))
+    return folder
+
+
 def read_objects(spark: SparkSession, path: str, as_text: bool = False, recursive: bool = True) -> DataFrame:
     """Many files as rows of ``path``, ``file_name``, ``length`` and ``content`` (bytes, or text)."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", recursive).load(path)
