@@ -245,8 +245,7 @@ class Warehouse:
                 if bad:
                     raise ContractViolation(f"query result violates its contract: {bad}", bad)
             obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-            df = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-            holder["df"] = df.checkpoint(eager=True)
+            holder["df"] = materialize(df.observe(obs, F.count(F.lit(1)).alias("rows")), "query")
             return int(obs.get.get("rows", 0)), None
         self._run("query", "", action, sql)
         return holder["df"]

@@ -73,3 +73,16 @@ def test_bi_catalog_tags_parent_and_renames_reserved(spark):
 ])
 def test_variant_schema_to_ddl(schema, ddl):
     assert generic.variant_schema_ddl(schema) == ddl
+
+
+def test_ticketing_endpoint_cleaning(spark):
+    from gatehouse.feeds.ticketing import endpoint_records
+
+    # made-up client records of the ticketing vendor
+    body = ('{"data": [{"_id": "c1", "creation_datetime": "2024-02-14T19:00:00.123-05:00", '
+            '"account_linked_at": null, "\\"name\\"": "Ann"}], "has_more": false, "cursor": null}')
+    got = endpoint_records(pages(spark, "ticketing.clients", [body]), "ticketing.clients", "clients",
+                           '_id string, creation_datetime string, account_linked_at string, `"name"` string').collect()
+    r = got[0]
+    assert (r["id"], r["creation_datetime"], r["account_linked_at"], r["name"]) == (
+        "c1", datetime(2024, 2, 14, 19, 0), None, "Ann")
