@@ -170,13 +170,20 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {self.name(new_table)} RENAME TO {self.name(table)}")
 
     def replace(self, table: str, df: DataFrame, operation: str = "write", sql: str | None = None,
-                layout: Layout | None = None) -> AuditRecord:
-        """Write ``df`` to a new table, then swap it in under ``table``; audit the write."""
+                layout: Layout | None = None, audit: bool = True) -> AuditRecord | None:
+        """Write ``df`` to a new table, then swap it in under ``table``; audit the write.
+
+        ``audit=False`` is for bookkeeping tables of a job (its own positions),
+        whose writes are part of an operation that is logged itself.
+        """
         def action():
             tmp = f"{table}__next_{uuid.uuid4().hex[:8]}"
             rows, _ = self._write_new(df, tmp, layout)
             self._swap(tmp, table)
             return rows, self.location(table)
+        if not audit:
+            action()
+            return None
         return self._run(operation, table, action, sql)
 
     def append(self, table: str, df: DataFrame, sql: str | None = None) -> AuditRecord:

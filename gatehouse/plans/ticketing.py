@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +14,7 @@ from gatehouse.operators.audit import AuditRecord
 from gatehouse.operators.chains import cursor_chains
 from gatehouse.operators.contracts import ContractViolation
 from gatehouse.operators.pages import distinct_pages, page_failures
-from gatehouse.operators.tables import Warehouse, upsert
+from gatehouse.operators.tables import Warehouse, materialize, upsert
 from gatehouse.plans.common import RUN_TIME, landed, landed_path
 
 QUARANTINE = "ticket_sales_quarantine"
@@ -42,7 +41,7 @@ def validated(staged: DataFrame, contract) -> DataFrame:
 
 
 def sync_ticket_sales(wh: Warehouse, pages: DataFrame, run_time, table: str = "ticket_sales",
-                      tag: str | None = None) -> SyncResult:
+                      tag: str | None = None, positions: str | None = None) -> SyncResult:
     """Incremental sales sync: landed pages upserted into ``table``; VOID records are tombstones.
 
     Staged records keep only their latest version per sale id.  Every target
@@ -50,18 +49,33 @@ def sync_ticket_sales(wh: Warehouse, pages: DataFrame, run_time, table: str = "t
     those whose status is exactly ``VOID``.  Failed pages go to a quarantine
     table; staged rows are validated before the new table is written and
     swapped in; one audit record is appended.
+
+    With ``positions`` (a table of the newest landed page applied per sale
+    id) records from pages older than an already applied page are ignored,
+    so increments that arrive out of fetch order cannot undo newer versions.
+    The positions are written before the upsert; a replayed increment passes
+    the ``>=`` test again and re-applies the same rows.
     """
     quarantine_failed_pages(wh, pages, SALES_FEED, QUARANTINE)
     pages = pages.where(F.col("feed") == SALES_FEED)
-    staged = as_table_rows(latest_versions(sales_records(pages)), run_time)
-    staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        validated(staged, TICKET_SALES)
-        new = upsert(wh.table(table), staged, "sale_id", drop_where=F.col("status") == F.lit("VOID"))
-        sql = f"UPSERT INTO {wh.schema}.{table} KEY (sale_id) DELETE STAGED WHERE status = 'VOID'"
-        rec = wh.replace(table, new, operation="write", sql=f"{sql} -- {tag}" if tag else sql)
-    finally:
-        staged.unpersist()
+    recs = latest_versions(sales_records(pages), keep_position=positions is not None)
+    if positions is not None and wh.exists(positions):
+        seen = wh.table(positions).withColumnRenamed("page_pos", "__seen")
+        recs = (recs.join(seen, "sale_id", "left")
+                .where(F.col("__seen").isNull() | (F.col("page_pos") >= F.col("__seen"))).drop("__seen"))
+    # The increment is written once: validation, positions and upsert all read it, and swapping the
+    # positions table would invalidate a cache that depends on it.
+    recs = materialize(recs, "staged-sales")
+    staged = as_table_rows(recs, run_time)
+    validated(staged, TICKET_SALES)
+    if positions is not None:
+        applied = recs.where(F.col("sale_id").isNotNull()).select("sale_id", "page_pos")
+        if wh.exists(positions):
+            applied = applied.unionByName(wh.table(positions))
+        wh.replace(positions, applied.groupBy("sale_id").agg(F.max("page_pos").alias("page_pos")), audit=False)
+    new = upsert(wh.table(table), staged, "sale_id", drop_where=F.col("status") == F.lit("VOID"))
+    sql = f"UPSERT INTO {wh.schema}.{table} KEY (sale_id) DELETE STAGED WHERE status = 'VOID'"
+    rec = wh.replace(table, new, operation="write", sql=f"{sql} -- {tag}" if tag else sql)
     return SyncResult(wh.table(table), rec)
 
 

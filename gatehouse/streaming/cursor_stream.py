@@ -4,6 +4,10 @@ Landed pages are read with Spark's file stream source; each micro-batch is
 cleaned, reduced to the latest record per sale id and upserted into the
 sales table (VOID records are tombstones), exactly as the batch sync does.
 
+A positions table keeps the newest landed page applied per sale id, so a
+file that lands late (older pages in a later micro-batch) cannot replace
+newer versions.
+
 Exactly-once effect on top of at-least-once ``foreachBatch``: every applied
 batch writes its key ``<checkpoint>#<batch id>`` into the audit record, and a
 replayed batch whose key is already logged is skipped.  The stream's
@@ -53,7 +57,7 @@ def sales_stream(spark: SparkSession, wh: Warehouse, source: str, checkpoint: st
         key = batch_key(checkpoint, batch_id)
         if applied(wh, key):
             return
-        sync_ticket_sales(wh, batch, clock(), table=table, tag=key)
+        sync_ticket_sales(wh, batch, clock(), table=table, tag=key, positions=f"{table}_positions")
 
     return (pages.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
