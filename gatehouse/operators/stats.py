@@ -18,17 +18,53 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def exact_median(df: DataFrame, value: str, by: str, accuracy: int = 10000) -> DataFrame:
+    """``(by, median)``: the exact median of non-null ``value`` per group, without one task per group.
+
+    Approximate quantiles at 0.5 +- 2/accuracy bracket the middle rank; rows
+    below the bracket are only counted and rows inside it (about
+    4/accuracy of the group) are ranked, so a group holding a third of all
+    rows never has to be sorted or held whole.  An even count averages the
+    two middle values.  A group whose bracket misses the middle (possible
+    only if the sketch's error bound is exceeded) falls back to Spark's exact
+    ``median`` for that group alone.
+    """
+    v = F.col(value)
+    lo_q, hi_q = max(0.0, 0.5 - 2.0 / accuracy), min(1.0, 0.5 + 2.0 / accuracy)
+    stats = (df.where(v.isNotNull()).groupBy(by)
+             .agg(F.count(v).alias("__n"), F.percentile_approx(v, [lo_q, hi_q], accuracy).alias("__b"))
+             .select(by, "__n", F.col("__b")[0].alias("__lo"), F.col("__b")[1].alias("__hi"),
+                     (F.floor((F.col("__n") - 1) / 2) + 1).alias("__k1"), (F.floor(F.col("__n") / 2) + 1).alias("__k2")))
+    rows = df.where(v.isNotNull()).select(by, v.alias("__v")).join(stats, by)
+    below = rows.groupBy(by).agg(F.count_if(F.col("__v") < F.col("__lo")).alias("__below"))
+    window = rows.where((F.col("__v") >= F.col("__lo")) & (F.col("__v") <= F.col("__hi")))
+    ranked = window.withColumn("__r", F.row_number().over(Window.partitionBy(by).orderBy("__v"))).join(below, by)
+    picked = ranked.where((F.col("__r") + F.col("__below") == F.col("__k1"))
+                          | (F.col("__r") + F.col("__below") == F.col("__k2")))
+    medians = picked.groupBy(by).agg(F.avg("__v").alias("median"),
+                                     F.count(F.lit(1)).alias("__hits"),
+                                     F.first(F.col("__k1") == F.col("__k2")).alias("__odd"))
+    good = medians.where(F.col("__hits") == F.when(F.col("__odd"), 1).otherwise(2)).select(by, "median")
+    missed = stats.select(by).join(good, by, "left_anti")
+    fallback = (df.join(missed, by, "left_semi").where(v.isNotNull())
+                .groupBy(by).agg(F.median(v).alias("median")))
+    return good.unionByName(fallback)
+
+
 def latency_stats(pages: DataFrame, by: str = "feed") -> DataFrame:
     """Per group: requests, min / exact median / mean / max latency in ms, and total seconds."""
-    ms = F.col("elapsed_s") * 1000.0
-    return pages.groupBy(by).agg(
+    ms = (F.col("elapsed_s") * 1000.0).alias("ms")
+    base = pages.select(by, "elapsed_s", ms)
+    totals = base.groupBy(by).agg(
         F.count(F.lit(1)).alias("requests"),
-        F.min(ms).alias("min_ms"),
-        F.median(ms).alias("median_ms"),
-        F.avg(ms).alias("mean_ms"),
-        F.max(ms).alias("max_ms"),
+        F.min("ms").alias("min_ms"),
+        F.avg("ms").alias("mean_ms"),
+        F.max("ms").alias("max_ms"),
         F.sum("elapsed_s").alias("total_s"),
     )
+    med = exact_median(base, "ms", by).withColumnRenamed("median", "median_ms")
+    return totals.join(med, by, "left").select(by, "requests", "min_ms", "median_ms", "mean_ms", "max_ms",
+                                               "total_s")
 
 
 def latency_percentiles(pages: DataFrame, by: str = "feed", accuracy: int = 10000) -> DataFrame:

@@ -88,3 +88,15 @@ def test_group_payloads_brute_force(spark, odd):
         for g in dict.fromkeys(r["interests"]):
             want.setdefault(g, []).append(r["email"])
     assert got == want
+
+
+def test_exact_median_matches_spark_median_on_skewed_groups(spark):
+    from gatehouse.operators.stats import exact_median
+
+    # one hot group with many repeated values, one even-sized group, one single-row group, nulls
+    rows = [("hot", float(i % 97) + (0.5 if i % 7 == 0 else 0.0)) for i in range(20_001)]
+    rows += [("even", v) for v in (1.0, 2.0, 3.0, 10.0)] + [("one", 5.0), ("one", None), ("nulls", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: r["median"] for r in exact_median(df, "v", "g", accuracy=200).collect()}
+    want = {r["g"]: r["m"] for r in df.groupBy("g").agg(F.median("v").alias("m")).collect() if r["m"] is not None}
+    assert got == want
