@@ -62,6 +62,7 @@ def test_cursor_chain_check(spark, request, folder):
 def test_cursor_chain_stops_on_repeat_and_missing_page(spark):
     from datetime import datetime
 
+    # made-up sales pages: a loop back to "a", a cursor to a page never landed, a finished run
     rows = [
         ("ticketing.sales", "start", 1, 200, {}, '{"data": [], "has_more": true, "cursor": "a"}', 1.0, datetime(2024, 1, 1)),
         ("ticketing.sales", "a", 2, 200, {}, '{"data": [], "has_more": true, "cursor": "b"}', 1.0, datetime(2024, 1, 1, 0, 1)),
