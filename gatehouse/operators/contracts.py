@@ -160,6 +160,20 @@ class Contract:
             return {}
         return {k: int(v) for k, v in df.agg(*aggs).first().asDict().items()}
 
+    def check_and_store(self, df: DataFrame, key: str, store, value_of: dict | None = None) -> DataFrame:
+        """Store every violation with ``store(violations_df)`` (which writes and returns it read back), then
+        raise :class:`ContractViolation` when there is any; returns the stored (empty) table otherwise.
+
+        ``check`` is a reserved word in the warehouse, so a store may rename it
+        (``check_column``); the check is read back from the second column.
+        """
+        stored = store(self.violations(df, key, value_of))
+        check = F.col(quote(stored.columns[1]))
+        counts = {r["c"]: r["n"] for r in stored.groupBy(check.alias("c")).agg(F.count(F.lit(1)).alias("n")).collect()}
+        if counts:
+            raise ContractViolation(f"contract violated: {counts}", counts)
+        return stored
+
     def enforce(self, df: DataFrame) -> DataFrame:
         """Coerce and validate; raise :class:`ContractViolation` when any row breaks a rule."""
         check_column_names(df.columns)
@@ -270,6 +284,14 @@ def storage_types(schema: T.StructType, long_text=(), overrides: dict | None = N
 VARCHAR_BYTES = 256
 
 
+def check_string_sizes(df: DataFrame, key: str, long_text=(), limit: int = VARCHAR_BYTES) -> DataFrame:
+    """Fail a load before writing when any string value exceeds its stored size; returns ``df`` otherwise."""
+    n = oversize_strings(df, key, long_text, limit).count()
+    if n:
+        raise ContractViolation(f"{n} string values longer than {limit} bytes", {"oversize": n})
+    return df
+
+
 def oversize_strings(df: DataFrame, key: str, long_text=(), limit: int = VARCHAR_BYTES) -> DataFrame:
     """``(key, column_name, octets)`` for every string value longer than ``limit`` UTF-8 bytes."""
     cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType) and f.name not in long_text]

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.functions.clean import sanitize_birth_date
+from gatehouse.functions.nested import rename_reserved
 from gatehouse.operators import contracts as C
 from gatehouse.operators.contracts import Check, Contract
+from gatehouse.operators.tables import Warehouse
 from gatehouse.plans.common import landed
 
 # Contacts must have a unique fan id, a plausible e-mail and a member-since time.
@@ -119,3 +121,18 @@ SELECT sale_id, column_name, octets FROM (
     FROM ticket_sales
 ) WHERE octets > 256
 """
+
+
+def check_contacts(spark: SparkSession, data_dir: str, wh=None) -> DataFrame:
+    """The failing form of the contract check: every violation is stored first, then the job raises.
+
+    Returns the stored, empty violations table when the contacts pass.
+    """
+    wh = wh or Warehouse.open(spark)
+
+    def store(violations):
+        wh.replace("fan_contacts_violations", rename_reserved(violations))
+        return wh.table("fan_contacts_violations")
+
+    return FAN_CONTACTS_CHECKED.check_and_store(landed(spark, data_dir, "fan_contacts"), "fan_id", store,
+                                                value_of={"email_format": "email"})

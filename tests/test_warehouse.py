@@ -117,3 +117,39 @@ def test_contract_enforce_counts(spark):
     with pytest.raises(ContractViolation) as e:
         c.enforce(df)
     assert e.value.counts == {"a_not_null": 1, "a_unique": 1}
+
+
+def test_violations_are_stored_before_failing(spark):
+    from gatehouse.operators.contracts import Check, check_string_sizes
+
+    c = Contract.of("id int, email string", not_null=("id",), checks=(Check("email_format", "email LIKE '%@%'"),))
+    df = spark.createDataFrame([(1, "a@b"), (None, "x"), (3, None)], "id int, email string")
+    wh = Warehouse.open(spark)
+
+    def store(v):
+        from gatehouse.functions.nested import rename_reserved
+
+        wh.replace("violations", rename_reserved(v))
+        return wh.table("violations")
+
+    with pytest.raises(ContractViolation) as e:
+        c.check_and_store(df, "id", store, value_of={"email_format": "email"})
+    assert e.value.counts == {"id_not_null": 1, "email_format": 1}
+    assert wh.table("violations").count() == 2
+    long_row = spark.createDataFrame([("k", "é" * 200)], "key string, note string")
+    with pytest.raises(ContractViolation):
+        check_string_sizes(long_row, "key")
+    assert check_string_sizes(long_row, "key", long_text=("note",)) is long_row
+
+
+def test_contacts_check_stores_then_fails(spark, sf001):
+    from gatehouse.plans import contacts
+
+    wh = Warehouse.open(spark)
+    expected = contacts.enforce_schema(spark, sf001).count()
+    if expected:
+        with pytest.raises(ContractViolation):
+            contacts.check_contacts(spark, sf001, wh)
+    else:
+        contacts.check_contacts(spark, sf001, wh)
+    assert wh.table("fan_contacts_violations").count() == expected
