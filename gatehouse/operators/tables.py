@@ -76,6 +76,7 @@ class Warehouse:
         self.schema = schema
         self.clock = clock
         self.log = AuditLog(self)
+        self._made: set[str] = set()
 
     @classmethod
     def open(cls, spark: SparkSession, schema: str = "custom", database: str | None = None,
@@ -165,9 +166,23 @@ class Warehouse:
         return int(obs.get.get("rows", 0)), table
 
     def _swap(self, new_table: str, table: str) -> None:
+        """Put ``new_table`` under the name ``table``.
+
+        The old table is dropped only when this warehouse object wrote it in
+        this run, or when it is external (dropping leaves its files alone).  A
+        managed table from an earlier run is renamed to
+        ``<table>__replaced_<id>`` and kept, so no data the job did not make is
+        deleted.
+        """
         if self.exists(table):
-            self.spark.sql(f"DROP TABLE {self.name(table)}")
+            kind = self.spark.catalog.getTable(f"{self.database}.{table}").tableType
+            if table in self._made or kind == "EXTERNAL":
+                self.spark.sql(f"DROP TABLE {self.name(table)}")
+            else:
+                kept = f"{table}__replaced_{uuid.uuid4().hex[:8]}"
+                self.spark.sql(f"ALTER TABLE {self.name(table)} RENAME TO {self.name(kept)}")
         self.spark.sql(f"ALTER TABLE {self.name(new_table)} RENAME TO {self.name(table)}")
+        self._made.add(table)
 
     def replace(self, table: str, df: DataFrame, operation: str = "write", sql: str | None = None,
                 layout: Layout | None = None, audit: bool = True) -> AuditRecord | None:

@@ -153,3 +153,14 @@ def test_contacts_check_stores_then_fails(spark, sf001):
     else:
         contacts.check_contacts(spark, sf001, wh)
     assert wh.table("fan_contacts_violations").count() == expected
+
+
+def test_swap_keeps_tables_it_did_not_make(spark):
+    wh = Warehouse.open(spark)
+    wh.replace("t", spark.createDataFrame([(1,)], "k int"))
+    other = Warehouse(spark, wh.database, wh.schema)  # a later run over the same database
+    other.replace("t", spark.createDataFrame([(2,)], "k int"))
+    other.replace("t", spark.createDataFrame([(3,)], "k int"))
+    assert [r["k"] for r in other.table("t").collect()] == [3]
+    kept = [t.name for t in spark.catalog.listTables(wh.database) if t.name.startswith("t__replaced_")]
+    assert len(kept) == 1 and [r["k"] for r in spark.table(f"{wh.database}.{kept[0]}").collect()] == [1]
