@@ -120,10 +120,13 @@ LIST_FEEDS = {
     "raffle.events": ("$.items", "_"),
     "raffle.sales": ("$.items", "_"),
     "raffle.locations": ("$.items", "_"),
+    "raffle.nonprofits": ("$.items", "_"),
+    "raffle.customers": ("$.items", "_"),
     "pos.menus": ("$.results", "_"),
     "mailing.lists": ("$.lists", "_"),
     "inventory.items": (None, "_"),
     "inventory.recipes": (None, "_"),
+    "inventory.recipe_types": (None, "_"),
     "inventory.dimensions": (None, "_"),
     "league.teams": ("$.teams", "."),
     "league.venues": ("$.venues", "."),
@@ -142,6 +145,9 @@ RAW_FEEDS = {
     "recruiting.job_posts": None,
     "leads.submissions": "$.data",
     "parking.customers": None,
+    "social.demographics_channel": None,
+    "social.demographics_entity": None,
+    "social.demographics_viewers": None,
     "league.boxscore": None,
 }
 
