@@ -86,3 +86,20 @@ def test_ticketing_endpoint_cleaning(spark):
     r = got[0]
     assert (r["id"], r["creation_datetime"], r["account_linked_at"], r["name"]) == (
         "c1", datetime(2024, 2, 14, 19, 0), None, "Ann")
+
+
+def test_vendor_load_reports_each_endpoint(spark):
+    from gatehouse.operators.tables import Warehouse
+    from gatehouse.plans import vendors
+
+    wh = Warehouse.open(spark)
+    landed = (pages(spark, "raffle.events", ['{"items": [{"id": "e1", "loc": {"id": 3}}, {"id": "e2"}], "next": null}'])
+              .unionByName(pages(spark, "raffle.sales", ['{"items": [{"id": "s1", "buyer": {"id": 7}}]}',
+                                                         '{"items": [{"id": "s2"}, {"id": "s2"}]}']))
+              .unionByName(pages(spark, "raffle.sales", [None], keys=["k9"], status=429)))
+    got = {r["feed"]: (r["num_rows"], r["status"]) for r in vendors.raffle_load(wh, landed).collect()}
+    assert got == {"raffle.events": (2, "success"), "raffle.sales": (3, "success"),
+                   "raffle.locations": (0, "no records"), "raffle.nonprofits": (0, "no records"),
+                   "raffle.customers": (0, "no records")}
+    assert sorted(wh.table("raffle_events").columns) == ["id", "loc_id"]
+    assert wh.table("raffle_sales_quarantine").count() == 1
