@@ -16,13 +16,15 @@ from gatehouse.plans.ticketing import quarantine_failed_pages, validated
 
 
 def load_feed(wh: Warehouse, pages: DataFrame, feed: str, rows: DataFrame, table: str,
-              contract: Contract | None = None, append: bool = False) -> DataFrame:
+              contract: Contract | None = None, append: bool = False, quarantine: bool = True) -> DataFrame:
     """Quarantine failed pages, validate the rows, then replace (or append to) ``table``; audited.
 
     Rows are persisted between validation and the write so pages are parsed
-    once.
+    once.  ``quarantine=False`` is for callers that quarantine the failed
+    pages of several feeds in one write.
     """
-    quarantine_failed_pages(wh, pages, feed, f"{table}_quarantine")
+    if quarantine:
+        quarantine_failed_pages(wh, pages, feed, f"{table}_quarantine")
     if contract is not None:
         rows = contract.coerce(rows)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)

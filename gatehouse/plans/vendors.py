@@ -1,35 +1,87 @@
 """Vendor loads with several endpoints: each endpoint's landed pages become one table.
 
-Every endpoint goes through the same load as a single feed (failed pages
-quarantined, rows written to a new table and swapped in, the write logged).
+Every endpoint is loaded like a single feed (rows written to a new table and
+swapped in, the write logged), but the work shared by the endpoints runs
+once per vendor: the failed pages of all endpoints go to one quarantine
+table (``<vendor>_quarantine``, with the feed of each page), and the open
+record schemas of all endpoints are inferred in one grouped aggregate over
+the pages (only one schema text per endpoint reaches the driver).
+
 The job returns one row per endpoint: the feed, the table it was stored in,
-the rows written and the outcome (write times are in the operation log).  An endpoint with no landed records is
-reported with zero rows and no table.
+the rows written and the outcome (write times are in the operation log).  An
+endpoint with no landed records is reported with zero rows and no table.
 """
 
 from __future__ import annotations
 
-from typing import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.feeds import bi, generic
+from gatehouse.operators.pages import page_failures
 from gatehouse.operators.tables import Warehouse
 from gatehouse.plans.feeds import load_feed
 
 ENDPOINT_LOADS = "feed string, table_name string"
 
-Records = Callable[[DataFrame], DataFrame]
-
 
-def load_endpoints(wh: Warehouse, pages: DataFrame, endpoints: list[tuple[str, str, Records]]) -> DataFrame:
-    """Load each ``(feed, table, records)`` endpoint from ``pages``; one result row per endpoint."""
-    for feed, table, records in endpoints:
-        rows = records(pages)
-        if rows.columns:
-            load_feed(wh, pages, feed, rows, table)
-    listed = wh.spark.createDataFrame([(f, t) for f, t, _ in endpoints], ENDPOINT_LOADS)
+@dataclass(frozen=True)
+class Endpoint:
+    """One endpoint: records are a list at a JSON path (``list``), raw records (``raw``), or a BI
+    catalog list found by key order (``catalog``, tagged with ``parent`` when given)."""
+
+    feed: str
+    kind: str = "list"
+    parent: str | None = None
+
+    @property
+    def table(self) -> str:
+        return self.feed.replace(".", "_")
+
+    def texts(self, pages: DataFrame) -> DataFrame:
+        if self.kind == "catalog":
+            return bi.record_texts(pages, self.feed, carry=())
+        return generic.record_texts(pages, self.feed, generic.LIST_FEEDS[self.feed][0], carry=())
+
+    def rows(self, pages: DataFrame, schema: str | None) -> DataFrame | None:
+        if self.kind == "raw":
+            return generic.load_raw_feed(pages, self.feed)
+        if schema is None:
+            return None
+        if self.kind == "catalog":
+            return bi.catalog_records(pages, self.feed, schema, tag_parent=self.parent)
+        path, sep = generic.LIST_FEEDS[self.feed]
+        return generic.path_records(pages, self.feed, path, sep, record_schema=schema)
+
+
+def record_schemas(pages: DataFrame, endpoints: list[Endpoint]) -> dict[str, str | None]:
+    """Record schema of every parsed endpoint, inferred over all its records in one grouped aggregate."""
+    parsed = [e for e in endpoints if e.kind != "raw"]
+    if not parsed:
+        return {}
+    texts = None
+    for e in parsed:
+        t = e.texts(pages).select(F.lit(e.feed).alias("feed"), "record")
+        texts = t if texts is None else texts.unionByName(t)
+    found = {r["feed"]: r["s"] for r in texts.groupBy("feed").agg(
+        F.schema_of_variant_agg(F.try_parse_json("record")).alias("s")).collect()}
+    return {e.feed: generic.variant_schema_ddl(found[e.feed])
+            if (found.get(e.feed) or "").startswith("OBJECT<") else None for e in parsed}
+
+
+def load_endpoints(wh: Warehouse, pages: DataFrame, vendor: str, endpoints: list[Endpoint]) -> DataFrame:
+    """Load each endpoint from ``pages``; one result row per endpoint."""
+    feeds = [e.feed for e in endpoints]
+    failed = page_failures(pages.where(F.col("feed").isin(feeds)))
+    failed.write.mode("append").format("parquet").saveAsTable(wh.name(f"{vendor}_quarantine"))
+    schemas = record_schemas(pages, endpoints)
+    for e in endpoints:
+        rows = e.rows(pages, schemas.get(e.feed))
+        if rows is not None and rows.columns:
+            load_feed(wh, pages, e.feed, rows, e.table, quarantine=False)
+    listed = wh.spark.createDataFrame([(e.feed, e.table) for e in endpoints], ENDPOINT_LOADS)
     writes = (wh.log.frame().where(F.col("operation") == "write")
               .select("table_name", "num_rows", "status"))
     return (listed.join(writes, "table_name", "left")
@@ -37,61 +89,55 @@ def load_endpoints(wh: Warehouse, pages: DataFrame, endpoints: list[tuple[str, s
                     F.coalesce("status", F.lit("no records")).alias("status")))
 
 
-def _list(feed: str) -> Records:
-    return lambda pages: generic.load_list_feed(pages, feed)
-
-
-def _raw(feed: str) -> Records:
-    return lambda pages: generic.load_raw_feed(pages, feed)
+def _lists(*feeds: str) -> list[Endpoint]:
+    return [Endpoint(f) for f in feeds]
 
 
-def _table(feed: str) -> str:
-    return feed.replace(".", "_")
+def _raws(*feeds: str) -> list[Endpoint]:
+    return [Endpoint(f, "raw") for f in feeds]
 
 
 # Endpoints of each vendor, in load order.
-RAFFLE = ["raffle.events", "raffle.sales", "raffle.locations", "raffle.nonprofits", "raffle.customers"]
-INVENTORY = ["inventory.items", "inventory.recipes", "inventory.recipe_types", "inventory.dimensions"]
-VENUE_LISTS = ["parking.events", "parking.lots", "wifi.visitors"]
-VENUE_RAW = ["parking.customers"]
-RECRUITING_RAW = ["recruiting.jobs", "recruiting.candidates", "recruiting.applications", "recruiting.job_posts",
-                  "leads.submissions"]
-SOCIAL_LISTS = ["social.posts", "social.venues", "social.brands", "social.people", "social.delivered_insights"]
-SOCIAL_RAW = ["social.demographics_channel", "social.demographics_entity", "social.demographics_viewers"]
+RAFFLE = _lists("raffle.events", "raffle.sales", "raffle.locations", "raffle.nonprofits", "raffle.customers")
+INVENTORY = _lists("inventory.items", "inventory.recipes", "inventory.recipe_types", "inventory.dimensions")
+VENUE_SERVICES = _lists("parking.events", "parking.lots", "wifi.visitors") + _raws("parking.customers")
+RECRUITING = _raws("recruiting.jobs", "recruiting.candidates", "recruiting.applications", "recruiting.job_posts",
+                   "leads.submissions")
+BI_CATALOG = [Endpoint(f, "catalog", parent) for f, parent in bi.CATALOG_FEEDS.items()]
+SOCIAL_ENTITIES = (_lists("social.posts", "social.venues", "social.brands", "social.people",
+                          "social.delivered_insights")
+                   + _raws("social.demographics_channel", "social.demographics_entity",
+                           "social.demographics_viewers"))
 
 
 def raffle_load(wh: Warehouse, pages: DataFrame) -> DataFrame:
     """Charity raffle events, sales, locations, nonprofits and customers (records under ``items``)."""
-    return load_endpoints(wh, pages, [(f, _table(f), _list(f)) for f in RAFFLE])
+    return load_endpoints(wh, pages, "raffle", RAFFLE)
 
 
 def inventory_load(wh: Warehouse, pages: DataFrame) -> DataFrame:
     """Food and beverage items, recipes, recipe types and dimensions (bare arrays, flattened with ``_``)."""
-    return load_endpoints(wh, pages, [(f, _table(f), _list(f)) for f in INVENTORY])
+    return load_endpoints(wh, pages, "inventory", INVENTORY)
 
 
 def venue_services_load(wh: Warehouse, pages: DataFrame) -> DataFrame:
     """Parking events and lots, raw parking customers, and Wi-Fi visitors."""
-    return load_endpoints(wh, pages, [(f, _table(f), _list(f)) for f in VENUE_LISTS]
-                          + [(f, _table(f), _raw(f)) for f in VENUE_RAW])
+    return load_endpoints(wh, pages, "venue_services", VENUE_SERVICES)
 
 
 def recruiting_load(wh: Warehouse, pages: DataFrame) -> DataFrame:
     """Recruiting jobs, candidates, applications and posts, and lead-form submissions, one raw record per row."""
-    return load_endpoints(wh, pages, [(f, _table(f), _raw(f)) for f in RECRUITING_RAW])
+    return load_endpoints(wh, pages, "recruiting", RECRUITING)
 
 
 def bi_catalog_load(wh: Warehouse, pages: DataFrame) -> DataFrame:
     """BI server catalog lists; per-parent lists are tagged with the parent id."""
-    def records(feed, parent):
-        return lambda p: bi.catalog_records(p, feed, tag_parent=parent)
-    return load_endpoints(wh, pages, [(f, _table(f), records(f, parent)) for f, parent in bi.CATALOG_FEEDS.items()])
+    return load_endpoints(wh, pages, "bi_catalog", BI_CATALOG)
 
 
 def social_entities_load(wh: Warehouse, pages: DataFrame) -> DataFrame:
     """Social posts, entity and insight lists, and raw demographic reports."""
-    return load_endpoints(wh, pages, [(f, _table(f), _list(f)) for f in SOCIAL_LISTS]
-                          + [(f, _table(f), _raw(f)) for f in SOCIAL_RAW])
+    return load_endpoints(wh, pages, "social", SOCIAL_ENTITIES)
 
 
 def social_report_load(wh: Warehouse, pages: DataFrame, preset: generic.ReportPreset, table: str) -> DataFrame:

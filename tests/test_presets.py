@@ -102,4 +102,4 @@ def test_vendor_load_reports_each_endpoint(spark):
                    "raffle.locations": (0, "no records"), "raffle.nonprofits": (0, "no records"),
                    "raffle.customers": (0, "no records")}
     assert sorted(wh.table("raffle_events").columns) == ["id", "loc_id"]
-    assert wh.table("raffle_sales_quarantine").count() == 1
+    assert [r["feed"] for r in wh.table("raffle_quarantine").collect()] == ["raffle.sales"]
