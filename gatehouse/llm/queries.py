@@ -11,13 +11,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.llm import bpe, decontamination, ngram_join, private_data, toxicity
+from gatehouse.llm import bpe, decontamination, language_model, licenses, ngram_join, private_data, toxicity, urls
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOXIC_FROM = 0.3
 #: Default key of surrogates; a deployment passes its own secret.
 SURROGATE_KEY = "gatehouse"
 
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -66,3 +68,20 @@ def surrogate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its private data replaced, and the types of what was found."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return private_data.with_surrogates(docs, private_data.distinct_key(docs, SURROGATE_KEY), found="found")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's URL allowed or blocked, by rule or by the character models."""
+    return urls.judge_urls(table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")
+
+
+def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License names and notices in every document."""
+    return licenses.license_scan(table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a model of those that are not held out."""
+    held_out = F.coalesce(fold_of(F.col("doc_id"), 7) == 2, F.lit(False))
+    scored = language_model.score_documents(table(spark, data_dir, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", language_model.perplexity(F.col("score"), F.col("n_tokens")).alias("perplexity"))
