@@ -170,7 +170,7 @@ def t_occurrence_links(sets: list[np.ndarray], asks: np.ndarray, percent: int) -
         yield q, hits[100 * common >= percent * (sizes[q] + sizes[hits] - common)]
 
 
-def _spanning(a: list[int], b: list[int]) -> pd.DataFrame:
+def spanning_pairs(a: list[int], b: list[int]) -> pd.DataFrame:
     """The pairs without those that close a circle."""
     above: dict[int, int] = {}
 
@@ -198,7 +198,7 @@ def _linked(groups: DataFrame, percent: int) -> DataFrame:
         for q, hits in t_occurrence_links([np.frombuffer(s, np.uint64) for s in rows["shingles"]], rows["asks"].to_numpy(bool), percent):
             a += [int(ids[q])] * len(hits)
             b += ids[hits].tolist()
-        return _spanning(a, b)
+        return spanning_pairs(a, b)
 
     return groups.groupBy("group").applyInPandas(search, "a long, b long")
 

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.llm import bpe, decontamination, language_model, licenses, ngram_join, private_data, toxicity, urls
+from gatehouse.llm import bpe, decontamination, language_model, licenses, ngram_join, private_data, toxicity, urls, vectors
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOXIC_FROM = 0.3
@@ -85,3 +85,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(fold_of(F.col("doc_id"), 7) == 2, F.lit(False))
     scored = language_model.score_documents(table(spark, data_dir, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", language_model.perplexity(F.col("score"), F.col("n_tokens")).alias("perplexity"))
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of embeddings with a cosine of 0.9 or more."""
+    return vectors.near_vectors(table(spark, data_dir, "embeddings"))
