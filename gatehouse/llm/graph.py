@@ -23,7 +23,7 @@ def connected_components(pairs: DataFrame, a: str = "a", b: str = "b") -> DataFr
     longest path.
     """
     x, y = F.col(a), F.col(b)
-    edges = pairs.where(x != y).select(F.greatest(x, y).alias("a"), F.least(x, y).alias("b")).distinct()
+    edges = cut_lineage(pairs.where(x != y).select(F.greatest(x, y).alias("a"), F.least(x, y).alias("b")).distinct())
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))

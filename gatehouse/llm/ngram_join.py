@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from gatehouse.llm.graph import connected_components, cut_lineage
 from gatehouse.llm.words import distinct_by_text, hash_words, mix, shingle_hashes, text_chunks
 
-#: Documents that one search task holds, and documents of a larger group that all its tasks look up.
-BLOCK, PIVOTS = 1500, 64
+#: Documents and shingles that one search task holds, and documents of a larger group that all its tasks look up.
+BLOCK, BLOCK_SHINGLES, PIVOTS = 1500, 1_000_000, 64
 FILTER_BITS = 1 << 23
 #: Weight of a probe against a step of the merge, as in the DivideSkip paper.
 PROBE_COST = 0.0085
@@ -142,6 +142,17 @@ def _sets(words: int):
     return sets
 
 
+def _set_sizes(words: int):
+    """Rows (id, n): number of distinct shingles of a document."""
+
+    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in text_chunks(batch, "text"):
+                yield pa.RecordBatch.from_arrays([chunk["doc_id"], pa.array(np.diff(_shingle_sets(chunk, words)[1]), pa.int64())], ["id", "n"])
+
+    return sizes
+
+
 def t_occurrence_links(sets: list[np.ndarray], asks: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
     """For each set that asks, the other sets with 100 * common >= percent * union, by DivideSkip."""
     sizes = np.array([len(s) for s in sets])
@@ -214,16 +225,15 @@ def similar_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     groups = cut_lineage(candidate_groups(docs, words, percent))
     near = bit_filter(groups, "id")
-    all_sets = lambda d: d.mapInArrow(_sets(words), "id long, n long, print long, shingles binary")
-    sizes = all_sets(docs).select("id", "n")
-    sets = all_sets(docs.where(near("doc_id"))).join(groups, "id")
+    sizes = docs.mapInArrow(_set_sizes(words), "id long, n long")
+    sets = docs.where(near("doc_id")).mapInArrow(_sets(words), "id long, n long, print long, shingles binary").join(groups, "id")
     same = Window.partitionBy("component", "n", "print")
     firsts = sets.groupBy("component", "n", "print").agg(F.min("id").alias("first"), F.first("shingles").alias("shingles"))
-    firsts = cut_lineage(firsts.select("component", F.col("first").alias("id"), "shingles"))
+    firsts = cut_lineage(firsts.select("component", F.col("first").alias("id"), "n", "shingles"))
     copies = sets.select("component", "n", "print", "id").withColumn("b", F.min("id").over(same)).select(F.col("id").alias("a"), "b").where("a != b")
 
-    counted = firsts.join(firsts.groupBy("component").agg(F.count("*").alias("members")), "component").where("members > 1")
-    blocks = F.ceil(F.col("members") / BLOCK)
+    counted = firsts.join(firsts.groupBy("component").agg(F.count("*").alias("members"), F.sum("n").alias("held")), "component").where("members > 1")
+    blocks = F.ceil(F.greatest(F.col("members") / BLOCK, F.col("held") / BLOCK_SHINGLES))
     block = F.pmod(F.xxhash64("id"), blocks)
     pivot = (blocks > 1) & (F.pmod(F.xxhash64("id", F.lit(1)), F.col("members")) < PIVOTS)
     everywhere = F.when(pivot, F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(F.array(block))
