@@ -128,29 +128,37 @@ def bit_filter(ids: DataFrame, column: str, bits: int = FILTER_BITS):
 
 
 def _sets(words: int):
-    """Rows (id, n, print, shingles): a document's distinct shingles as packed 64-bit hashes, and a hash of them all."""
+    """Rows (id, shingles): a document's distinct shingles, packed as hashes of six bytes."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in text_chunks(batch, "text"):
                 hashes, bounds = _shingle_sets(chunk, words)
-                packed = [hashes[a:b].tobytes() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
-                sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes ^ np.uint64(77)))])
-                prints = mix(sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64)
-                yield pa.RecordBatch.from_arrays([chunk["doc_id"], pa.array(np.diff(bounds), pa.int64()), pa.array(prints), pa.array(packed, pa.binary())], ["id", "n", "print", "shingles"])
+                short = hashes.view(np.uint8).reshape(-1, 8)[:, :6]
+                packed = [short[a:b].tobytes() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+                yield pa.RecordBatch.from_arrays([chunk["doc_id"], pa.array(packed, pa.binary())], ["id", "shingles"])
 
     return sets
 
 
-def _set_sizes(words: int):
-    """Rows (id, n): number of distinct shingles of a document."""
+def _unpacked(shingles: bytes) -> np.ndarray:
+    full = np.zeros((len(shingles) // 6, 8), np.uint8)
+    full[:, :6] = np.frombuffer(shingles, np.uint8).reshape(-1, 6)
+    return full.view(np.uint64)[:, 0]
+
 
-    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _prints(words: int):
+    """Rows (id, n, print): number of a document's distinct shingles, and a hash of them all."""
+
+    def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in text_chunks(batch, "text"):
-                yield pa.RecordBatch.from_arrays([chunk["doc_id"], pa.array(np.diff(_shingle_sets(chunk, words)[1]), pa.int64())], ["id", "n"])
+                hashes, bounds = _shingle_sets(chunk, words)
+                sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes ^ np.uint64(77)))])
+                found = mix(sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64)
+                yield pa.RecordBatch.from_arrays([chunk["doc_id"], pa.array(np.diff(bounds), pa.int64()), pa.array(found)], ["id", "n", "print"])
 
-    return sizes
+    return prints
 
 
 def t_occurrence_links(sets: list[np.ndarray], asks: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -206,7 +214,7 @@ def _linked(groups: DataFrame, percent: int) -> DataFrame:
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.groupby("id", as_index=False).agg({"asks": "max", "shingles": "first"})
         ids, a, b = rows["id"].to_numpy(), [], []
-        for q, hits in t_occurrence_links([np.frombuffer(s, np.uint64) for s in rows["shingles"]], rows["asks"].to_numpy(bool), percent):
+        for q, hits in t_occurrence_links([_unpacked(s) for s in rows["shingles"]], rows["asks"].to_numpy(bool), percent):
             a += [int(ids[q])] * len(hits)
             b += ids[hits].tolist()
         return spanning_pairs(a, b)
@@ -224,44 +232,47 @@ def similar_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     groups = cut_lineage(candidate_groups(docs, words, percent))
-    near = bit_filter(groups, "id")
-    sizes = docs.mapInArrow(_set_sizes(words), "id long, n long")
-    sets = docs.where(near("doc_id")).mapInArrow(_sets(words), "id long, n long, print long, shingles binary").join(groups, "id")
-    same = Window.partitionBy("component", "n", "print")
-    firsts = sets.groupBy("component", "n", "print").agg(F.min("id").alias("first"), F.first("shingles").alias("shingles"))
-    firsts = cut_lineage(firsts.select("component", F.col("first").alias("id"), "n", "shingles"))
-    copies = sets.select("component", "n", "print", "id").withColumn("b", F.min("id").over(same)).select(F.col("id").alias("a"), "b").where("a != b")
-
-    counted = firsts.join(firsts.groupBy("component").agg(F.count("*").alias("members"), F.sum("n").alias("held")), "component").where("members > 1")
+    prints = cut_lineage(docs.mapInArrow(_prints(words), "id long, n long, print long"))
+    alike = prints.join(groups, "id")
+    firsts = alike.groupBy("component", "n", "print").agg(F.min("id").alias("first"))
+    copies = alike.join(firsts, ["component", "n", "print"]).select(F.col("id").alias("a"), F.col("first").alias("b")).where("a != b")
+
+    firsts = firsts.select("component", F.col("first").alias("id"), "n")
+    totals = firsts.groupBy("component").agg(F.count("*").alias("members"), F.sum("n").alias("held")).where("members > 1")
     blocks = F.ceil(F.greatest(F.col("members") / BLOCK, F.col("held") / BLOCK_SHINGLES))
     block = F.pmod(F.xxhash64("id"), blocks)
-    pivot = (blocks > 1) & (F.pmod(F.xxhash64("id", F.lit(1)), F.col("members")) < PIVOTS)
-    everywhere = F.when(pivot, F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(F.array(block))
-    placed = counted.select("component", "id", "shingles", F.explode(everywhere).alias("at"), block.alias("block"))
+    counted = cut_lineage(firsts.join(totals, "component").select("component", "id", "members", blocks.alias("blocks"), block.alias("block")))
+
+    near = bit_filter(counted, "id")
+    sets = docs.where(near("doc_id")).mapInArrow(_sets(words), "id long, shingles binary")
+    pivot = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("id", F.lit(1)), F.col("members")) < PIVOTS)
+    everywhere = F.when(pivot, F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array("block"))
+    placed = counted.join(sets, "id").select("component", "id", "shingles", F.explode(everywhere).alias("at"), "block")
     first_links = cut_lineage(_linked(placed.select(F.struct("component", "at").alias("group"), "id", (F.col("at") == F.col("block")).alias("asks"), "shingles"), percent))
 
     links = first_links.union(copies)
-    large = cut_lineage(counted.where(blocks > 1).select("component", "id", "shingles", blocks.alias("blocks"), block.alias("block")))
+    large = counted.where("blocks > 1")
     if large.head(1):
-        links = links.union(_across_blocks(large, first_links, percent))
+        links = links.union(_across_blocks(large, sets, first_links, percent))
     classes = connected_components(links)
-    return sizes.join(classes, "id", "left").select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
+    return prints.join(classes, "id", "left").select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
 
 
-def _across_blocks(large: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+def _across_blocks(large: DataFrame, sets: DataFrame, links: DataFrame, percent: int) -> DataFrame:
     """The links that a first search of each block on its own leaves open.
 
     Of a link between classes, one end lies outside the largest class of its group: those documents ask every block.
     """
     labels = connected_components(links).withColumnRenamed("component", "label")
-    labelled = large.select("component", "id").join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+    labelled = large.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
     largest = labelled.groupBy("component", "label").count().groupBy("component").agg(F.max_by("label", F.struct("count", "label")).alias("main"))
-    rest = labelled.join(largest, "component").where("label != main").select("component", "id")
-    asking = large.join(rest, ["component", "id"])
-    lots = asking.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("lots"))
-    asks = asking.join(lots, "component").select("component", F.pmod(F.xxhash64("id", F.lit(2)), "lots").alias("lot"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), "id", F.lit(True).alias("asks"), "shingles")
-    held = large.join(lots, "component").select("component", F.explode(F.sequence(F.lit(0).cast("long"), F.col("lots") - 1)).alias("lot"), "block", "id", F.lit(False).alias("asks"), "shingles")
-    return _linked(asks.unionByName(held).select(F.struct("component", "lot", "block").alias("group"), "id", "asks", "shingles"), percent)
+    rest = labelled.join(largest, "component").where("label != main").select("component", "id", "blocks")
+    lots = rest.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("lots"))
+    upto = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    asks = rest.join(lots, "component").select("component", F.pmod(F.xxhash64("id", F.lit(2)), "lots").alias("lot"), upto("blocks").alias("block"), "id", F.lit(True).alias("asks"))
+    held = large.join(lots, "component").select("component", upto("lots").alias("lot"), "block", "id", F.lit(False).alias("asks"))
+    rows = asks.unionByName(held).select(F.struct("component", "lot", "block").alias("group"), "id", "asks")
+    return _linked(rows.join(sets, "id"), percent)
 
 
 def one_of_each_class(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
