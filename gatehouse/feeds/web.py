@@ -22,7 +22,8 @@ def report_rows(pages: DataFrame, metrics=METRICS) -> DataFrame:
 
     Each metric value is paired with the header at the same position
     (``map_from_arrays``) and lands in the column of that name; values stay
-    text as the vendor sent them.
+    text as the vendor sent them.  A row with fewer values than headers has
+    null for the rest.
     """
     p = parsed_pages(answered_pages(distinct_pages(pages), FEED), BODY, name="b")
     parsed = p.select(F.split("request_key", r"\|").alias("k"), "b")
@@ -33,10 +34,11 @@ def report_rows(pages: DataFrame, metrics=METRICS) -> DataFrame:
         F.col("b.metric_headers.name").alias("metric_names"),
         F.posexplode_outer("b.rows").alias("pos", "r"),
     ).where(F.col("pos").isNotNull())
+    given = F.least(F.size("metric_names"), F.size("r.metric_values"))
     paired = rows.select(
         "property_id", "report_date", F.lit(None).cast("string").alias("property_name"), "dimension_name",
         F.try_element_at(F.col("r.dimension_values"), F.lit(1))["value"].alias("dimension_value"),
-        F.map_from_arrays("metric_names", F.col("r.metric_values.value")).alias("m"),
+        F.map_from_arrays(F.slice("metric_names", F.lit(1), given), F.slice("r.metric_values.value", F.lit(1), given)).alias("m"),
     )
     return paired.select(
         "property_id", "report_date", "property_name", "dimension_name", "dimension_value",

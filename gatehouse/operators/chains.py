@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.operators.pages import usable_pages
@@ -41,10 +41,15 @@ def _nodes(p: DataFrame) -> DataFrame:
                     F.col("n.more").alias("more")))
 
 
+def _goes_on() -> Column:
+    """Only a has-more flag of false ends a chain; a missing flag does not."""
+    return F.coalesce(F.col("more") != "false", F.lit(True))
+
+
 def _jump_table(nodes: DataFrame, start_key: str) -> DataFrame:
     """``key -> (far, dist)``: the end of the chain from ``key`` (or, for cycles, an unfinished jump)."""
     keys = nodes.select(F.col("key").alias("nxt"))
-    follows = (F.col("more") == "true") & F.col("cursor").isNotNull() & (F.col("cursor") != start_key)
+    follows = _goes_on() & F.col("cursor").isNotNull() & (F.col("cursor") != start_key)
     succ = (nodes.join(keys, (F.col("cursor") == F.col("nxt")) & follows, "left")
             .select("key", F.col("nxt")))
     state = succ.select("key", F.coalesce("nxt", "key").alias("far"),
@@ -77,7 +82,7 @@ def _walk(state: DataFrame, nodes: DataFrame) -> DataFrame:
     finished = None
     rounds = 0
     while True:
-        go = (F.col("more") == "true") & F.col("cursor").isNotNull() & ~F.array_contains("seen", F.col("cursor"))
+        go = _goes_on() & F.col("cursor").isNotNull() & ~F.array_contains("seen", F.col("cursor"))
         stepped = state.where(go).join(nxt, F.col("cursor") == F.col("next_key"), "left")
         stop_here = state.where(~F.coalesce(go, F.lit(False))).unionByName(
             stepped.where(F.col("next_key").isNull()).drop("next_key", "next_cursor", "next_more"))
@@ -109,7 +114,7 @@ def cursor_chains(pages: DataFrame, feed: str, start_key: str = "start", cursor_
     jumps = _jump_table(nodes, start_key)
     starts = p.where(F.col("request_key") == start_key).select(
         F.col("fetched_at").alias("start_fetched_at"), "cursor", "more")
-    follows = (F.col("more") == "true") & F.col("cursor").isNotNull() & (F.col("cursor") != start_key)
+    follows = _goes_on() & F.col("cursor").isNotNull() & (F.col("cursor") != start_key)
     first = starts.join(jumps.withColumnRenamed("key", "first"), (F.col("cursor") == F.col("first")) & follows,
                         "left")
     ends = nodes.select(F.col("key").alias("far"), F.col("more").alias("far_more"))

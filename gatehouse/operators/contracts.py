@@ -99,6 +99,16 @@ class Contract:
         return df.select(*out)
 
     # --------------------------------------------------------------- validation
+    def lost_values(self, df: DataFrame) -> dict[str, int]:
+        """Values that do not fit their declared type, counted by ``<column>_type``."""
+        kinds = dict(df.dtypes)
+        lossy = [f for f in self.fields if f.name in kinds and kinds[f.name] != f.dtype and f.dtype != "string"]
+        if not lossy:
+            return {}
+        lost = [F.count_if(F.col(quote(f.name)).isNotNull() & F.col(quote(f.name)).try_cast(f.dtype).isNull())
+                .alias(f"{f.name}_type") for f in lossy]
+        return df.agg(*lost).first().asDict()
+
     def _row_failures(self) -> list[tuple[str, Column, Column]]:
         """(check name, failing condition, offending value) for per-row checks."""
         out = []
@@ -178,7 +188,7 @@ class Contract:
         """Coerce and validate; raise :class:`ContractViolation` when any row breaks a rule."""
         check_column_names(df.columns)
         typed = self.coerce(df)
-        counts = {k: v for k, v in self.failure_counts(typed).items() if v}
+        counts = {k: v for k, v in (self.lost_values(df) | self.failure_counts(typed)).items() if v}
         if counts:
             raise ContractViolation(f"contract violated: {counts}", counts)
         return typed

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatehouse.operators.tables import materialize
+
 RECEIPT = "batch_seq int, status_code int, response string, sent_at timestamp, elapsed_s double"
 
 
@@ -47,10 +49,12 @@ def deliver(payloads: DataFrame, sender: Callable, stop_on_failure: bool = False
 
     With ``stop_on_failure`` a partition stops sending after its first failed
     batch and reports the rest as not sent; otherwise every batch is sent
-    and every failure reported.
+    and every failure reported.  The receipts are stored and read back, so
+    that later actions send nothing again.
     """
-    return (payloads.select("batch_seq", "payload").sortWithinPartitions("batch_seq")
+    sent = (payloads.select("batch_seq", "payload").sortWithinPartitions("batch_seq")
             .mapInPandas(_send(sender, stop_on_failure), RECEIPT))
+    return materialize(sent, "receipts")
 
 
 def deliver_session(payloads: DataFrame, sender: Callable, receipts_sink: Callable[[DataFrame], DataFrame],

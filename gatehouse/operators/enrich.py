@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatehouse.operators.tables import materialize
+
 ATTEMPTS = 5
 
 
@@ -36,7 +38,10 @@ def call_with_retries(fn: Callable[[str], str], value: str, attempts: int = ATTE
 
 def call_model(df: DataFrame, column: str, model: Callable[[str], str], out: str = "answer",
                attempts: int = ATTEMPTS, first_delay: float = 1.0) -> DataFrame:
-    """``(column, out)`` for every distinct non-null value of ``column``, one model call each."""
+    """``(column, out)`` for every distinct non-null value of ``column``, one model call each.
+
+    The answers are stored and read back, so that later actions call nothing again.
+    """
     values = df.select(column).where(F.col(column).isNotNull()).distinct()
 
     def run(batches):
@@ -44,7 +49,7 @@ def call_model(df: DataFrame, column: str, model: Callable[[str], str], out: str
             answers = [call_with_retries(model, v, attempts, first_delay) for v in pdf[column]]
             yield pd.DataFrame({column: pdf[column], out: answers})
 
-    return values.mapInPandas(run, f"`{column}` string, `{out}` string")
+    return materialize(values.mapInPandas(run, f"`{column}` string, `{out}` string"), "answers")
 
 
 # Path of the first candidate's text in a text-generation answer.
@@ -72,7 +77,7 @@ def model_scores(values: DataFrame, column: str, model: Callable[[str], str], fi
     answers = call_model(payloads.select("payload"), "payload", model, first_delay=first_delay)
     parsed = answers.select(
         F.get_json_object("payload", "$.inputs").alias(column),
-        F.coalesce(F.from_json(F.get_json_object("answer", "$[0]"), SCORES),
-                   F.from_json("answer", SCORES)).alias("result"),
+        F.when(F.get_json_object("answer", "$[0][0]").isNotNull(), F.from_json(F.get_json_object("answer", "$[0]"), SCORES))
+        .otherwise(F.from_json("answer", SCORES)).alias("result"),
     )
     return parsed

@@ -14,9 +14,12 @@ PAGE_COLUMNS = ("feed", "request_key", "page_no", "status", "headers", "body", "
 
 
 def body_is_json(body: Column | None = None) -> Column:
-    """True when the body is present and parses as JSON (a truncated body does not)."""
+    """True when the body is present and parses as JSON (a truncated body does not).
+
+    The text is only read through: bodies of any size count, and so do objects that repeat a key.
+    """
     b = F.col("body") if body is None else body
-    return F.try_parse_json(b).isNotNull()
+    return F.json_object_keys(b).isNotNull() | F.json_array_length(b).isNotNull() | F.get_json_object(b, "$").isNotNull()
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
@@ -78,11 +81,13 @@ def parsed_pages(pages: DataFrame, body_schema: str, name: str = "parsed") -> Da
     """Pages whose body parses as a JSON object, with the parsed body as struct column ``name``.
 
     The body is parsed once: ``from_json`` with a corrupt-record field both
-    types the body and tells a truncated or non-JSON body apart.
+    types the body and points out bodies that need a second look.  A value of
+    another type than declared becomes null and costs nothing else; only
+    bodies that are not JSON are left out.
     """
     parsed = pages.withColumn(name, F.from_json("body", f"{body_schema}, {CORRUPT} string",
                                                  {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}))
-    return parsed.where(F.col(name).isNotNull() & F.col(f"{name}.{CORRUPT}").isNull())
+    return parsed.where(F.col(name).isNotNull() & (F.col(f"{name}.{CORRUPT}").isNull() | body_is_json()))
 
 
 def explode_records(parsed: DataFrame, path: str, carry, name: str = "parsed") -> DataFrame:

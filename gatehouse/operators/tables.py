@@ -233,7 +233,7 @@ class Warehouse:
             bound = staged.select(*[F.col(quote(s)).cast(f.dataType).alias(f.name)
                                     for s, f in zip(staged.columns, target.schema.fields)])
             bound.observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(self.name(table))
-            return int(obs.get.get("rows", 0)), None
+            return int(obs.get.get("rows", 0)), folder
         rec = self._run("copy", table, action, staged_folder=folder)
         return rec
 
@@ -254,13 +254,21 @@ class Warehouse:
                                for q, f in zip(query.columns, base.fields)])
         return self.replace(table, bound, operation="create-table-as", layout=layout)
 
+    def _sql(self, sql: str, args: dict | None = None) -> DataFrame:
+        """Caller SQL with this warehouse's tables in reach; the session stays in its own database."""
+        before = self.spark.catalog.currentDatabase()
+        self.spark.catalog.setCurrentDatabase(self.database)
+        try:
+            return self.spark.sql(sql, args) if args else self.spark.sql(sql)
+        finally:
+            self.spark.catalog.setCurrentDatabase(before)
+
     def query(self, sql: str, contract=None, args: dict | None = None) -> DataFrame:
         """Run caller SQL over the stored tables, apply a contract, and log the run."""
         holder: dict = {}
 
         def action():
-            self.spark.catalog.setCurrentDatabase(self.database)
-            df = self.spark.sql(sql, args) if args else self.spark.sql(sql)
+            df = self._sql(sql, args)
             if contract is not None:
                 df = contract.coerce(df)
                 bad = {k: v for k, v in contract.failure_counts(df).items() if v}
@@ -275,8 +283,7 @@ class Warehouse:
     def unload(self, sql: str, folder: str, args: dict | None = None) -> DataFrame:
         """Write a query result to a Parquet folder and return the rows read back from it."""
         def action():
-            self.spark.catalog.setCurrentDatabase(self.database)
-            df = self.spark.sql(sql, args) if args else self.spark.sql(sql)
+            df = self._sql(sql, args)
             obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
             df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("error").option(
                 "compression", "zstd").parquet(folder)
@@ -287,8 +294,7 @@ class Warehouse:
     def execute(self, sql: str, operation: str) -> AuditRecord:
         """Run a DDL statement (create, create-as, drop), logged."""
         def action():
-            self.spark.catalog.setCurrentDatabase(self.database)
-            self.spark.sql(sql)
+            self._sql(sql)
             return None, None
         return self._run(operation, "", action, sql)
 

@@ -82,11 +82,11 @@ def gate_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct members per event (HyperLogLog++, about 2% error), exact scan count."""
+    """Approximate distinct members per event (HyperLogLog++, about 1% error), exact scan count."""
     scans = _valid_scans(spark, data_dir)
     member = F.when(F.col("fbMemberID") != "999", F.col("fbMemberID"))
     return scans.groupBy(F.col("eventCode").alias("event_code")).agg(
-        F.approx_count_distinct(member, 0.02).alias("members"),
+        F.approx_count_distinct(member, 0.01).alias("members"),
         F.count(F.lit(1)).alias("scans"),
     )
 

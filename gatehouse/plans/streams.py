@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ def ticket_cursor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     wh.attach("ticket_sales", landed_path(data_dir, "ticket_sales"))
     checkpoint = f"{shared_folder(spark)}/streams/{uuid.uuid4().hex}"
     path = landed_path(data_dir, "raw_pages")
-    q = sales_stream(spark, wh, os.path.dirname(path), checkpoint, clock=lambda: RUN_TIME,
-                     glob=os.path.basename(path))
+    # As a pattern, the path may be one file or a folder of files.
+    q = sales_stream(spark, wh, f"{path[:-1]}[{path[-1]}]", checkpoint, clock=lambda: RUN_TIME)
     run_until_done(q)
     return wh.table("ticket_sales")

@@ -9,6 +9,7 @@ the executors.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -181,14 +182,28 @@ def export_xml(df: DataFrame, folder: str, run_time=None, root_tag: str = "data"
     return folder
 
 
+def read_by_header(reader, spark: SparkSession, path: str) -> DataFrame:
+    """CSV files read with the names of their own headers; files that share a header are read together."""
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"),
+                                         F.col("_metadata.file_block_start").alias("at"), F.monotonically_increasing_id().alias("n"))
+    heads = lines.groupBy("file").agg(F.min_by("value", F.struct("at", "n")).alias("head"))
+    groups = heads.groupBy("head").agg(F.collect_list("file").alias("files")).collect()
+    parts = [reader.csv([unquote(f) for f in g["files"]]) for g in groups] or [reader.csv(path)]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part, allowMissingColumns=True)
+    return out
+
+
 def report_scan(spark: SparkSession, path: str, contract: Contract, sep: str = ",") -> DataFrame:
     """Finished CSV reports: columns selected by header name into the contract (absent ones null).
 
     All fields are read as text and typed by the contract, so a report that
     reorders or adds columns still loads.
     """
-    df = (spark.read.option("header", True).option("sep", sep).option("quote", '"').option("escape", '"')
-          .option("multiLine", True).option("inferSchema", False).csv(path))
+    reader = (spark.read.option("header", True).option("sep", sep).option("quote", '"').option("escape", '"')
+              .option("multiLine", True).option("inferSchema", False))
+    df = read_by_header(reader, spark, path)
     return contract.coerce(blank_strings(df))
 
 

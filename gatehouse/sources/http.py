@@ -74,7 +74,7 @@ def paged_scan(requests: DataFrame, transport: Callable, count: Callable[[str],
             yield _frame([_row(f, k, p, transport(f, k, int(p)))
                           for f, k, p in zip(pdf["feed"], pdf["request_key"], pdf["page_no"])])
 
-    return first.drop("pages").unionByName(rest.mapInPandas(other_pages, RAW_PAGES))
+    return first.drop("pages").unionByName(materialize(rest.mapInPandas(other_pages, RAW_PAGES), "pages"))
 
 
 def chained_scan(starts: DataFrame, transport: Callable, next_key: Callable[[int, dict, str | None], str | None],
@@ -104,7 +104,7 @@ def chained_scan(starts: DataFrame, transport: Callable, next_key: Callable[[int
                     page += 1
             yield _frame(rows)
 
-    return starts.select("feed", "request_key").mapInPandas(follow, RAW_PAGES)
+    return materialize(starts.select("feed", "request_key").mapInPandas(follow, RAW_PAGES), "pages")
 
 
 def json_cursor_rule(cursor_field: str = "cursor", more_field: str | None = "has_more"):
