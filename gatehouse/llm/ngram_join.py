@@ -1,7 +1,8 @@
 """N-gram Jaccard join: documents whose shingle sets are similar, found by T-occurrence search, as connected classes.
 
 Routing first, without losing a pair: the hash range of shingles is cut into more parts than two similar sets can
-differ in, so that they agree on a whole part. Documents that agree on a part share a search group. Within a group
+differ in, so that they agree on whole parts. Each document keeps the parts that say most, those with shingles that few
+others have, and documents that agree on a kept part share a search group. Within a group
 every document looks up its shingles in inverted lists; DivideSkip merges the short lists and probes the long ones only
 for documents that can still reach the overlap. The exact similarity decides.
 """
@@ -14,6 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from gatehouse.llm.words import distinct_by_text, hash_words, mix, shingle_hashe
 #: Documents and shingles that one search task holds, and documents of a larger group that all its tasks look up.
 BLOCK, BLOCK_SHINGLES, PIVOTS = 1500, 1_000_000, 64
 FILTER_BITS = 1 << 23
+#: Shingles that one in so many documents has say little about a pair; they are counted over stretches of the input.
+COMMON, REPEATED, STRETCH = 5000, 3, 4_000_000
 #: Weight of a probe against a step of the merge, as in the DivideSkip paper.
 PROBE_COST = 0.0085
 
@@ -35,37 +39,46 @@ def size_classes(percent: int, largest: int) -> np.ndarray:
     return np.array(first)
 
 
-def _parts(first: np.ndarray, level: int, percent: int) -> tuple[int, int]:
-    """Number of hash parts of a class, and how many of them may be empty without a say."""
-    differ = int(first[level + 1] - 1) * (100 - percent) // percent
-    spare = 1 + differ // 40 if differ else 0
-    return differ + 1 + spare, spare
+def part_keys(hashes: np.ndarray, bounds: np.ndarray, percent: int, common: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and text indexes: two texts whose sets reach the similarity have a key in common.
 
-
-def part_keys(hashes: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and text indexes: two texts whose sets reach the similarity have a key in common."""
+    At each size class the hash range is cut into half as many parts again as two similar sets can differ in. Every set
+    ranks its parts by what they hold, those with most shingles that are not `common` first, and leaves out as many of
+    the last ones as it may: the best of the parts that two similar sets agree on is then a key of both.
+    """
     sizes = np.diff(bounds)
     first = size_classes(percent, int(sizes.max(initial=1)))
     own = np.searchsorted(first, sizes, side="right") - 1
     mixed = mix(hashes)
+    rare = np.ones(len(hashes), np.int64) if common is None else 1 - common.astype(np.int64)
     keys, owners = [], []
     for level in range(len(first) - 1):
-        texts = np.flatnonzero((sizes > 0) & ((own == level) | (own == level + 1)))
+        largest = int(first[level + 1] - 1)
+        texts = np.flatnonzero((sizes > 0) & ((own == level) | (own == level + 1) & (percent * sizes <= 100 * largest)))
         if not len(texts):
             continue
-        parts, spare = _parts(first, level, percent)
         n = sizes[texts]
+        other = np.where(own[texts] == level, 100 * n // percent, largest)
+        kept = (n + other) * (100 - percent) // (100 + percent) + 1
+        most = (largest + 100 * largest // percent) * (100 - percent) // (100 + percent) + 1
+        parts = most + most // 2
         owner = np.repeat(np.arange(len(texts)), n)
         element = np.repeat(bounds[texts] - np.cumsum(n) + n, n) + np.arange(n.sum())
         part = ((hashes[element] >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         cell = owner * parts + part.astype(np.int64)
         begins = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1]]))
-        salt = mix(np.uint64(level << 32) + part[begins])
-        keys.append(mix(np.add.reduceat(mixed[element], begins) ^ salt))
-        owners.append(texts[owner[begins]])
-        filled = np.bincount(owner[begins], minlength=len(texts))
-        for t in np.flatnonzero(parts - filled > spare).tolist():
-            empty = np.setdiff1d(np.arange(parts), cell[begins[owner[begins] == t]] - t * parts).astype(np.uint64)
+        found = mix(np.add.reduceat(mixed[element], begins) ^ mix(np.uint64(level << 32) + part[begins]))
+        held = np.minimum(np.diff(np.append(begins, len(cell))), 255)
+        worth = np.minimum(np.add.reduceat(rare[element], begins), 255) << 8 | held
+        text = owner[begins]
+        order = np.argsort(text << 16 | 0xFFFF - worth, kind="stable")
+        filled = np.bincount(text, minlength=len(texts))
+        rank = np.arange(len(order)) - np.repeat(np.cumsum(filled) - filled, filled)
+        best = order[rank < kept[text[order]]]
+        keys.append(found[best])
+        owners.append(texts[text[best]])
+        for t in np.flatnonzero(filled < kept).tolist():
+            empty = np.setdiff1d(np.arange(parts), cell[begins[text == t]] - t * parts)[: kept[t] - filled[t]].astype(np.uint64)
             keys.append(mix(mix(np.uint64(level << 32) + empty) + np.uint64(1)))
             owners.append(np.full(len(empty), texts[t]))
     return (np.concatenate(keys), np.concatenate(owners)) if keys else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
@@ -75,14 +88,15 @@ def _shingle_sets(chunk: pa.RecordBatch, words: int) -> tuple[np.ndarray, np.nda
     return distinct_by_text(*shingle_hashes(hash_words(chunk["text"]), words), len(chunk))
 
 
-def _routes(words: int, percent: int):
+def _routes(words: int, percent: int, common: Broadcast):
     """Rows (key, id, pivot): a route of a document, or, with a pivot, a candidate pair already met within the batch."""
 
     def routes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, ids = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for chunk in text_chunks(batch, "text"):
-                key, owner = part_keys(*_shingle_sets(chunk, words), percent)
+                hashes, bounds = _shingle_sets(chunk, words)
+                key, owner = part_keys(hashes, bounds, percent, _marked(common.value, hashes & np.uint64(FILTER_BITS - 1)))
                 keys.append(key)
                 ids.append(chunk["doc_id"].to_numpy()[owner])
             key, doc = np.concatenate(keys).view(np.int64), np.concatenate(ids)
@@ -102,29 +116,36 @@ def _route_batch(key: np.ndarray, doc: np.ndarray, pivot: np.ndarray | None) ->
     return pa.RecordBatch.from_arrays([pa.array(key, pa.int64()), pa.array(doc, pa.int64()), pivots], ["key", "id", "pivot"])
 
 
-def candidate_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
+def candidate_groups(docs: DataFrame, words: int, percent: int, common: Broadcast) -> DataFrame:
     """Rows (id, component) of the documents that share a route with another; similar documents share a component."""
-    routes = docs.select("doc_id", "text").mapInArrow(_routes(words, percent), "key long, id long, pivot long")
+    routes = docs.select("doc_id", "text").mapInArrow(_routes(words, percent, common), "key long, id long, pivot long")
     least = F.min(F.when(F.col("pivot").isNull(), F.col("id"))).over(Window.partitionBy("key"))
     pairs = routes.select(F.col("id").alias("a"), F.coalesce("pivot", least).alias("b")).where("a != b")
     return connected_components(pairs)
 
 
-def bit_filter(ids: DataFrame, column: str, bits: int = FILTER_BITS):
-    """A predicate over a column of ids that is true for every id given and for few others; its size is `bits`, whatever the rows."""
-    place = F.pmod(F.xxhash64(column), F.lit(bits))
-    words = ids.select(F.shiftright(place, 5).alias("w"), F.expr(f"1L << int(pmod(xxhash64(`{column}`), {bits}) & 31)").alias("b")).groupBy("w").agg(F.bit_or("b"))
-    table = np.zeros(bits // 32, np.uint32)
-    rows = words.toArrow()
+def _bit_table(places: DataFrame) -> Broadcast:
+    """A table of FILTER_BITS bits, whatever the rows, with those of the column `place` set."""
+    words = places.select(F.shiftright("place", 5).alias("w"), F.expr("1L << int(place & 31)").alias("b")).groupBy("w").agg(F.bit_or("b"))
+    table, rows = np.zeros(FILTER_BITS // 32, np.uint32), words.toArrow()
     table[rows[0].to_numpy()] = rows[1].to_numpy().astype(np.uint32)
-    held = ids.sparkSession.sparkContext.broadcast(table)
+    return places.sparkSession.sparkContext.broadcast(table)
+
+
+def _marked(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return (table[places >> places.dtype.type(5)] >> (places & places.dtype.type(31)).astype(np.uint32)) & np.uint32(1) == 1
+
+
+def bit_filter(ids: DataFrame, column: str):
+    """A predicate over a column of ids that is true for every id given and for few others."""
+    place = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_BITS))
+    held = _bit_table(ids.select(place(column).alias("place")))
 
     @F.arrow_udf("boolean")
     def has(places: pa.Array) -> pa.Array:
-        at = places.to_numpy()
-        return pa.array((held.value[at >> 5] >> (at & 31).astype(np.uint32)) & np.uint32(1) == 1)
+        return pa.array(_marked(held.value, places.to_numpy()))
 
-    return lambda c: has(F.pmod(F.xxhash64(c), F.lit(bits)))
+    return lambda c: has(place(c))
 
 
 def _sets(words: int):
@@ -148,19 +169,40 @@ def _unpacked(shingles: bytes) -> np.ndarray:
 
 
 def _prints(words: int):
-    """Rows (id, n, print): number of a document's distinct shingles, and a hash of them all."""
+    """Rows (id, n, print): number of a document's distinct shingles, and a hash of them all.
+
+    With a null id, `print` is a shingle that n documents of a stretch of the input share.
+    """
+    names = ["id", "n", "print"]
+
+    def repeated(sets: list[np.ndarray]) -> pa.RecordBatch:
+        shingles, n = np.unique(np.concatenate(sets), return_counts=True)
+        often = n >= REPEATED
+        return pa.RecordBatch.from_arrays([pa.nulls(int(often.sum()), pa.int64()), pa.array(n[often]), pa.array(shingles[often].view(np.int64))], names)
 
     def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [np.zeros(0, np.uint64)]
         for batch in batches:
             for chunk in text_chunks(batch, "text"):
                 hashes, bounds = _shingle_sets(chunk, words)
                 sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes ^ np.uint64(77)))])
                 found = mix(sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64)
-                yield pa.RecordBatch.from_arrays([chunk["doc_id"], pa.array(np.diff(bounds), pa.int64()), pa.array(found)], ["id", "n", "print"])
+                yield pa.RecordBatch.from_arrays([chunk["doc_id"], pa.array(np.diff(bounds), pa.int64()), pa.array(found)], names)
+                held.append(hashes)
+                if sum(map(len, held)) > STRETCH:
+                    yield repeated(held)
+                    held = [np.zeros(0, np.uint64)]
+        yield repeated(held)
 
     return prints
 
 
+def common_shingles(counted: DataFrame, documents: int) -> Broadcast:
+    """Bits of the shingles that at least one in COMMON documents has; their number does not grow with the corpus."""
+    often = counted.groupBy("print").agg(F.sum("n").alias("n")).where(F.col("n") * COMMON >= documents)
+    return _bit_table(often.select(F.pmod("print", F.lit(FILTER_BITS)).alias("place")))
+
+
 def t_occurrence_links(sets: list[np.ndarray], asks: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
     """For each set that asks, the other sets with 100 * common >= percent * union, by DivideSkip."""
     sizes = np.array([len(s) for s in sets])
@@ -231,8 +273,10 @@ def similar_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     a null doc_id is left out.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
-    groups = cut_lineage(candidate_groups(docs, words, percent))
-    prints = cut_lineage(docs.mapInArrow(_prints(words), "id long, n long, print long"))
+    found = cut_lineage(docs.mapInArrow(_prints(words), "id long, n long, print long"))
+    prints = found.where("id IS NOT NULL")
+    common = common_shingles(found.where("id IS NULL"), prints.count())
+    groups = cut_lineage(candidate_groups(docs, words, percent, common))
     alike = prints.join(groups, "id")
     firsts = alike.groupBy("component", "n", "print").agg(F.min("id").alias("first"))
     copies = alike.join(firsts, ["component", "n", "print"]).select(F.col("id").alias("a"), F.col("first").alias("b")).where("a != b")

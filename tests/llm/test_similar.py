@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from gatehouse.llm import decontamination, graph, ngram_join
@@ -63,6 +64,21 @@ def test_one_large_group_of_near_copies_is_searched_in_blocks(spark, monkeypatch
     assert got == plain_classes(rows, 4, 80)
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_similar_sets_share_a_route_whatever_is_common(percent):
+    draw = np.random.default_rng(percent)
+    for n in [*range(1, 40), 100, 333, 1000]:
+        for _ in range(6):
+            base = draw.integers(0, 2**64, 2 * n + 2, dtype=np.uint64)
+            cut = draw.integers(0, n + 1)
+            one, two = base[:n], base[cut * (100 - percent) // 100 : n + (n - cut) * (100 - percent) // 100]
+            if 100 * len(np.intersect1d(one, two)) < percent * len(np.union1d(one, two)):
+                continue
+            hashes = np.concatenate([np.sort(one), np.sort(two)])
+            keys, owners = ngram_join.part_keys(hashes, np.array([0, len(one), len(hashes)]), percent, hashes % np.uint64(3) == 0)
+            assert len(np.intersect1d(keys[owners == 0], keys[owners == 1]))
+
+
 def test_no_documents(spark):
     assert ngram_join.similar_classes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
