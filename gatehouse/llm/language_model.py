@@ -16,7 +16,9 @@ from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +32,8 @@ ROOT_DISCOUNT, ROOT_STRENGTH = 0.6, 50.0
 #: Text whose words one task seats and scores, and text that is packed at a time.
 RANGE_BYTES, PACK_BYTES = 12 << 20, 32 << 20
 END = np.uint64(0xE0D)
-_PACKED = "range int, words binary, runs binary, contexts binary, docs binary, ids binary, learns binary"
+_PACKED = "range int, chunk long, words binary, runs binary, contexts binary, docs binary, places binary, learns binary, ids binary, sizes binary"
+_SCORED = "chunk long, places binary, unknown binary, base binary, score binary, ids binary, sizes binary"
 
 
 class Totals(NamedTuple):
@@ -44,10 +47,24 @@ class Totals(NamedTuple):
     tables: np.ndarray
 
 
+def _cell(values: np.ndarray | None) -> pa.Array:
+    return pa.array([None if values is None else values.tobytes()], pa.binary())
+
+
+def _row(schema: str, cells: list[pa.Array]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(cells, [c.split()[0] for c in schema.split(", ")])
+
+
 def _pack(ranges: int):
-    """Occurrences of words by range of their hash: distinct words with runs, then context and document of each."""
+    """Occurrences of words by range of their hash: distinct words with runs, then context and document of each.
+
+    Documents are named by their places in a chunk of the input. The range of the end, which all texts have, also holds
+    the ids and sizes of the chunk's documents.
+    """
+    end_range = int((END >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for chunk in text_chunks(batch, "text", PACK_BYTES):
                 n = len(chunk)
@@ -70,32 +87,37 @@ def _pack(ranges: int):
                     part = slice(cuts[r], cuts[r + 1])
                     distinct, runs = np.unique(words[part], return_counts=True)
                     present, local = np.unique(docs[part], return_inverse=True)
-                    kind = np.uint16 if len(present) < 65536 else np.uint32
-                    cells = [distinct, runs.astype(np.uint32), contexts[part], local.astype(kind), ids[present].astype(np.int64), learns[present]]
-                    yield pa.RecordBatch.from_arrays([pa.array([r], pa.int32()), *(pa.array([c.tobytes()], pa.binary()) for c in cells)], [c.split()[0] for c in _PACKED.split(", ")])
+                    kind = np.uint16 if n < 65536 else np.uint32
+                    cells = [distinct, runs.astype(np.uint32), contexts[part], local.astype(kind), present.astype(kind), learns[present]]
+                    whole = [ids.astype(np.int64), counts.astype(np.int64) + 1] if r == end_range else [None, None]
+                    yield _row(_PACKED, [pa.array([r], pa.int32()), pa.array([number]), *map(_cell, cells + whole)])
+                number += 1
 
     return pack
 
 
 class _Part(NamedTuple):
+    chunk: int
     words: np.ndarray
     runs: np.ndarray
     contexts: np.ndarray
     docs: np.ndarray
-    ids: np.ndarray
+    places: np.ndarray
     learns: np.ndarray
+    ids: np.ndarray | None
+    sizes: np.ndarray | None
 
 
 def _parts_by_range(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[_Part]]]:
     """All packed parts of each range; the rows come sorted by range."""
-    kinds = (np.uint64, np.uint32, np.uint16, None, np.int64, np.uint8)
 
     def rows():
         for batch in batches:
             for i in range(len(batch)):
-                cells = [batch[c][i].as_buffer() for c in range(1, 7)]
-                wide = cells[3].size // (cells[2].size // 2)
-                yield batch[0][i].as_py(), _Part(*(np.frombuffer(c, k or (np.uint16 if wide == 2 else np.uint32)) for c, k in zip(cells, kinds)))
+                cells = [batch[c][i].as_buffer() for c in range(2, 10)]
+                kind = np.uint16 if cells[3].size == cells[2].size else np.uint32
+                kinds = (np.uint64, np.uint32, np.uint16, kind, kind, np.uint8, np.int64, np.int64)
+                yield batch[0][i].as_py(), _Part(batch[1][i].as_py(), *(None if c is None else np.frombuffer(c, k) for c, k in zip(cells, kinds)))
 
     for r, found in groupby(rows(), key=lambda x: x[0]):
         yield r, [p for _, p in found]
@@ -189,13 +211,26 @@ def _scores(ranges: int, shared):
                 chance[hit] = seen[place[hit]]
                 miss = np.flatnonzero(~hit)
                 chance[miss] = np.mean(back_off[:, p.contexts[miss]] * root[:, at[miss]], axis=0)
-                by_doc = lambda values: np.bincount(p.docs, values, len(p.ids))
-                yield pa.RecordBatch.from_arrays([pa.array(p.ids), pa.array(np.bincount(p.docs, minlength=len(p.ids))), pa.array(by_doc(s.counts[at] > 0).astype(np.int64)), pa.array(by_doc(base[at])), pa.array(by_doc(np.log10(chance)))],
-                                                 ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+                by_doc = lambda values: np.bincount(p.docs, values, len(p.places))
+                cells = [p.places.astype(np.uint32), by_doc(s.counts[at] == 0).astype(np.uint32), by_doc(base[at]), by_doc(np.log10(chance)).astype(np.float32), p.ids, p.sizes]
+                yield _row(_SCORED, [pa.array([p.chunk]), *map(_cell, cells)])
 
     return scores
 
 
+def _added_up(rows: pd.DataFrame) -> pd.DataFrame:
+    """The documents of a chunk, with the sums over all ranges."""
+    whole = rows[rows["ids"].notna()].iloc[0]
+    ids, sizes = (np.frombuffer(whole[c], np.int64) for c in ("ids", "sizes"))
+    unknown, base, score = np.zeros(len(ids), np.int64), np.zeros(len(ids)), np.zeros(len(ids))
+    for row in rows.itertuples():
+        places = np.frombuffer(row.places, np.uint32)
+        unknown[places] += np.frombuffer(row.unknown, np.uint32)
+        base[places] += np.frombuffer(row.base, np.float64)
+        score[places] += np.frombuffer(row.score, np.float32)
+    return pd.DataFrame({"doc_id": ids, "n_tokens": sizes, "n_known": sizes - unknown, "base_score": base, "score": score})
+
+
 def score_documents(docs: DataFrame, learns: Column) -> DataFrame:
     """One row per doc_id: n_tokens, n_known (tokens met in learning), train_tokens, base_score and score.
 
@@ -215,7 +250,8 @@ def score_documents(docs: DataFrame, learns: Column) -> DataFrame:
     kept = SWEEPS - BURN_IN
     by_context = table[:CONTEXTS]
     totals = Totals(int(by_context[:, 0].sum()), int(table[CONTEXTS, 0]), table[CONTEXTS, 1 : 1 + kept], table[CONTEXTS, 1 + kept :], by_context[:, 0], by_context[:, 1 : 1 + kept].T)
-    scored = packed.mapInArrow(_scores(ranges, docs.sparkSession.sparkContext.broadcast(totals)), "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    scored = packed.mapInArrow(_scores(ranges, docs.sparkSession.sparkContext.broadcast(totals)), _SCORED)
+    scored = scored.groupBy("chunk").applyInPandas(_added_up, "doc_id long, n_tokens long, n_known long, base_score double, score double")
     return scored.groupBy("doc_id").agg(F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.lit(totals.tokens).cast("long").alias("train_tokens"),
                                         F.sum("base_score").alias("base_score"), F.sum("score").alias("score"))
 
