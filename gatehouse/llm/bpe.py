@@ -24,7 +24,7 @@ SPLIT = regex.compile(r""" ?\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\s\p{L}\p{
 #: Characters whose classes are the same in every Unicode version in use; texts with others are split by the tokenizer's own splitter.
 SETTLED = "\0-՗ -₎₠-ꟍ가-힣ﬀ-ﬆ︀-️！-￮\U0001f300-\U0001f5ff"
 UNSETTLED = regex.compile(f"[^{SETTLED}]")
-CACHED_WORDS = 600_000
+CACHED_WORDS = 150_000
 #: Words of more bytes than this are merged with a queue instead of a scan for the lowest rank.
 SCANNED_BYTES = 100
 NO_RANK_INT = 2**40
