@@ -14,6 +14,7 @@ import unicodedata
 from functools import lru_cache
 from itertools import chain
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -27,6 +28,10 @@ UNSETTLED = regex.compile(f"[^{SETTLED}]")
 CACHED_WORDS = 150_000
 #: Words of more bytes than this are merged with a queue instead of a scan for the lowest rank.
 SCANNED_BYTES = 100
+#: Stands between words where tokens are sought; no byte.
+BORDER = "\u0100"
+#: Words of up to so many bytes are merged side by side, as rows of a table.
+ROW_BYTES = 24
 NO_RANK_INT = 2**40
 NO_RANK = np.int64(NO_RANK_INT)
 
@@ -53,6 +58,12 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def packed(tokens: np.ndarray, counts: np.ndarray) -> list[bytes]:
+    """The tokens of each word as the bytes of 32-bit numbers."""
+    data, ends = tokens.astype(np.int32).tobytes(), (4 * np.cumsum([0, *counts.tolist()])).tolist()
+    return [data[a:b] for a, b in zip(ends[:-1], ends[1:])]
+
+
 class BytePairEncoder:
     """Encodes and decodes texts by the rules of a byte-level BPE tokenizer definition (JSON text)."""
 
@@ -79,17 +90,28 @@ class BytePairEncoder:
         codes = np.array([a * size + b for a, b in self.merges], np.int64)
         order = np.argsort(codes)
         self.pair_codes, self.pair_ranks = codes[order], order.astype(np.int64)
+        self.results = np.fromiter((whole for _, whole in self.merges.values()), np.int64)
+        self.byte_tokens = np.array([self.ids[bytes([b])] for b in range(256)])
 
         built = np.flatnonzero(self.made >= 0)
         sound = self._compatible(self.left[built], self.right[built], self.made[built])
         unreachable = set(built[~sound].tolist())
-        self.proposals = {p: i for p, i in self.ids.items() if i not in unreachable}
-        self.longest = max(map(len, self.proposals))
+        self.matcher = ahocorasick.Automaton()
+        for piece, i in self.ids.items():
+            if i not in unreachable:
+                self.matcher.add_word(piece.decode("latin-1"), i)
+        self.matcher.make_automaton()
         self.specials = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.words: dict[str, bytes] = {}
         self.splitter = None
         self.definition = definition
 
+    def _ranks(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Rank of the merge of each pair of tokens; NO_RANK where there is none."""
+        code = a * self.size + b
+        at = np.minimum(np.searchsorted(self.pair_codes, code), len(self.pair_codes) - 1)
+        return np.where((self.pair_codes[at] == code) & (b >= 0), self.pair_ranks[at], NO_RANK)
+
     def _compatible(self, a: np.ndarray, b: np.ndarray, before: np.ndarray | None = None) -> np.ndarray:
         """Whether tokens a and b can stand side by side; with `before`, up to the merge of that rank."""
         a, b = a.astype(np.int64), b.astype(np.int64)
@@ -99,9 +121,7 @@ class BytePairEncoder:
         live = np.arange(len(a))
         while len(live):
             x, y = a[live], b[live]
-            code = x * self.size + y
-            at = np.minimum(np.searchsorted(self.pair_codes, code), len(self.pair_codes) - 1)
-            rank = np.where(self.pair_codes[at] == code, self.pair_ranks[at], NO_RANK)
+            rank = self._ranks(x, y)
             clash = (rank < until_a[live]) & (rank <= until_b[live])
             fine[live[clash]] = False
             made_x, made_y = self.made[x], self.made[y]
@@ -114,15 +134,11 @@ class BytePairEncoder:
             b[live[undo_b]], until_b[live[undo_b]] = self.left[y[undo_b]], made_y[undo_b]
         return fine
 
-    def _greedy(self, word: bytes) -> list[int]:
-        found, at, known, n = [], 0, self.proposals, len(word)
-        while at < n:
-            end = min(n, at + self.longest)
-            while (token := known.get(word[at:end])) is None:
-                end -= 1
-            found.append(token)
-            at = end
-        return found
+    def propose(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The longest token at each place from left to right, and the index of the word it belongs to."""
+        matches = self.matcher.iter_long(BORDER.join([w.decode("latin-1") for w in words]))
+        last, tokens = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
+        return tokens, np.searchsorted(np.cumsum([len(w) + 1 for w in words]), last, side="right")
 
     def merge(self, word: bytes) -> list[int]:
         """The exact encoding: always the merge of lowest rank, the leftmost first."""
@@ -159,21 +175,45 @@ class BytePairEncoder:
                 found[i - 1] = known.get((tokens[i - 1], tokens[i]), none)
         return tokens
 
+    def merge_rows(self, words: list[bytes]) -> list[bytes]:
+        """`merge` for many short words, each step the next merge of every word; the tokens come packed."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        column = np.arange(int(lengths.max(initial=1)) + 1)
+        tokens = np.full((len(words), len(column)), -1)
+        tokens[column < lengths[:, None]] = self.byte_tokens[np.frombuffer(b"".join(words), np.uint8)]
+        ranks = np.full(tokens.shape, NO_RANK)
+        ranks[:, :-1] = self._ranks(tokens[:, :-1], tokens[:, 1:])
+        done, live = np.full(tokens.shape, -1), np.arange(len(words))
+        while len(live):
+            at = ranks.argmin(axis=1)
+            best = ranks[np.arange(len(live)), at]
+            on = best < NO_RANK
+            done[live[~on], : tokens.shape[1]] = tokens[~on]
+            live, tokens, ranks, at, best = live[on], tokens[on], ranks[on], at[on], best[on]
+            row = np.arange(len(live))
+            tokens[row, at] = self.results[best]
+            kept = column[: tokens.shape[1]] != at[:, None] + 1
+            tokens, ranks = (x[kept].reshape(len(live), x.shape[1] - 1) for x in (tokens, ranks))
+            ranks[row, at] = self._ranks(tokens[row, at], tokens[row, at + 1])
+            row, at = row[at > 0], at[at > 0]
+            ranks[row, at - 1] = self._ranks(tokens[row, at - 1], tokens[row, at])
+        return packed(done[done >= 0], (done >= 0).sum(axis=1))
+
     def learn(self, words: list[str]) -> None:
         """Encode new words into the cache."""
         raw = [w.encode() for w in words]
-        proposed = [self._greedy(w) for w in raw]
-        lengths = np.fromiter(map(len, proposed), np.int64, len(proposed))
-        flat = np.fromiter(chain.from_iterable(proposed), np.int64, int(lengths.sum()))
-        owner = np.repeat(np.arange(len(words)), lengths)
+        tokens, owner = self.propose(raw)
         inner = np.flatnonzero(owner[1:] == owner[:-1])
-        pairs, where = np.unique(flat[inner] * self.size + flat[inner + 1], return_inverse=True)
+        pairs, where = np.unique(tokens[inner] * self.size + tokens[inner + 1], return_inverse=True)
         fine = self._compatible(pairs // self.size, pairs % self.size)
-        for i in np.unique(owner[inner[~fine[where]]]).tolist():
-            proposed[i] = self.merge(raw[i])
-        packed = np.fromiter(chain.from_iterable(proposed), np.int32).tobytes()
-        ends = np.cumsum([0, *map(len, proposed)]) * 4
-        self.words.update((w, packed[a:b]) for w, a, b in zip(words, ends[:-1].tolist(), ends[1:].tolist()))
+        self.words.update(zip(words, packed(tokens, np.bincount(owner, minlength=len(words)))))
+
+        failing = np.unique(owner[inner[~fine[where]]]).tolist()
+        short = [i for i in failing if len(raw[i]) <= ROW_BYTES]
+        self.words.update(zip([words[i] for i in short], self.merge_rows([raw[i] for i in short])))
+        for i in failing:
+            if len(raw[i]) > ROW_BYTES:
+                self.words[words[i]] = np.array(self.merge(raw[i]), np.int32).tobytes()
 
     def split(self, text: str) -> list[str]:
         if not NOT_WESTERN.search(text):
@@ -188,13 +228,14 @@ class BytePairEncoder:
 
     def encode_batch(self, texts: list[str | None]) -> pa.Array:
         """Token ids of each text; null gives no tokens. The text of a special token becomes that token."""
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
         split = []
         for text in texts:
             parts = self.specials.split(text) if self.specials and text and self.specials.search(text) else [text or ""]
             split.append(self.split(parts[0]) if len(parts) == 1 else [w for p in parts for w in ((p,) if p in self.special else self.split(p))])
-        fresh = set().union(*split) - self.words.keys()
+        distinct = set().union(*split)
+        if len(self.words) > CACHED_WORDS:
+            self.words = {w: self.words[w] for w in distinct & self.words.keys()}
+        fresh = distinct - self.words.keys()
         for token in fresh & self.special.keys():
             self.words[token] = np.int32(self.special[token]).tobytes()
             fresh.remove(token)
