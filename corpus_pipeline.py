@@ -39,9 +39,7 @@ def replace_private_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def add_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents with their token ids, and whether these decode to the same text."""
-    definition = tokenizer_definition()
-    encoded = bpe.with_token_ids(docs, definition)
-    return encoded.withColumn("decodes", bpe.decode(definition, "ids") == F.coalesce("text", F.lit("")))
+    return bpe.with_token_ids(docs, tokenizer_definition(), decodes="decodes")
 
 
 STAGES = [

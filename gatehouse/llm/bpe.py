@@ -297,6 +297,32 @@ def read_definition(path: str) -> str:
         return file.read()
 
 
-def with_token_ids(docs: DataFrame, definition: str, text: str = "text", ids: str = "ids") -> DataFrame:
-    """The rows with their token ids in column `ids`, which replaces a column of that name."""
-    return docs.withColumn(ids, encode(definition, F.col(text)))
+def encode_and_check(definition: str, text: Column | str) -> Column:
+    """As `encode`, with a check: a struct of `ids` and `decodes`, whether these give the same text again.
+
+    One task process does both, so that only one copy of the tokenizer and of each batch is held.
+    """
+    kind = pa.struct([("ids", pa.list_(pa.int32())), ("decodes", pa.bool_())])
+
+    @F.arrow_udf("struct<ids: array<int>, decodes: boolean>")
+    def checked(texts: pa.Array) -> pa.Array:
+        encoder = _encoder(definition)
+        parts = [pa.array([], kind)]
+        for given in (x.to_pylist() for x in _slices(texts)):
+            ids = encoder.encode_batch(given)
+            same = [found == (text or "") for found, text in zip(encoder.decode_batch(ids), given)]
+            parts.append(pa.StructArray.from_arrays([ids, pa.array(same, pa.bool_())], fields=list(kind)))
+        return pa.concat_arrays(parts)
+
+    return checked(text)
+
+
+def with_token_ids(docs: DataFrame, definition: str, text: str = "text", ids: str = "ids", decodes: str | None = None) -> DataFrame:
+    """The rows with their token ids in column `ids`, and in column `decodes`, if named, whether these give the same text.
+
+    They replace columns of these names.
+    """
+    if decodes is None:
+        return docs.withColumn(ids, encode(definition, F.col(text)))
+    both = docs.withColumn(ids, encode_and_check(definition, F.col(text)))
+    return both.withColumns({ids: F.col(ids)["ids"], decodes: F.col(ids)["decodes"]})
