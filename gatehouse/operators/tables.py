@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -143,6 +144,17 @@ class Warehouse:
             self.log.append(rec)
             raise
 
+    @contextmanager
+    def logged_failure(self, operation: str, table: str):
+        """Log a failure of the steps before a write, such as a broken contract, and raise it again."""
+        started, run_time = time.monotonic(), self.clock()
+        try:
+            yield
+        except Exception as exc:
+            self.log.append(AuditRecord.failure(operation, self.schema, table, None, time.monotonic() - started,
+                                                None, str(exc), run_time))
+            raise
+
     def _write_new(self, df: DataFrame, table: str, layout: Layout | None) -> tuple[int, str]:
         """Write ``df`` as a fresh managed table; returns (rows written, table name)."""
         check_column_names(df.columns)

@@ -30,7 +30,8 @@ def load_feed(wh: Warehouse, pages: DataFrame, feed: str, rows: DataFrame, table
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if contract is not None:
-            validated(rows, contract)
+            with wh.logged_failure("append" if append else "write", table):
+                validated(rows, contract)
         if append and wh.exists(table):
             wh.append(table, rows)
         else:

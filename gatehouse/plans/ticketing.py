@@ -67,7 +67,8 @@ def sync_ticket_sales(wh: Warehouse, pages: DataFrame, run_time, table: str = "t
     # positions table would invalidate a cache that depends on it.
     recs = materialize(recs, "staged-sales")
     staged = as_table_rows(recs, run_time)
-    validated(staged, TICKET_SALES)
+    with wh.logged_failure("write", table):
+        validated(staged, TICKET_SALES)
     if positions is not None:
         applied = recs.where(F.col("sale_id").isNotNull()).select("sale_id", "page_pos")
         if wh.exists(positions):
@@ -90,7 +91,8 @@ def upsert_ticket_sales(wh: Warehouse, pages: DataFrame, run_time, table: str =
 def append_ticket_sales(wh: Warehouse, pages: DataFrame, run_time, table: str = "ticket_sales") -> SyncResult:
     """Append every staged sales record (replays and VOIDs included) to ``table``."""
     staged = as_table_rows(sales_records(distinct_pages(pages)).drop("fetched_at", "page_no"), run_time)
-    staged = validated(TICKET_SALES_OPEN.coerce(staged), TICKET_SALES_OPEN)
+    with wh.logged_failure("append", table):
+        staged = validated(TICKET_SALES_OPEN.coerce(staged), TICKET_SALES_OPEN)
     rec = wh.append(table, staged)
     return SyncResult(wh.table(table), rec)
 

@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatehouse.functions.util import quote
 from gatehouse.operators.contracts import Contract, blank_to_null
 from gatehouse.operators.tables import Layout, Warehouse, shared_folder
 from gatehouse.plans.common import RUN_TIME, landed, landed_path
@@ -16,9 +17,11 @@ def load_table(wh: Warehouse, table: str, df: DataFrame, contract: Contract, run
     """Checked load: names and contract first, blanks to null, load stamp last, then replace.
 
     A bad name or a contract violation fails before the stored table is
-    touched; the failure is logged.
+    touched; the failure is logged.  Columns that ``df`` lacks are skipped,
+    unless the contract requires a value in them.
     """
-    typed = contract.enforce(contract.conform(df, fill_missing=False))
+    with wh.logged_failure("write", table):
+        typed = contract.enforce(df).select(*[quote(c) for c in contract.names if c in df.columns])
     stamped = blank_to_null(typed).withColumn("processed_date", F.lit(run_time).cast("timestamp"))
     wh.replace(table, stamped, operation="write")
     return wh.table(table)

@@ -83,3 +83,17 @@ def test_batches_are_sent_once(spark, scratch):
     receipts = deliver(spark.createDataFrame([(1, "a"), (2, "b")], "batch_seq long, payload string"), send)
     receipts.count(), receipts.collect()
     assert len(os.listdir(scratch)) == 2
+
+
+def test_a_broken_contract_is_logged_and_changes_nothing(spark):
+    from gatehouse.operators.tables import Warehouse
+    from gatehouse.plans.warehouse import load_table
+
+    wh = Warehouse.open(spark)
+    contract = Contract.of("id bigint, name string, city string", not_null=("id",))
+    assert load_table(wh, "people", spark.createDataFrame([("1", "ann")], "id string, name string"), contract, AT).columns == ["id", "name", "processed_date"]
+    for wrong in (spark.createDataFrame([("abc", "bob")], "id string, name string"), spark.createDataFrame([("bob",)], "name string")):
+        with pytest.raises(ContractViolation):
+            load_table(wh, "people", wrong, contract, AT)
+    assert [r.name for r in wh.table("people").collect()] == ["ann"]
+    assert sorted(r.status for r in wh.log.frame().collect()) == ["failure", "failure", "success"]
