@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 ASCII_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 #: Everything in ASCII that is neither a letter nor a digit; bytes of other characters belong to words.
 ASCII_NON_ALNUM = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
