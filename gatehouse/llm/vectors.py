@@ -3,7 +3,8 @@
 Vectors lie in the shards of their nearest centroids, which overlap. Each shard links its members to near ones, leaving
 out those that a kept neighbour already leads to; a vector's lists from all its shards are united. A search walks from
 the medoid to the query, then on through everything in range. Every hit is decided by its exact cosine; a sample of
-queries is compared with all vectors, and the overlap grows until the recall is reached.
+queries is compared with all vectors, and the overlap grows until the recall is reached. Where it is still missed once
+more overlap would cost as much as comparing all vectors with each other, they are compared.
 """
 
 from __future__ import annotations
@@ -20,8 +21,11 @@ from pyspark.sql import functions as F
 from gatehouse.llm.graph import connected_components, cut_lineage
 from gatehouse.llm.ngram_join import spanning_pairs
 
-SHARD, MOST_CENTROIDS, CENTROID_SAMPLE, AUDITED = 500, 1024, 20_000, 400
-BLOCK = 2000
+SHARD, MOST_CENTROIDS, CENTROID_SAMPLE = 500, 1024, 20_000
+#: Vectors with links that an audit wants, and vectors that it compares with all others to find them: at first and at most.
+LINKED, AUDITED, MOST_AUDITED = 400, 1000, 20_000
+#: Members of a shard that one task searches, and vectors on either side of a full comparison.
+BLOCK, SIDE = 2000, 16_384
 CANDIDATES, DEGREE, SLACK, BEAM = 48, 24, 1.2, 24
 LEAST_RECALL = 0.95
 
@@ -190,25 +194,78 @@ def _links(units: DataFrame, centers, overlap: int, least: float) -> DataFrame:
     return cut_lineage(rows.groupBy("cluster", "at").applyInPandas(_search(least), "a long, b long, n long"))
 
 
-def recall(units: DataFrame, found: DataFrame, least: float) -> float:
-    """Share of the links of up to 400 sampled vectors, known from a comparison with all vectors, that were found."""
-    rows = units.count()
-    sample = units.where(F.pmod(F.xxhash64("vec_id", F.lit(9)), F.lit(1_000_000)) < math.ceil(1e6 * min(1, AUDITED / max(1, rows)))).toPandas()
-    if sample.empty:
-        return 1.0
-    queries = units.sparkSession.sparkContext.broadcast((sample["vec_id"].to_numpy(), _matrix(sample["v"])))
+def _compare(least: float):
+    """Rows as those of a search, from comparing every vector of one block with every vector of another or the same."""
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        ids, block, v = rows["vec_id"].to_numpy(), rows["block"].to_numpy(), _matrix(rows["v"])
+        asks, others = np.flatnonzero(block == rows["i"].iloc[0]), np.flatnonzero(block == rows["j"].iloc[0])
+        n, root, a, b = np.zeros(len(ids), np.int64), np.arange(len(ids)), [], []
+        for start in range(0, len(asks), 256):
+            part = asks[start : start + 256]
+            linked = (v[part] @ v[others].T >= least) & (ids[part, None] != ids[others])
+            n[part] += linked.sum(1)
+            if rows["i"].iloc[0] != rows["j"].iloc[0]:
+                n[others] += linked.sum(0)
+            for k in np.flatnonzero(linked.any(1)).tolist():
+                joined = np.unique(root[others[linked[k]]])
+                joined = joined[joined != root[part[k]]]
+                if len(joined):
+                    a += [ids[part[k]]] * len(joined)
+                    b += ids[joined].tolist()
+                    root[np.isin(root, joined)] = root[part[k]]
+        out = pd.concat([pd.DataFrame({"a": ids, "b": None, "n": n}), pd.DataFrame({"a": a, "b": b, "n": None})])
+        return out.astype({"a": "int64", "b": "Int64", "n": "Int64"})
+
+    return compare
+
+
+def _all_links(units: DataFrame, blocks: int, least: float) -> DataFrame:
+    """Rows as those of `_links`, with nothing left out: each pair of blocks is compared in one task."""
+    dealt = units.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
+    cells = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+    cells = cells.select("vec_id", "v", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    return cut_lineage(cells.groupBy("i", "j").applyInPandas(_compare(least), "a long, b long, n long"))
+
+
+def linked_sample(units: DataFrame, rows: int, least: float) -> pd.DataFrame:
+    """Sampled vectors that have links: vec_id and true, their number of links by a comparison with all vectors.
+
+    The sample grows until enough of its vectors have links, or to 20,000 vectors.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, q = queries.value
         total = np.zeros(len(ids), np.int64)
         for batch in batches:
             if len(batch):
-                total += ((q @ _matrix(batch["v"].to_pylist()).T >= least) & (ids[:, None] != batch["vec_id"].to_numpy())).sum(1)
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total)], ["vec_id", "true"])
+                v, others = _matrix(batch["v"].to_pylist()), batch["vec_id"].to_numpy()
+                for start in range(0, len(ids), 1000):
+                    part = slice(start, start + 1000)
+                    total[part] += ((q[part] @ v.T >= least) & (ids[part, None] != others)).sum(1)
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(total[some])], ["vec_id", "true"])
+
+    audited = AUDITED
+    while True:
+        part = math.ceil(1e6 * min(1, audited / rows))
+        sample = units.where(F.pmod(F.xxhash64("vec_id", F.lit(9)), F.lit(1_000_000)) < part).toPandas().drop_duplicates("vec_id")
+        queries = units.sparkSession.sparkContext.broadcast((sample["vec_id"].to_numpy(np.int64), _matrix(sample["v"]) if len(sample) else np.zeros((0, 1))))
+        found = units.mapInArrow(count, "vec_id long, true long").groupBy("vec_id").agg(F.sum("true").alias("true")).toPandas() if len(sample) else sample.assign(true=0)[["vec_id", "true"]]
+        if len(found) >= LINKED or audited >= min(rows, MOST_AUDITED):
+            return found
+        audited = min(MOST_AUDITED, audited * 5)
+
 
-    true = units.mapInArrow(count, "vec_id long, true long").groupBy("vec_id").agg(F.sum("true").alias("true"))
-    both = true.join(found, "vec_id").agg(F.sum(F.least("n", "true")), F.sum("true")).first()
-    return both[0] / both[1] if both[1] else 1.0
+def recall(true: np.ndarray, found: np.ndarray) -> float:
+    """Share of their true links that vectors have found: the least of the averages by link, by vector and by group.
+
+    A group of alike vectors counts once in the last, so that neither one large group nor many small ones decide alone.
+    """
+    if not len(true):
+        return 1.0
+    share = np.minimum(found, true) / true
+    return float(min(np.average(share, weights=w) for w in (true, np.ones(len(true)), 1 / (true + 1))))
 
 
 def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
@@ -227,13 +284,20 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     sample = units.where(F.pmod(F.xxhash64("vec_id", F.lit(4)), F.lit(1_000_000)) < part).toPandas()
     sample = sample if len(sample) else units.limit(1).toPandas()
     centers = _centroids(_matrix(sample["v"]), min(MOST_CENTROIDS, math.ceil(rows / SHARD)))
-    shared, overlap = units.sparkSession.sparkContext.broadcast(centers), 2
+    shared, overlap, blocks = units.sparkSession.sparkContext.broadcast(centers), 2, math.ceil(rows / SIDE)
+    audit = linked_sample(units, rows, least)
+    audited = F.broadcast(units.sparkSession.createDataFrame(audit, "vec_id long, true long"))
     while True:
         found = _links(units, shared, overlap, least)
         counts = found.where("b IS NULL").groupBy(F.col("a").alias("vec_id")).agg(F.sum("n").alias("n"))
-        if overlap >= len(centers) or recall(units, counts, least) >= LEAST_RECALL:
+        met = counts.join(audited, "vec_id").toPandas()
+        if recall(met["true"].to_numpy(), met["n"].to_numpy()) >= LEAST_RECALL:
             break
         overlap *= 2
+        if overlap >= min(blocks, len(centers)):
+            found = _all_links(units, blocks, least)
+            counts = found.where("b IS NULL").groupBy(F.col("a").alias("vec_id")).agg(F.sum("n").alias("n"))
+            break
     classes = connected_components(found.where("b IS NOT NULL"))
     out = all_ids.join(counts, "vec_id", "left").join(classes.withColumnRenamed("id", "vec_id"), "vec_id", "left")
     component = F.coalesce("component", "vec_id")

@@ -37,5 +37,22 @@ def test_links_equal_comparison_of_all_pairs(spark, sf001, odd, monkeypatch):
         assert sum(r.component_id == want[r.vec_id][1] for r in got) >= 0.95 * len(got)
 
 
+def test_pairs_beside_one_large_group_are_found(spark, monkeypatch):
+    # Centroids of a small part of the rows, as in a large table.
+    monkeypatch.setattr(vectors, "SHARD", 15)
+    monkeypatch.setattr(vectors, "CENTROID_SAMPLE", 300)
+    draw = np.random.default_rng(3)
+    unit = lambda v: v / np.linalg.norm(v, axis=-1, keepdims=True)
+    one = unit(draw.normal(size=(1000, 64)))
+    aside = draw.normal(size=one.shape)
+    aside = unit(aside - (aside * one).sum(1, keepdims=True) * one)
+    other = 0.92 * one + np.sqrt(1 - 0.92**2) * aside
+    rows = [*one, *other, *np.repeat(unit(draw.normal(size=(1, 64))), 1000, 0)]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r for r in vectors.near_vectors(table).collect()}
+    assert sum(got[i + 1000].component_id == i for i in range(1000)) >= 0.95 * 1000
+    assert all(got[i].n_links == 999 and got[i].component_id == 2000 for i in range(2000, 3000))
+
+
 def test_no_vectors(spark):
     assert vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
