@@ -19,7 +19,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatehouse.operators.pages import usable_pages
+from gatehouse.operators.pages import body_is_json, usable_pages
 from gatehouse.operators.tables import materialize
 
 CHECKPOINT_EVERY = 4
@@ -135,3 +135,48 @@ def cursor_chains(pages: DataFrame, feed: str, start_key: str = "start", cursor_
             F.coalesce(F.col("more") == "false", F.lit(False)).alias("complete"))
         out = out.unionByName(walked)
     return out
+
+
+def chain_pages(pages: DataFrame, feed: str, start_key: str = "start", cursor_path: str = "$.cursor",
+                more_path: str = "$.has_more") -> DataFrame:
+    """Every page of every chain: the landed columns, with ``page_no`` counted from the start, and ``start_fetched_at``.
+
+    Chains start and go on as in :func:`cursor_chains`.  A key that was
+    answered again after a failure gives its first usable page; one that
+    only failed gives the failure, which ends the chain, and a cursor whose
+    page was never landed ends it with a row of status 404.  Each round
+    doubles the number of pages reached in all chains.
+    """
+    usable = F.coalesce((F.col("status") == 200) & body_is_json(), F.lit(False))
+    read = (pages.where(F.col("feed") == feed).withColumn("usable", usable)
+            .withColumn("cursor", F.when(F.col("usable"), F.get_json_object("body", cursor_path)))
+            .withColumn("more", F.when(F.col("usable"), F.get_json_object("body", more_path)))
+            .withColumn("next", F.when(_goes_on() & (F.col("cursor") != start_key), F.col("cursor"))))
+    first = F.min_by(F.struct(*pages.columns, "next"), F.struct(~F.col("usable"), "fetched_at", "page_no", "body"))
+    nodes = read.where(F.col("request_key") != start_key).groupBy(F.col("request_key").alias("key")).agg(
+        first.alias("page"))
+    starts = (read.where((F.col("request_key") == start_key) & F.col("usable"))
+              .groupBy(F.sha2("body", 256).alias("chain")).agg(first.alias("page"))
+              .withColumn("start_fetched_at", F.col("page.fetched_at")))
+    links = materialize(nodes.select("key", F.col("page.next").alias("to")), "chain-links")
+    jumps = links.where(F.col("to").isNotNull())
+    reached = materialize(starts.select("chain", "start_fetched_at", F.col("page.next").alias("key"),
+                                        F.lit(2).alias("at")).where(F.col("key").isNotNull()), "chain-reached")
+    before, step = reached.count(), 1
+    while True:
+        ahead = reached.join(jumps, "key").select("chain", "start_fetched_at", F.col("to").alias("key"),
+                                                  (F.col("at") + step).alias("at"))
+        # A page met twice lies on a cycle and keeps its first place.
+        reached = materialize(reached.unionByName(ahead).groupBy("chain", "start_fetched_at", "key")
+                              .agg(F.min("at").alias("at")), "chain-reached")
+        now = reached.count()
+        if now == before:
+            break
+        before, step = now, step * 2
+        jumps = materialize(jumps.join(jumps.select(F.col("key").alias("to"), F.col("to").alias("far")), "to")
+                            .select("key", F.col("far").alias("to")), "chain-jumps")
+    found = starts.withColumn("at", F.lit(1)).withColumn("key", F.lit(start_key)).unionByName(
+        reached.join(nodes, "key", "left"))
+    own = {"feed": F.lit(feed), "request_key": F.col("key"), "status": F.coalesce("page.status", F.when(
+        F.col("page").isNull(), 404)), "page_no": F.col("at")}
+    return found.select(*[own.get(c, F.col(f"page.{c}")).alias(c) for c in pages.columns], "start_fetched_at")

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from gatehouse.feeds import access
 from gatehouse.feeds.ticketing import SALES_FEED
 from gatehouse.operators import delivery, enrich
-from gatehouse.operators.pages import usable_pages
+from gatehouse.operators.chains import chain_pages
 from gatehouse.plans import exports, offline
 from gatehouse.plans.common import landed, landed_path
 from gatehouse.sources.archive import ArchiveTransport
-from gatehouse.sources.http import chained_scan as _chained, json_cursor_rule, paged_scan as _paged
+from gatehouse.sources.http import paged_scan as _paged
 
 
 def _attendance_page_count(body: str) -> int | None:
@@ -33,11 +33,8 @@ def paged_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chained_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Re-land ticketing sales chains by following cursors from each distinct start request."""
-    pages = landed(spark, data_dir, "raw_pages")
-    starts = usable_pages(pages, SALES_FEED).where(F.col("request_key") == "start").select(
-        "feed", "request_key").distinct()
-    return _chained(starts, ArchiveTransport(landed_path(data_dir, "raw_pages")), json_cursor_rule())
+    """Re-land every ticketing sales chain, one for each landed start page."""
+    return chain_pages(landed(spark, data_dir, "raw_pages"), SALES_FEED)
 
 
 def game_prompts(schedule: DataFrame) -> DataFrame:

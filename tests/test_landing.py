@@ -1,8 +1,11 @@
 import json
+from datetime import datetime
+from itertools import groupby
 
 from pyspark.sql import functions as F
 
 from gatehouse.operators import delivery, enrich
+from gatehouse.operators.chains import chain_pages
 from gatehouse.plans import landing
 from oracle import duck, duck_rows, spark_rows
 
@@ -15,14 +18,39 @@ def test_paged_scan_relands_every_page(spark, sf001):
 
 
 def test_chained_scan_follows_cursors(spark, sf001):
-    got = landing.chained_scan(spark, sf001).orderBy("page_no").collect()
-    assert got[0]["request_key"] == "start" and len(got) >= 1
-    for a, b in zip(got, got[1:]):
-        assert json.loads(a["body"])["cursor"] == b["request_key"]
-    last = got[-1]
-    if last["status"] == 200:
-        doc = json.loads(last["body"])
-        assert not doc.get("has_more") or not doc.get("cursor")
+    rows = landing.chained_scan(spark, sf001).orderBy("start_fetched_at", "page_no").collect()
+    sales = spark.read.parquet(f"{sf001}/raw_pages.parquet").where("feed = 'ticketing.sales' AND status = 200")
+    answered = {r["request_key"] for r in sales.collect()}
+    starts = sales.where("request_key = 'start'").select("body").distinct().count()
+    chains = [list(g) for _, g in groupby(rows, key=lambda r: r["start_fetched_at"])]
+    assert len(chains) == starts > 1
+    for got in chains:
+        assert got[0]["request_key"] == "start" and [r["page_no"] for r in got] == list(range(1, len(got) + 1))
+        for a, b in zip(got, got[1:]):
+            assert json.loads(a["body"])["cursor"] == b["request_key"]
+        last = got[-1]
+        if last["status"] == 200:
+            doc = json.loads(last["body"])
+            assert not doc.get("has_more") or not doc.get("cursor")
+        else:
+            assert last["request_key"] not in answered
+
+
+def test_chain_pages_end_at_cycles_and_lasting_failures(spark):
+    # Made-up pages: a chain that returns to its second page, and one whose second page is answered only with errors.
+    def page(key, minute, cursor, status=200):
+        body = json.dumps({"cursor": cursor, "has_more": True}) if status == 200 else None
+        return ("f", key, 1, status, body, datetime(2024, 1, 1, 0, minute))
+
+    rows = [page("start", 0, "a"), page("a", 1, None, 429), page("a", 2, "b"), page("b", 3, "c"), page("c", 4, "a"),
+            page("start", 10, "x"), page("x", 11, None, 500), page("x", 12, None, 502),
+            page("start", 20, "never landed")]
+    pages = spark.createDataFrame(rows, "feed string, request_key string, page_no int, status int, body string, "
+                                        "fetched_at timestamp")
+    got = chain_pages(pages, "f").orderBy("start_fetched_at", "page_no").collect()
+    assert [(r["request_key"], r["page_no"], r["status"]) for r in got] == [
+        ("start", 1, 200), ("a", 2, 200), ("b", 3, 200), ("c", 4, 200), ("start", 1, 200), ("x", 2, 500),
+        ("start", 1, 200), ("never landed", 2, 404)]
 
 
 def test_generate_text_once_per_distinct_prompt(spark, sf001):
