@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,24 +10,27 @@ from gatehouse.feeds.ticketing import SALES_FEED
 from gatehouse.operators import delivery, enrich
 from gatehouse.operators.chains import chain_pages
 from gatehouse.plans import exports, offline
-from gatehouse.plans.common import landed, landed_path
-from gatehouse.sources.archive import ArchiveTransport
-from gatehouse.sources.http import paged_scan as _paged
-
-
-def _attendance_page_count(body: str) -> int | None:
-    return json.loads(body)["statistics"]["numberOfPages"]
+from gatehouse.plans.common import landed
 
 
 def paged_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Re-land every access-control page: one first call per request learns the page count.
+    """Re-land every access-control page of the landed attendance requests.
 
-    Requests are the landed attendance requests; the transport replays the
-    landed archive.
+    A usable first page tells how many pages its request has.  Among several
+    landed answers the earliest fetch wins; a page that was never landed has
+    status 404.
     """
-    pages = landed(spark, data_dir, "raw_pages")
-    requests = pages.where(F.col("feed") == access.FEED).select("feed", "request_key").distinct()
-    return _paged(requests, ArchiveTransport(landed_path(data_dir, "raw_pages")), _attendance_page_count)
+    pages = landed(spark, data_dir, "raw_pages").where(F.col("feed") == access.FEED)
+    count = F.when((F.col("page_no") == 1) & (F.col("status") == 200),
+                   F.get_json_object("body", "$.statistics.numberOfPages").try_cast("int"))
+    wanted = pages.groupBy("request_key").agg(F.greatest(F.max(count), F.lit(1)).alias("n")).select(
+        "request_key", F.explode(F.sequence(F.lit(1), "n")).alias("page_no"))
+    answers = pages.groupBy("request_key", "page_no").agg(
+        F.min_by(F.struct(*pages.columns), F.struct("fetched_at", "status", "body")).alias("page"))
+    own = {"feed": F.lit(access.FEED), "request_key": F.col("request_key"), "page_no": F.col("page_no"),
+           "status": F.when(F.col("page").isNull(), 404).otherwise(F.col("page.status"))}
+    return wanted.join(answers, ["request_key", "page_no"], "left").select(
+        *[own.get(c, F.col(f"page.{c}")).alias(c) for c in pages.columns])
 
 
 def chained_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from gatehouse.operators import delivery, enrich
 from gatehouse.operators.chains import chain_pages
 from gatehouse.plans import landing
+from gatehouse.sources.http import RAW_PAGES
 from oracle import duck, duck_rows, spark_rows
 
 
@@ -17,6 +18,16 @@ def test_paged_scan_relands_every_page(spark, sf001):
     assert spark_rows(got.select("request_key", "page_no", "body")) == spark_rows(want)
 
 
+def test_paged_scan_counts_pages_after_a_failed_first_answer(spark, scratch):
+    # Made-up pages: the first call failed, its repeat tells of three pages, the last of which was never landed.
+    told = json.dumps({"statistics": {"numberOfPages": 3}})
+    rows = [("access.attendance", "k", n, status, {}, body, 0.1, datetime(2024, 1, 1, 0, minute))
+            for minute, (n, status, body) in enumerate([(1, 500, None), (1, 200, told), (2, 200, told)])]
+    spark.createDataFrame(rows, RAW_PAGES).write.parquet(f"{scratch}/failed-first/raw_pages.parquet")
+    got = landing.paged_scan(spark, f"{scratch}/failed-first").orderBy("page_no").collect()
+    assert [(r["page_no"], r["status"]) for r in got] == [(1, 500), (2, 200), (3, 404)]
+
+
 def test_chained_scan_follows_cursors(spark, sf001):
     rows = landing.chained_scan(spark, sf001).orderBy("start_fetched_at", "page_no").collect()
     sales = spark.read.parquet(f"{sf001}/raw_pages.parquet").where("feed = 'ticketing.sales' AND status = 200")
