@@ -1,56 +1,46 @@
 """Exact consecutive numbering and batching of rows at scale.
 
-A global ``row_number()`` moves every row into one task.  Instead rows are
-split into key-range buckets whose bounds come from approximate quantiles
-(collected once as literals, so they stay fixed), rows are counted per
-bucket, each bucket gets its offset from a running sum over the small
-count table, and rows are numbered inside their bucket.  The result equals
-a global ``row_number()`` ordered by the key, and a group holding a third of
-all rows is still spread over many buckets.
+A global ``row_number()`` moves every row into one task.  Instead the rows are
+range-partitioned and sorted once and written with their position in their
+partition; a row's number is that position plus the rows of all earlier
+partitions.  The result equals a global ``row_number()``.  Rows with equal
+order keys stay in one partition, so give a tiebreak where a key may be hot.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 500_000
-MAX_BUCKETS = 4096
+from gatehouse.operators.tables import materialize
 
 
-def _bucket_of(key: Column, bounds: list) -> Column:
-    if not bounds:
-        return F.lit(0)
-    arr = F.array(*[F.lit(b) for b in bounds])
-    return F.size(F.filter(arr, lambda b: b < key))
+def sorted_positions(df: DataFrame, *order: Column, name: str = "rn") -> DataFrame:
+    """Add ``name``: the 1-based position of each row in the order of all rows."""
+    placed = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+              .withColumn("__part", F.spark_partition_id())
+              .withColumn("__pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))))
+    placed = materialize(placed, "positions")
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (placed.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
+               .select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off")))
+    return (placed.join(F.broadcast(offsets), "__part")
+            .withColumn(name, F.col("__off") + F.col("__pos") + 1).drop("__part", "__pos", "__off"))
 
 
-def row_numbers(df: DataFrame, order_by: str, partition_by=(), tiebreak=(), rows_per_bucket: int = ROWS_PER_BUCKET,
-                name: str = "rn") -> DataFrame:
+def row_numbers(df: DataFrame, order_by: str, partition_by=(), tiebreak=(), name: str = "rn") -> DataFrame:
     """Add ``name``: 1-based position of each row ordered by ``order_by`` (then ``tiebreak``), per group.
 
-    ``order_by`` must be numeric, date or timestamp (quantiles bound the
-    buckets); null keys sort first.
+    Null keys sort first; rows whose group is null form a group of their own.
     """
     parts = list(partition_by)
-    total = df.count()
-    n = max(1, min(MAX_BUCKETS, math.ceil(total / rows_per_bucket)))
-    bounds = []
-    if n > 1:
-        q = df.select(F.percentile_approx(order_by, [i / n for i in range(1, n)], 10000).alias("q")).first()["q"]
-        bounds = sorted(set(q or []))
-    key = F.col(order_by)
-    bucketed = df.withColumn("__bucket", F.when(key.isNull(), F.lit(-1)).otherwise(_bucket_of(key, bounds)))
-    counts = bucketed.groupBy(*parts, "__bucket").agg(F.count(F.lit(1)).alias("__n"))
-    w_off = Window.partitionBy(*parts).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*parts, "__bucket", F.coalesce(F.sum("__n").over(w_off), F.lit(0)).alias("__off"))
-    order = [key.asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in tiebreak]
-    w = Window.partitionBy(*parts, "__bucket").orderBy(*order)
-    numbered = bucketed.join(offsets, on=[*parts, "__bucket"]).withColumn(
-        name, (F.col("__off") + F.row_number().over(w)).cast("long"))
-    return numbered.drop("__bucket", "__off")
+    numbered = sorted_positions(df, *[F.col(c).asc_nulls_first() for c in [*parts, order_by, *tiebreak]], name=name)
+    if not parts:
+        return numbered
+    firsts = numbered.groupBy(*[F.col(c).alias(f"__{c}") for c in parts]).agg(F.min(name).alias("__first"))
+    same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in parts]
+    return (numbered.join(firsts, same).withColumn(name, F.col(name) - F.col("__first") + 1)
+            .drop("__first", *[f"__{c}" for c in parts]))
 
 
 def assign_batches(df: DataFrame, size: int, order_by: str, partition_by=(), tiebreak=()) -> DataFrame:
@@ -62,8 +52,8 @@ def assign_batches(df: DataFrame, size: int, order_by: str, partition_by=(), tie
 def split_parts(df: DataFrame, order_by: str, threshold: int = 300_000, parts: int = 6, tiebreak=()) -> DataFrame:
     """Add ``part`` (from 0): above ``threshold`` rows, ``parts`` parts of ``n div parts`` consecutive rows
     with the remainder in the last part; otherwise one part."""
-    n = df.count()
     numbered = row_numbers(df, order_by, tiebreak=tiebreak)
+    n = numbered.count()
     if n <= threshold:
         return numbered.withColumn("part", F.lit(0))
     per = n // parts

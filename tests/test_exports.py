@@ -8,16 +8,28 @@ from gatehouse.plans import exports
 from oracle import assert_same, duck
 
 
-def test_row_numbers_equal_global_order_across_buckets(spark):
-    df = spark.range(0, 10_000).select((F.col("id") * 7 % 10_007).alias("k"), (F.col("id") % 3).alias("g"))
-    got = row_numbers(df, "k", partition_by=("g",), rows_per_bucket=700)
-    rows = got.collect()
-    by_group = {}
-    for r in rows:
-        by_group.setdefault(r["g"], []).append((r["k"], r["rn"]))
-    for items in by_group.values():
-        items.sort()
-        assert [rn for _, rn in items] == list(range(1, len(items) + 1))
+@pytest.fixture()
+def many_partitions(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_row_numbers_equal_global_order_across_partitions(spark, many_partitions):
+    # Text keys, nulls among them, one group with two thirds of the rows and one null group.
+    rows = [(None if i % 100 == 0 else f"k{i * 7 % 10_007:05}", [None, "a", "b", "b", "b", "b"][i % 6], i) for i in range(10_000)]
+    df = spark.createDataFrame(rows, "k string, g string, i long")
+    order = lambda r: (r[0] is not None, r[0] or "", r[2])
+    got = {r["i"]: r["rn"] for r in row_numbers(df, "k", tiebreak=("i",)).collect()}
+    assert [got[r[2]] for r in sorted(rows, key=order)] == list(range(1, 10_001))
+    got = {r["i"]: r["rn"] for r in row_numbers(df, "k", partition_by=("g",), tiebreak=("i",)).collect()}
+    for g in (None, "a", "b"):
+        members = sorted((r for r in rows if r[1] == g), key=order)
+        assert [got[r[2]] for r in members] == list(range(1, len(members) + 1))
+
+
+def test_row_numbers_of_no_rows(spark):
+    assert row_numbers(spark.createDataFrame([], "k string, g string"), "k", partition_by=("g",)).count() == 0
 
 
 def test_batches_cover_every_row_once_and_last_is_short(spark):
