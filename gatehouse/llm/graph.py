@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatehouse.operators.tables import shared_folder
+
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """The rows written to the shared checkpoint folder and read back, so that a lost executor costs no earlier step."""
     context = df.sparkSession.sparkContext
     if not context.getCheckpointDir():
-        shared = df.sparkSession.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints"
-        context.setCheckpointDir(df.sparkSession.conf.get("spark.checkpoint.dir", shared))
+        context.setCheckpointDir(shared_folder(df.sparkSession))
     return df.checkpoint()
 
 

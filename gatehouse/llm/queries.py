@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.llm import bpe, decontamination, language_model, licenses, ngram_join, private_data, toxicity, urls, vectors
+from gatehouse.llm import bpe, decontamination, exact, language_model, licenses, ngram_join, private_data, toxicity, urls, vectors
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOXIC_FROM = 0.3
@@ -90,3 +90,15 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes of embeddings with a cosine of 0.9 or more."""
     return vectors.near_vectors(table(spark, data_dir, "embeddings"))
+
+
+EXACT_COPIES_SQL = """
+SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size, doc_id = max(doc_id) OVER same AS kept,
+       sha256(coalesce(text, '')) AS text_sha256
+FROM documents WINDOW same AS (PARTITION BY coalesce(text, ''))
+"""
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the copy of its text that stays: the one with the largest doc_id."""
+    return exact.exact_groups(table(spark, data_dir, "documents")).withColumnRenamed("digest", "text_sha256")
