@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.llm import bpe, decontamination, exact, language_model, licenses, ngram_join, private_data, toxicity, urls, vectors
+from gatehouse.llm import bpe, decontamination, exact, language_model, licenses, ngram_join, private_data, resampling, toxicity, urls, vectors, whitening
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOXIC_FROM = 0.3
@@ -102,3 +102,14 @@ FROM documents WINDOW same AS (PARTITION BY coalesce(text, ''))
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the copy of its text that stays: the one with the largest doc_id."""
     return exact.exact_groups(table(spark, data_dir, "documents")).withColumnRenamed("digest", "text_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's first 16 whitened components. A deviation too large for a 64-bit integer is null."""
+    whitened = whitening.whiten(table(spark, data_dir, "embeddings"))
+    return whitened.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its weight towards the benchmark's texts, the drawn 5 % of them ranked."""
+    return resampling.draw_like_target(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
