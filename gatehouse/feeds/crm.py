@@ -12,12 +12,18 @@ from pyspark.sql import functions as F
 
 from gatehouse.functions.clean import sanitize_birth_date, to_wall_clock
 from gatehouse.functions.nested import flatten
-from gatehouse.operators.pages import distinct_pages, usable_pages
+from gatehouse.operators.pages import distinct_pages, latest_records, usable_pages
 
 ACTIVITIES_FEED = "crm.activities"
 ACTIVITY = ("activity_id bigint, fan_id bigint, activity_type string, created string, points int, "
             "fan struct<birth_date: string, city: string, country: string>")
 
+FANS_FEED = "crm.fans"
+FAN = ("fan_id bigint, email string, phone string, first_name string, last_name string, birth_date string, "
+       "opt_in boolean, created string, address struct<postal_code: string>")
+# Contact fields that the CRM owns; a contact's other fields are kept in the warehouse.
+PROFILE = ("email", "phone", "first_name", "last_name", "birth_date", "postal_code", "opt_in", "updated_at")
+
 
 def records_in_data_or_root(body, record_schema: str):
     """Records of ``data`` when present, else the whole body as one record."""
@@ -37,3 +43,14 @@ def activities(pages: DataFrame) -> DataFrame:
         sanitize_birth_date(F.col("`fan.birth_date`")).alias("fan.birth_date"),
     ).select("activity_id", "fan_id", "activity_type", "created", "points", "`fan.birth_date`", "`fan.city`",
              "`fan.country`")
+
+
+def profiles(pages: DataFrame, run_time) -> DataFrame:
+    """The last landed profile of every fan, named as in the contacts table and stamped with the run time."""
+    fans = latest_records(pages, FANS_FEED, FAN, "fan_id")
+    return fans.select(
+        "fan_id", "email", "phone", "first_name", "last_name",
+        sanitize_birth_date("birth_date").alias("birth_date"),
+        F.col("address.postal_code").alias("postal_code"), "opt_in",
+        to_wall_clock("created").alias("member_since"),
+        F.lit(run_time).cast("timestamp").alias("updated_at"))

@@ -69,5 +69,7 @@ def sha256_hex(c) -> Column:
     return F.when(col.isNotNull(), F.sha2(col.cast("string"), 256))
 
 
-def strip_chars(c) -> Column:
-    return F.trim(as_col(c))
+def matching_email(c) -> Column:
+    """An e-mail address as it is compared: lower case, without surrounding white space; null without an ``@``."""
+    text = F.lower(F.regexp_replace(as_col(c), r"^\s+|\s+$", ""))
+    return F.when(text.contains("@"), text)

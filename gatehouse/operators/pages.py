@@ -112,6 +112,23 @@ def records(pages: DataFrame, body_schema: str, path: str, carry=("feed", "reque
     return explode_records(parsed_pages(pages, body_schema), path, carry)
 
 
+def latest_records(pages: DataFrame, feed: str, element: str, key: str, path: str = "data", around: str = "{}",
+                   carry=()) -> DataFrame:
+    """The last record of each non-null ``key`` in a feed: by fetch time, then page number, then place in the body.
+
+    ``element`` is the DDL of a record and ``path`` the dotted path of the
+    record list; ``around`` wraps the list's type into that of the body where
+    the path has several steps.  Page columns in ``carry`` are kept.
+    """
+    body = f"{path.split('.')[0]} {around.format(f'array<struct<{element}>>')}"
+    parsed = parsed_pages(answered_pages(pages, feed), body)
+    placed = parsed.select(*carry, "fetched_at", "page_no", F.posexplode_outer(F.col(f"parsed.{path}")).alias("__pos", "__rec"))
+    place = F.struct("fetched_at", "page_no", "__pos")
+    last = (placed.where(F.col(f"__rec.{key}").isNotNull()).groupBy(F.col(f"__rec.{key}").alias("__key"))
+            .agg(F.max_by(F.struct(*carry, "__rec"), place).alias("__last")))
+    return last.select(*[f"__last.{c}" for c in carry], "__last.__rec.*")
+
+
 def bare_array_records(pages: DataFrame, element_schema: str,
                        carry=("feed", "request_key", "page_no", "fetched_at")) -> DataFrame:
     """Records of pages whose body is a JSON array of objects."""

@@ -15,7 +15,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.operators.audit import AuditLog, AuditRecord
@@ -329,6 +329,27 @@ def upsert(target: DataFrame, staged: DataFrame, keys, drop_where=None) -> DataF
     return kept.unionByName(added.select(*target.columns))
 
 
+def merge_fields(target: DataFrame, staged: DataFrame, key: str, update, insert=()) -> DataFrame:
+    """Merge staged records into ``target`` field by field.
+
+    A target row whose key is staged takes the ``update`` columns, nulls
+    included, and keeps its others.  A staged key that the target lacks
+    becomes a new row with the ``update`` and ``insert`` columns and nulls
+    elsewhere.  A null key matches nothing.  ``staged`` must hold each key once.
+    """
+    new, old = F.col("__new"), F.col("__old")
+    joined = (target.select(F.struct("*").alias("__old"))
+              .join(staged.select(F.struct("*").alias("__new")), old[key] == new[key], "full_outer"))
+    known, sent = old.isNotNull(), new.isNotNull()
+
+    def value(c: str) -> Column:
+        if c == key or c in insert:
+            return F.when(known, old[c]).otherwise(new[c])
+        return F.when(sent, new[c]).otherwise(old[c]) if c in update else old[c]
+
+    return joined.select(*[value(f.name).cast(f.dataType).alias(f.name) for f in target.schema.fields])
+
+
 def pending_keys(candidates: DataFrame, loaded: DataFrame, key: str, skip=(), loaded_key: str | None = None
                  ) -> DataFrame:
     """Distinct non-null ``key`` values of ``candidates`` absent from ``loaded`` and not in ``skip``."""

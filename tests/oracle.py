@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("ticket_sales", "raw_pages", "fan_contacts", "fan_activities", "game_schedule", "ingest_results",
+TABLES = ("ticket_sales", "raw_pages", "vendor_pages", "fan_contacts", "fan_activities", "game_schedule", "ingest_results",
           "file_objects", "customer", "orders", "lineitem", "events", "part", "supplier", "nation", "region")
 
 
