@@ -1,9 +1,8 @@
-"""Connected components of pairs, and the cut of a long lineage that they need."""
+"""The cut of a long lineage."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gatehouse.operators.tables import shared_folder
 
@@ -14,27 +13,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(shared_folder(df.sparkSession))
     return df.checkpoint()
-
-
-def connected_components(pairs: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
-    """Rows (id, component): every id of the pairs with the smallest id it is connected to.
-
-    Pairs with a null or two equal ends are left out. Each step hangs the larger neighbours of a node, then its smaller
-    ones, on the smallest of them; the pairs end as stars after a number of steps that grows with the logarithm of the
-    longest path.
-    """
-    x, y = F.col(a), F.col(b)
-    edges = cut_lineage(pairs.where(x != y).select(F.greatest(x, y).alias("a"), F.least(x, y).alias("b")).distinct())
-    before = None
-    while True:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
-        larger = both.join(least, "a").where("b > a AND b > m").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        least = larger.groupBy("a").agg(F.min("b").alias("m"))
-        smaller = larger.join(least, "a")
-        edges = cut_lineage(smaller.where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b")).union(least).distinct())
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            roots = edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
-            return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(roots)
-        before = now

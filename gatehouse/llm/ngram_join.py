@@ -19,8 +19,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatehouse.llm.graph import connected_components, cut_lineage
+from gatehouse.llm.graph import cut_lineage
 from gatehouse.llm.words import distinct_by_text, hash_words, mix, shingle_hashes, text_chunks
+from gatehouse.operators.groups import connected_components
 
 #: Documents and shingles that one search task holds, and documents of a larger group that all its tasks look up.
 BLOCK, BLOCK_SHINGLES, PIVOTS = 1500, 1_000_000, 64

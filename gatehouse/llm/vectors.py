@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatehouse.llm.graph import connected_components, cut_lineage
+from gatehouse.llm.graph import cut_lineage
 from gatehouse.llm.ngram_join import spanning_pairs
+from gatehouse.operators.groups import connected_components
 
 SHARD, MOST_CENTROIDS, CENTROID_SAMPLE = 500, 1024, 20_000
 #: Vectors with links that an audit wants, and vectors that it compares with all others to find them: at first and at most.
