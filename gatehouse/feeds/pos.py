@@ -14,16 +14,18 @@ ORDER = ("order_id string, venue_id int, stand string, closed_at string, status
          "total double, lines array<struct<sku: string, qty: int>>")
 
 
+def orders(pages: DataFrame) -> DataFrame:
+    """All landed orders; pages whose ``results`` is null are answers with no data, not failures."""
+    p = parsed_pages(answered_pages(distinct_pages(pages), FEED), f"results array<struct<{ORDER}>>, end boolean")
+    return explode_records(p, "results", carry=()).withColumn("closed_at", to_wall_clock("closed_at"))
+
+
 def sales(pages: DataFrame, start_date: str, end_date: str, statuses=None, partner_ids=None,
           order_ids=None) -> DataFrame:
     """Orders closed in whole days ``[start, end + 1 day)`` with the given statuses, partners, ids.
 
-    Pages whose ``results`` is null are answers with no data, not failures.
     A null in any filtered field excludes the order.
     """
-    p = parsed_pages(answered_pages(distinct_pages(pages), FEED), f"results array<struct<{ORDER}>>, end boolean")
-    recs = explode_records(p, "results", carry=())
-    recs = recs.withColumn("closed_at", to_wall_clock("closed_at"))
     cond = day_window("closed_at", start_date, end_date)
     if statuses is not None:
         cond = cond & F.col("status").isin(list(statuses))
@@ -31,4 +33,4 @@ def sales(pages: DataFrame, start_date: str, end_date: str, statuses=None, partn
         cond = cond & F.col("partner_id").isin(list(partner_ids))
     if order_ids is not None:
         cond = cond & F.col("order_id").isin(list(order_ids))
-    return recs.where(F.coalesce(cond, F.lit(False)))
+    return orders(pages).where(F.coalesce(cond, F.lit(False)))

@@ -25,7 +25,7 @@ def fan_profiles_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine_failed_pages(wh, pages, crm.FANS_FEED, "fan_profiles_quarantine")
     contacts = wh.attach("fan_contacts", landed_path(data_dir, "fan_contacts"))
     merged = merge_fields(contacts, crm.profiles(pages, RUN_TIME), "fan_id", update=crm.PROFILE, insert=("member_since",))
-    wh.replace("fan_contacts", merged, operation="upsert")
+    wh.replace("fan_contacts", merged)
     return wh.table("fan_contacts")
 
 

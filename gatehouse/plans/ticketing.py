@@ -26,9 +26,9 @@ class SyncResult:
     record: AuditRecord
 
 
-def quarantine_failed_pages(wh: Warehouse, pages: DataFrame, feed: str, table: str) -> None:
-    """Append the feed's failed pages to a quarantine table instead of stopping at the first."""
-    failed = page_failures(pages, feed)
+def quarantine_failed_pages(wh: Warehouse, pages: DataFrame, feeds: str | list[str], table: str) -> None:
+    """Append the failed pages of one or several feeds to a quarantine table instead of stopping at the first."""
+    failed = page_failures(pages.where(F.col("feed").isin(feeds)))
     failed.write.mode("append").format("parquet").saveAsTable(wh.name(table))
 
 
