@@ -11,6 +11,7 @@ import heapq
 import json
 import re
 import unicodedata
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -21,6 +22,8 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatehouse.llm.words import give_back_memory
+
 SPLIT = regex.compile(r""" ?\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Characters whose classes are the same in every Unicode version in use; texts with others are split by the tokenizer's own splitter.
 SETTLED = "\0-՗ -₎₠-ꟍ가-힣ﬀ-ﬆ︀-️！-￮\U0001f300-\U0001f5ff"
@@ -300,19 +303,22 @@ def read_definition(path: str) -> str:
 def encode_and_check(definition: str, text: Column | str) -> Column:
     """As `encode`, with a check: a struct of `ids` and `decodes`, whether these give the same text again.
 
-    One task process does both, so that only one copy of the tokenizer and of each batch is held.
+    One task process does both, so that only one copy of the tokenizer and of each batch is held, and only for the task.
     """
     kind = pa.struct([("ids", pa.list_(pa.int32())), ("decodes", pa.bool_())])
 
     @F.arrow_udf("struct<ids: array<int>, decodes: boolean>")
-    def checked(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(definition)
-        parts = [pa.array([], kind)]
-        for given in (x.to_pylist() for x in _slices(texts)):
-            ids = encoder.encode_batch(given)
-            same = [found == (text or "") for found, text in zip(encoder.decode_batch(ids), given)]
-            parts.append(pa.StructArray.from_arrays([ids, pa.array(same, pa.bool_())], fields=list(kind)))
-        return pa.concat_arrays(parts)
+    def checked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = BytePairEncoder(definition)
+        for texts in batches:
+            parts = [pa.array([], kind)]
+            for given in (x.to_pylist() for x in _slices(texts)):
+                ids = encoder.encode_batch(given)
+                same = [found == (text or "") for found, text in zip(encoder.decode_batch(ids), given)]
+                parts.append(pa.StructArray.from_arrays([ids, pa.array(same, pa.bool_())], fields=list(kind)))
+            yield pa.concat_arrays(parts)
+        del encoder
+        give_back_memory()
 
     return checked(text)
 

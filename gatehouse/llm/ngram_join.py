@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatehouse.llm.graph import cut_lineage
-from gatehouse.llm.words import distinct_by_text, hash_words, mix, shingle_hashes, text_chunks
+from gatehouse.llm.words import distinct_by_text, give_back_memory, hash_words, mix, shingle_hashes, text_chunks
 from gatehouse.operators.groups import connected_components
 
 #: Documents and shingles that one search task holds, and documents of a larger group that all its tasks look up.
@@ -137,30 +137,25 @@ def _marked(table: np.ndarray, places: np.ndarray) -> np.ndarray:
     return (table[places >> places.dtype.type(5)] >> (places & places.dtype.type(31)).astype(np.uint32)) & np.uint32(1) == 1
 
 
-def bit_filter(ids: DataFrame, column: str):
-    """A predicate over a column of ids that is true for every id given and for few others."""
-    place = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_BITS))
-    held = _bit_table(ids.select(place(column).alias("place")))
+def shingle_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """Rows (id, shingles) of every document whose doc_id is among `ids`, and of few others.
 
-    @F.arrow_udf("boolean")
-    def has(places: pa.Array) -> pa.Array:
-        return pa.array(_marked(held.value, places.to_numpy()))
-
-    return lambda c: has(place(c))
-
-
-def _sets(words: int):
-    """Rows (id, shingles): a document's distinct shingles, packed as hashes of six bytes."""
+    Shingles are distinct, and packed as hashes of six bytes.
+    """
+    place = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_BITS)).alias("place")
+    held = _bit_table(ids.select(place("id")))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(_marked(held.value, batch["place"].to_numpy())))
             for chunk in text_chunks(batch, "text"):
                 hashes, bounds = _shingle_sets(chunk, words)
                 short = hashes.view(np.uint8).reshape(-1, 8)[:, :6]
                 packed = [short[a:b].tobytes() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
                 yield pa.RecordBatch.from_arrays([chunk["doc_id"], pa.array(packed, pa.binary())], ["id", "shingles"])
+        give_back_memory()
 
-    return sets
+    return docs.select("doc_id", "text", place("doc_id")).mapInArrow(sets, "id long, shingles binary")
 
 
 def _unpacked(shingles: bytes) -> np.ndarray:
@@ -288,8 +283,7 @@ def similar_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     block = F.pmod(F.xxhash64("id"), blocks)
     counted = cut_lineage(firsts.join(totals, "component").select("component", "id", "members", blocks.alias("blocks"), block.alias("block")))
 
-    near = bit_filter(counted, "id")
-    sets = docs.where(near("doc_id")).mapInArrow(_sets(words), "id long, shingles binary")
+    sets = shingle_sets(docs, counted, words)
     pivot = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("id", F.lit(1)), F.col("members")) < PIVOTS)
     everywhere = F.when(pivot, F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array("block"))
     placed = counted.join(sets, "id").select("component", "id", "shingles", F.explode(everywhere).alias("at"), "block")

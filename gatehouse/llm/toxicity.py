@@ -20,6 +20,8 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatehouse.llm.words import give_back_memory
+
 #: Letters of other scripts that look like Latin ones, each with its Latin letter.
 HOMOGLYPHS = {"а": "a", "в": "b", "е": "e", "ё": "e", "і": "i", "ї": "i", "ј": "j", "к": "k", "м": "m", "н": "h", "о": "o", "р": "p", "с": "c",
               "ѕ": "s", "т": "t", "у": "y", "х": "x", "ԁ": "d", "ԛ": "q", "ԝ": "w", "α": "a", "ε": "e", "ι": "i", "κ": "k", "ν": "v", "ο": "o",
@@ -95,7 +97,7 @@ def _features(texts: pa.Array, terms: tuple[tuple[str, float], ...]) -> pa.Struc
         weight, n = matched_weight(folded, automaton)
         weights.append(weight)
         hits.append(n)
-        words.append(folded.count(" "))
+        words.append(len(folded.split()))
     return pa.StructArray.from_arrays([pa.array(weights, pa.float64()), pa.array(hits, pa.int32()), pa.array(words, pa.int32())], ["weight", "hits", "words"])
 
 
@@ -129,6 +131,8 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield _count_batch(counts)
                 counts = {}
     yield _count_batch(counts)
+    del counts
+    give_back_memory()
 
 
 def _count_batch(counts: dict[str, list[int]]) -> pa.RecordBatch:

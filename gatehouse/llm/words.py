@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -31,6 +33,15 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
+def give_back_memory() -> None:
+    """Hand what a finished task has freed back to the system: its process waits for other tasks, and would keep it."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scatter 64-bit values so that close inputs give unrelated outputs."""
     z = values + np.uint64(0x9E3779B97F4A7C15)

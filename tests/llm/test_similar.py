@@ -6,7 +6,8 @@ import re
 import numpy as np
 import pytest
 
-from gatehouse.llm import decontamination, graph, ngram_join
+from gatehouse.llm import decontamination, ngram_join
+from gatehouse.operators.groups import connected_components
 
 
 def plain_classes(rows, size, percent):
@@ -85,7 +86,7 @@ def test_no_documents(spark):
 
 def test_components(spark):
     pairs = [(i, i + 1) for i in range(100, 160)] + [(5, 3), (3, 3), (9, 5), (None, 4), (200, 160)]
-    got = dict(graph.connected_components(spark.createDataFrame(pairs, "a long, b long")).collect())
+    got = dict(connected_components(spark.createDataFrame(pairs, "a long, b long")).collect())
     assert got == {i: 100 for i in [*range(100, 161), 200]} | {3: 3, 5: 3, 9: 3}
 
 
