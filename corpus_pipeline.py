@@ -1,5 +1,8 @@
 """From raw documents to training tokens: toxic documents, near copies and benchmark leaks go, private data is replaced.
 
+Null and empty texts pass every stage as they are. Rows that repeat a doc_id are judged each on their own, but the
+near-copies stage keeps them together: their document stays or goes. Columns other than doc_id and text are passed on.
+
 Each stage is a function of (spark, docs, data_dir). `run` writes each result as Parquet under the session's shared
 folder and reads it back as the next stage's documents, so that a lost executor never reaches back over a stage.
 """
@@ -13,13 +16,15 @@ from pyspark.sql import functions as F
 
 from gatehouse.llm import bpe, decontamination, ngram_join, private_data, toxicity
 from gatehouse.llm.queries import SURROGATE_KEY, TOXIC_FROM, table, tokenizer_definition
+from gatehouse.operators.tables import shared_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with a toxicity score below 0.3, by a lexicon learned from the labelled ones."""
-    lexicon = toxicity.learn_lexicon(docs.join(table(spark, data_dir, "labels").select("doc_id", "toxic"), "doc_id"))
-    found = docs.withColumn("_found", toxicity.toxic_terms(lexicon, "text"))
-    return found.where(toxicity.toxicity(lexicon, F.col("_found")) < TOXIC_FROM).drop("_found")
+    labels = table(spark, data_dir, "labels").select("doc_id", "toxic")
+    lexicon = toxicity.learn_lexicon(docs.select("doc_id", "text").join(labels, "doc_id"))
+    found = docs.select(F.struct("*").alias("doc"), toxicity.toxic_terms(lexicon, "text").alias("found"))
+    return found.where(toxicity.toxicity(lexicon, F.col("found")) < TOXIC_FROM).select("doc.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -53,8 +58,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder and return the last result."""
-    shared = spark.conf.get("spark.checkpoint.dir", spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints")
-    folder = f"{shared.rstrip('/')}/corpus-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
     docs = table(spark, data_dir, "documents")
     for i, (_, stage) in enumerate(STAGES):
         stage(spark, docs, data_dir).write.parquet(f"{folder}/{i}")
