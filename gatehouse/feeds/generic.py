@@ -1,11 +1,9 @@
-"""Generic record loading for vendor feeds with open record schemas.
+"""Open record schemas, and daily reports exploded along a record path.
 
-Records are the elements of the array at a JSON path of each usable page
-(or the page itself).  When no record schema is declared it is inferred
-over **all** records with ``schema_of_variant_agg`` (one aggregate; only the
-schema text reaches the driver), with leaves read as text so that no value
-disappears before a contract types it.  Records are then flattened with the
-feed's separator.
+Where no record schema is declared it is inferred over **all** records with
+``schema_of_variant_agg`` (one aggregate; only the schema text reaches the
+driver), with leaves read as text so that no value disappears before a
+contract types it.
 """
 
 from __future__ import annotations
@@ -14,10 +12,9 @@ import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from gatehouse.functions.nested import explode_path, flatten
-from gatehouse.operators.pages import answered_pages, distinct_pages, parsed_pages, usable_pages
+from gatehouse.functions.nested import explode_path
+from gatehouse.operators.pages import answered_pages, distinct_pages, parsed_pages
 
 _LEAF = re.compile(r"(?<![\w`])(VARIANT|STRING|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|BOOLEAN|DATE|"
                    r"TIMESTAMP_NTZ|TIMESTAMP|BINARY|DECIMAL\(\d+,\s*\d+\))(?!\s*:)")
@@ -29,55 +26,6 @@ def variant_schema_ddl(schema: str, leaves_as_text: bool = True) -> str:
     return _LEAF.sub("STRING", ddl) if leaves_as_text else ddl.replace("VARIANT", "STRING")
 
 
-def record_texts(pages: DataFrame, feed: str, json_path: str | None, carry=("request_key",)) -> DataFrame:
-    """``record`` JSON texts: elements of the array at ``json_path``, or the body itself.
-
-    With ``json_path`` None, a body that is an array gives its elements and
-    an object body is one record.
-    """
-    p = usable_pages(distinct_pages(pages), feed)
-    if json_path is None:
-        arr = F.when(F.json_array_length("body").isNotNull(), F.from_json("body", "array<string>")) \
-            .otherwise(F.array("body"))
-    else:
-        arr = F.from_json(F.get_json_object("body", json_path), "array<string>")
-    return p.select(*carry, F.explode(arr).alias("record"))
-
-
-def infer_record_schema(texts: DataFrame, column: str = "record") -> str | None:
-    """Struct DDL covering every record (None when there are no records)."""
-    s = texts.select(F.schema_of_variant_agg(F.try_parse_json(column)).alias("s")).first()["s"]
-    if s is None or not s.startswith("OBJECT<"):
-        return None
-    return variant_schema_ddl(s)
-
-
-def path_records(pages: DataFrame, feed: str, json_path: str | None, sep: str = "_",
-                 record_schema: str | None = None, tag_request_key_as: str | None = None) -> DataFrame:
-    """Typed, flattened records of a feed at a JSON path (``$.items``, ``$.data.visitors``,
-    ``$.dates[0].games``); the request key can be carried under a name (parent id, date)."""
-    carry = ("request_key",) if tag_request_key_as else ()
-    texts = record_texts(pages, feed, json_path, carry=carry)
-    ddl = record_schema or infer_record_schema(texts)
-    if ddl is None:
-        return texts.select(*carry).limit(0)
-    if not ddl.upper().startswith("STRUCT<"):
-        ddl = f"STRUCT<{ddl}>"
-    parsed = texts.select(*carry, F.from_json("record", ddl).alias("r")).select(*carry, "r.*")
-    flat = flatten(parsed, sep=sep)
-    if tag_request_key_as and tag_request_key_as not in flat.columns:
-        flat = flat.withColumnRenamed("request_key", tag_request_key_as)
-    elif tag_request_key_as:
-        flat = flat.drop("request_key")
-    return flat
-
-
-def raw_records(pages: DataFrame, feed: str, json_path: str | None) -> DataFrame:
-    """One row per record kept unparsed as ``VARIANT`` (for endpoints loaded raw), with its request key."""
-    texts = record_texts(pages, feed, json_path)
-    return texts.select("request_key", F.try_parse_json("record").alias("record"))
-
-
 @dataclass(frozen=True)
 class ReportPreset:
     """A daily report exploded along a record path with ancestor fields carried."""
@@ -96,66 +44,16 @@ class ReportPreset:
 # Social analytics reports: record path and the fields the vendor nests around it.
 SOCIAL_ENGAGEMENT = ReportPreset(
     "social.engagement",
-    "end_date string, by_day array<struct<game_day: string, by_medium: array<struct<medium: string, "
-    "engagements: bigint, impressions: bigint, posts: bigint>>>>",
+    "start_date string, end_date string, by_day array<struct<day: string, game_day: boolean, by_medium: "
+    "array<struct<medium: string, posts: bigint, engagements: bigint, impressions: bigint>>>>",
     ("by_day", "by_medium"))
 SOCIAL_ASSETS = ReportPreset(
     "social.assets",
-    "entity_id string, start_date string, end_date string, entity struct<entity_name: string, "
-    "by_asset: array<struct<asset: string, value: double, mentions: bigint>>>",
+    "entity_id bigint, start_date string, end_date string, entity struct<entity_name: string, "
+    "by_asset: array<struct<asset_id: bigint, asset_name: string, posts: bigint, media_value: double>>>",
     ("entity", "by_asset"))
 SOCIAL_SCENES = ReportPreset(
     "social.scenes",
     "end_date string, post_branding string, entity struct<id: string, scenes: array<struct<scene: string, "
     "value: double, seconds: double>>>",
     ("entity", "scenes"))
-
-# Record paths and flattening separators of the list endpoints, by feed.
-LIST_FEEDS = {
-    "social.venues": ("$.venues", "_"),
-    "social.brands": ("$.brands", "_"),
-    "social.people": ("$.people", "_"),
-    "social.delivered_insights": ("$.delivered_insights", "_"),
-    "social.posts": ("$.posts", "_"),
-    "raffle.events": ("$.items", "_"),
-    "raffle.sales": ("$.items", "_"),
-    "raffle.locations": ("$.items", "_"),
-    "raffle.nonprofits": ("$.items", "_"),
-    "raffle.customers": ("$.items", "_"),
-    "pos.menus": ("$.results", "_"),
-    "mailing.lists": ("$.lists", "_"),
-    "inventory.items": (None, "_"),
-    "inventory.recipes": (None, "_"),
-    "inventory.recipe_types": (None, "_"),
-    "inventory.dimensions": (None, "_"),
-    "league.teams": ("$.teams", "."),
-    "league.venues": ("$.venues", "."),
-    "league.seasons": ("$.seasons", "."),
-    "league.schedule": ("$.dates[0].games", "."),
-    "parking.events": ("$.events", "_"),
-    "parking.lots": ("$.lots", "_"),
-    "wifi.visitors": ("$.data.visitors", "_"),
-}
-
-# Endpoints whose records are kept unparsed, one per row.
-RAW_FEEDS = {
-    "recruiting.jobs": None,
-    "recruiting.candidates": None,
-    "recruiting.applications": None,
-    "recruiting.job_posts": None,
-    "leads.submissions": "$.data",
-    "parking.customers": None,
-    "social.demographics_channel": None,
-    "social.demographics_entity": None,
-    "social.demographics_viewers": None,
-    "league.boxscore": None,
-}
-
-
-def load_list_feed(pages: DataFrame, feed: str) -> DataFrame:
-    path, sep = LIST_FEEDS[feed]
-    return path_records(pages, feed, path, sep)
-
-
-def load_raw_feed(pages: DataFrame, feed: str) -> DataFrame:
-    return raw_records(pages, feed, RAW_FEEDS[feed])

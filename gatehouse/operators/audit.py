@@ -50,9 +50,9 @@ class AuditLog:
     def __init__(self, warehouse):
         self.wh = warehouse
 
-    def append(self, record: AuditRecord) -> None:
+    def append(self, *records: AuditRecord) -> None:
         spark = self.wh.spark
-        df = spark.createDataFrame([astuple(record)], AUDIT_SCHEMA)
+        df = spark.createDataFrame([astuple(r) for r in records], AUDIT_SCHEMA)
         df.coalesce(1).write.mode("append").format("parquet").saveAsTable(self.wh.name(self.wh.LOG_TABLE))
 
     def frame(self):

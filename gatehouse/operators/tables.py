@@ -127,8 +127,9 @@ class Warehouse:
 
     # ------------------------------------------------------------ operations
     def _run(self, operation: str, table: str, action, sql: str | None = None,
-             staged_folder: str | None = None) -> AuditRecord:
+             staged_folder: str | None = None, log=None) -> AuditRecord:
         """Run ``action() -> (rows, folder)``, log the outcome, and re-raise a failure after logging."""
+        log = log or self.log.append
         started = time.monotonic()
         run_time = self.clock()
         try:
@@ -136,12 +137,12 @@ class Warehouse:
             files, mb = self.file_stats(folder) if folder else (None, None)
             rec = AuditRecord.success(operation, self.schema, table, sql, time.monotonic() - started, rows,
                                       staged_folder or folder, files, mb, run_time)
-            self.log.append(rec)
+            log(rec)
             return rec
         except Exception as exc:
             rec = AuditRecord.failure(operation, self.schema, table, sql, time.monotonic() - started,
                                       staged_folder, str(exc), run_time)
-            self.log.append(rec)
+            log(rec)
             raise
 
     @contextmanager
@@ -197,11 +198,12 @@ class Warehouse:
         self._made.add(table)
 
     def replace(self, table: str, df: DataFrame, operation: str = "write", sql: str | None = None,
-                layout: Layout | None = None, audit: bool = True) -> AuditRecord | None:
+                layout: Layout | None = None, audit: bool = True, log=None) -> AuditRecord | None:
         """Write ``df`` to a new table, then swap it in under ``table``; audit the write.
 
         ``audit=False`` is for bookkeeping tables of a job (its own positions),
-        whose writes are part of an operation that is logged itself.
+        whose writes are part of an operation that is logged itself.  ``log``
+        takes the audit record in place of the operation log.
         """
         def action():
             tmp = f"{table}__next_{uuid.uuid4().hex[:8]}"
@@ -211,7 +213,18 @@ class Warehouse:
         if not audit:
             action()
             return None
-        return self._run(operation, table, action, sql)
+        return self._run(operation, table, action, sql, log=log)
+
+    def replace_all(self, frames: dict[str, DataFrame]) -> list[AuditRecord]:
+        """Replace several tables, one after another, and log them together; the first failure stops the rest."""
+        records: list[AuditRecord] = []
+        try:
+            for table, df in frames.items():
+                self.replace(table, df, log=records.append)
+        finally:
+            if records:
+                self.log.append(*records)
+        return records
 
     def append(self, table: str, df: DataFrame, sql: str | None = None) -> AuditRecord:
         """Add rows to an existing table, binding columns by name; no de-duplication."""
