@@ -7,7 +7,7 @@ import pytest
 
 from gatehouse.feeds import league
 from gatehouse.operators.tables import Warehouse
-from gatehouse.plans import gameday, store
+from gatehouse.plans import completeness, gameday, outreach, permissions, sales, settlements, store
 from gatehouse.plans import league as league_jobs
 from oracle import assert_same, duck
 
@@ -18,6 +18,16 @@ CASES = [
     (league_jobs.league_standings_refresh, league_jobs.LEAGUE_STANDINGS_REFRESH_SQL),
     (gameday.access_no_shows, gameday.ACCESS_NO_SHOWS_SQL),
     (gameday.game_day_summary, gameday.GAME_DAY_SUMMARY_SQL),
+    (sales.ticket_sales_pace, sales.TICKET_SALES_PACE_SQL),
+    (sales.ticket_sales_history, sales.TICKET_SALES_HISTORY_SQL),
+    (sales.ticket_account_statement, sales.TICKET_ACCOUNT_STATEMENT_SQL),
+    (completeness.pages_to_refetch, completeness.PAGES_TO_REFETCH_SQL),
+    (completeness.form_coverage, completeness.FORM_COVERAGE_SQL),
+    (outreach.email_reach_map, outreach.EMAIL_REACH_MAP_SQL),
+    (outreach.lead_intake, outreach.LEAD_INTAKE_SQL),
+    (settlements.raffle_settlement, settlements.RAFFLE_SETTLEMENT_SQL),
+    (settlements.stand_cost_report, settlements.STAND_COST_REPORT_SQL),
+    (permissions.bi_access_audit, permissions.BI_ACCESS_AUDIT_SQL),
 ]
 
 
