@@ -62,7 +62,7 @@ def empty_answers(pages: DataFrame, feed: str, record_path: str) -> DataFrame:
     """Usable pages whose record list is empty or null: answers with no data."""
     arr = F.get_json_object(F.col("body"), f"$.{record_path}")
     n = F.json_array_length(arr)
-    return usable_pages(pages, feed).where(arr.isNull() | (n == 0)).select(
+    return usable_pages(distinct_pages(pages), feed).where(arr.isNull() | (n == 0)).select(
         "feed", "request_key", "page_no", "status", "fetched_at")
 
 

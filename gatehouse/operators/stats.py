@@ -18,37 +18,43 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def _middle_values(rows: DataFrame, by: str, stats: DataFrame) -> DataFrame:
+    """``(by, lower, upper)``: the two middle values of each group, null where the rows don't reach them.
+
+    ``rows`` has the values ``__v`` and ``stats`` the middle ranks and the number of smaller rows left out.  Equal
+    values are counted before their running sum is taken, so that ties never pile up.
+    """
+    so_far = Window.partitionBy(by).orderBy("__v")
+    counted = rows.groupBy(by, "__v").agg(F.count(F.lit(1)).alias("__c")).withColumn("__upto", F.sum("__c").over(so_far))
+    reached = F.col("__below") + F.col("__upto")
+    return counted.join(stats, by).groupBy(by).agg(
+        F.min(F.when((reached >= F.col("__k1")) & (F.col("__below") < F.col("__k1")), F.col("__v"))).alias("lower"),
+        F.min(F.when(reached >= F.col("__k2"), F.col("__v"))).alias("upper"))
+
+
 def exact_median(df: DataFrame, value: str, by: str, accuracy: int = 10000) -> DataFrame:
     """``(by, median)``: the exact median of non-null ``value`` per group, without one task per group.
 
     Approximate quantiles at 0.5 +- 2/accuracy bracket the middle rank; rows
-    below the bracket are only counted and rows inside it (about
-    4/accuracy of the group) are ranked, so a group holding a third of all
-    rows never has to be sorted or held whole.  An even count averages the
-    two middle values.  A group whose bracket misses the middle (possible
-    only if the sketch's error bound is exceeded) falls back to Spark's exact
-    ``median`` for that group alone.
+    below the bracket are only counted and the values inside it (about
+    4/accuracy of the group) are counted and summed up in order.  An even
+    count averages the two middle values.  A group whose bracket misses the
+    middle (possible only if the sketch's error bound is exceeded) is
+    summed up over all its distinct values instead.
     """
     v = F.col(value)
     lo_q, hi_q = max(0.0, 0.5 - 2.0 / accuracy), min(1.0, 0.5 + 2.0 / accuracy)
-    stats = (df.where(v.isNotNull()).groupBy(by)
-             .agg(F.count(v).alias("__n"), F.percentile_approx(v, [lo_q, hi_q], accuracy).alias("__b"))
-             .select(by, "__n", F.col("__b")[0].alias("__lo"), F.col("__b")[1].alias("__hi"),
-                     (F.floor((F.col("__n") - 1) / 2) + 1).alias("__k1"), (F.floor(F.col("__n") / 2) + 1).alias("__k2")))
-    rows = df.where(v.isNotNull()).select(by, v.alias("__v")).join(stats, by)
-    below = rows.groupBy(by).agg(F.count_if(F.col("__v") < F.col("__lo")).alias("__below"))
-    window = rows.where((F.col("__v") >= F.col("__lo")) & (F.col("__v") <= F.col("__hi")))
-    ranked = window.withColumn("__r", F.row_number().over(Window.partitionBy(by).orderBy("__v"))).join(below, by)
-    picked = ranked.where((F.col("__r") + F.col("__below") == F.col("__k1"))
-                          | (F.col("__r") + F.col("__below") == F.col("__k2")))
-    medians = picked.groupBy(by).agg(F.avg("__v").alias("median"),
-                                     F.count(F.lit(1)).alias("__hits"),
-                                     F.first(F.col("__k1") == F.col("__k2")).alias("__odd"))
-    good = medians.where(F.col("__hits") == F.when(F.col("__odd"), 1).otherwise(2)).select(by, "median")
-    missed = stats.select(by).join(good, by, "left_anti")
-    fallback = (df.join(missed, by, "left_semi").where(v.isNotNull())
-                .groupBy(by).agg(F.median(v).alias("median")))
-    return good.unionByName(fallback)
+    bounds = (df.where(v.isNotNull()).groupBy(by)
+              .agg(F.count(v).alias("__n"), F.percentile_approx(v, [lo_q, hi_q], accuracy).alias("__b"))
+              .select(by, F.col("__b")[0].alias("__lo"), F.col("__b")[1].alias("__hi"),
+                      (F.floor((F.col("__n") - 1) / 2) + 1).alias("__k1"), (F.floor(F.col("__n") / 2) + 1).alias("__k2")))
+    rows = df.where(v.isNotNull()).select(by, v.alias("__v")).join(bounds, by)
+    ranks = rows.groupBy(by, "__k1", "__k2").agg(F.count_if(F.col("__v") < F.col("__lo")).alias("__below"))
+    found = _middle_values(rows.where(F.col("__v").between(F.col("__lo"), F.col("__hi"))).select(by, "__v"), by, ranks)
+    good = found.where(F.col("lower").isNotNull() & F.col("upper").isNotNull())
+    missed = rows.select(by, "__v").join(good, by, "left_anti")
+    return good.unionByName(_middle_values(missed, by, ranks.withColumn("__below", F.lit(0)))).select(
+        by, ((F.col("lower") + F.col("upper")) / 2).alias("median"))
 
 
 def latency_stats(pages: DataFrame, by: str = "feed") -> DataFrame:

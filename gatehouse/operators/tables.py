@@ -295,10 +295,7 @@ class Warehouse:
         def action():
             df = self._sql(sql, args)
             if contract is not None:
-                df = contract.coerce(df)
-                bad = {k: v for k, v in contract.failure_counts(df).items() if v}
-                if bad:
-                    raise ContractViolation(f"query result violates its contract: {bad}", bad)
+                df = contract.enforce(df)
             obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
             holder["df"] = materialize(df.observe(obs, F.count(F.lit(1)).alias("rows")), "query")
             return int(obs.get.get("rows", 0)), None

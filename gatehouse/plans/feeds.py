@@ -10,19 +10,24 @@ from gatehouse.feeds import access, bi, commerce, crm, forms, pos, social, ticke
 from gatehouse.functions.clock import plus_minutes
 from gatehouse.operators.contracts import Contract, rejected_names_frame
 from gatehouse.operators.marks import since_mark
+from gatehouse.operators.pages import empty_answers
 from gatehouse.operators.tables import Warehouse
 from gatehouse.plans.common import landed
 from gatehouse.plans.ticketing import quarantine_failed_pages, validated
 
 
 def load_feed(wh: Warehouse, pages: DataFrame, feed: str, rows: DataFrame, table: str,
-              contract: Contract | None = None, append: bool = False, quarantine: bool = True) -> DataFrame:
+              contract: Contract | None = None, append: bool = False, quarantine: bool = True,
+              record_path: str | None = None) -> DataFrame:
     """Quarantine failed pages, validate the rows, then replace (or append to) ``table``; audited.
 
     Rows are persisted between validation and the write so pages are parsed
     once.  ``quarantine=False`` is for callers that quarantine the failed
-    pages of several feeds in one write.
+    pages of several feeds in one write.  With a ``record_path``, pages whose
+    record list is empty go to ``<table>_no_data``, apart from failed ones.
     """
+    if record_path is not None:
+        wh.replace(f"{table}_no_data", empty_answers(pages, feed, record_path), audit=False)
     if quarantine:
         quarantine_failed_pages(wh, pages, feed, f"{table}_quarantine")
     if contract is not None:
@@ -95,7 +100,7 @@ def event_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def social_audience_load(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _pages(spark, data_dir)
     return load_feed(Warehouse.open(spark), pages, social.AUDIENCES_FEED, social.audience_channels(pages),
-                     "social_audiences")
+                     "social_audiences", record_path="mediums")
 
 
 def form_submissions_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +142,7 @@ POS_PARTNERS = (1, 2, 3)
 def pos_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _pages(spark, data_dir)
     rows = pos.sales(pages, *POS_WINDOW, statuses=POS_STATUSES, partner_ids=POS_PARTNERS)
-    return load_feed(Warehouse.open(spark), pages, pos.FEED, rows, "pos_sales")
+    return load_feed(Warehouse.open(spark), pages, pos.FEED, rows, "pos_sales", record_path="results")
 
 
 CHECKED_TABLES = ("ticket_sales", "fan_contacts", "fan_activities", "game_schedule", "ingest_results",

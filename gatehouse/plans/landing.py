@@ -9,6 +9,7 @@ from gatehouse.feeds import access
 from gatehouse.feeds.ticketing import SALES_FEED
 from gatehouse.operators import delivery, enrich
 from gatehouse.operators.chains import chain_pages
+from gatehouse.operators.pages import body_is_json
 from gatehouse.plans import exports, offline
 from gatehouse.plans.common import landed
 
@@ -17,16 +18,17 @@ def paged_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-land every access-control page of the landed attendance requests.
 
     A usable first page tells how many pages its request has.  Among several
-    landed answers the earliest fetch wins; a page that was never landed has
-    status 404.
+    landed answers the earliest usable one wins, and the earliest failure only
+    where no fetch succeeded; a page that was never landed has status 404.
     """
     pages = landed(spark, data_dir, "raw_pages").where(F.col("feed") == access.FEED)
     count = F.when((F.col("page_no") == 1) & (F.col("status") == 200),
                    F.get_json_object("body", "$.statistics.numberOfPages").try_cast("int"))
+    usable = F.coalesce((F.col("status") == 200) & body_is_json(), F.lit(False))
     wanted = pages.groupBy("request_key").agg(F.greatest(F.max(count), F.lit(1)).alias("n")).select(
         "request_key", F.explode(F.sequence(F.lit(1), "n")).alias("page_no"))
     answers = pages.groupBy("request_key", "page_no").agg(
-        F.min_by(F.struct(*pages.columns), F.struct("fetched_at", "status", "body")).alias("page"))
+        F.min_by(F.struct(*pages.columns), F.struct(~usable, "fetched_at", "status", "body")).alias("page"))
     own = {"feed": F.lit(access.FEED), "request_key": F.col("request_key"), "page_no": F.col("page_no"),
            "status": F.when(F.col("page").isNull(), 404).otherwise(F.col("page.status"))}
     return wanted.join(answers, ["request_key", "page_no"], "left").select(

@@ -8,13 +8,14 @@ the executors.
 
 from __future__ import annotations
 
+import csv
 import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.operators.contracts import Contract
+from gatehouse.operators.contracts import Contract, ContractViolation
 from gatehouse.operators.tables import shared_folder
 
 TIMESTAMP_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -33,6 +34,14 @@ def repaired_text(spark: SparkSession, path: str, replacements=(), skip_rows: in
     return files.select("path", text.alias("text"))
 
 
+def _header_names(texts: DataFrame, sep: str, quote: str) -> list[str]:
+    """Column names in the first line of the files, which must be the same in all."""
+    lines = [r["line"] for r in texts.select(F.rtrim(F.substring_index("text", "\n", 1)).alias("line")).distinct().limit(2).collect()]
+    if len(lines) > 1:
+        raise ContractViolation(f"files have different headers: {lines}")
+    return next(csv.reader(lines, delimiter=sep, quotechar=quote), [])
+
+
 def read_csv(spark: SparkSession, path: str, contract: Contract | None = None, *, encoding: str = "UTF-8",
              quote: str = '"', sep: str = ",", header: bool = True, skip_rows: int = 0, thousands: str | None = None,
              replacements=(), staging: str | None = None, timestamp_format: str | None = None,
@@ -44,27 +53,32 @@ def read_csv(spark: SparkSession, path: str, contract: Contract | None = None, *
     it as UTF-8 under the shared folder; the staged files are then parsed by
     Spark's CSV reader (quoted line breaks survive).  Leaves are read as text
     and typed by the contract (``try_cast``), with ``thousands`` separators
-    removed from numeric columns first; empty strings read as null.
+    removed from numeric columns first; empty strings read as null.  With a
+    header, columns are bound by its names in any order, and a contract column
+    it lacks is null; files with different headers are refused.
     """
+    names = None if contract is None else contract.names
+    junk = skip_rows or replacements or encoding.upper() not in ("UTF-8", "UTF8")
     src = path
-    if skip_rows or replacements or encoding.upper() not in ("UTF-8", "UTF8"):
+    if junk:
         # Each staged row is a whole file; its header is cut with the junk so files can share a part.
         src = staging or f"{shared_folder(spark)}/staging/csv-{uuid.uuid4().hex}"
         cut = skip_rows + (1 if header else 0)
+        if header:
+            names = _header_names(repaired_text(spark, path, replacements, skip_rows, encoding), sep, quote)
         repaired_text(spark, path, replacements, cut, encoding).select("text").write.mode("error").text(src)
         header = False
     reader = (spark.read.option("header", header).option("sep", sep).option("quote", quote)
               .option("escape", quote).option("multiLine", True).option("encoding", "UTF-8")
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
-    names = contract.names if contract is not None else None
-    if names is not None:
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).option("enforceSchema", False))
+    if names is not None and not header:
         reader = reader.schema(", ".join(f"`{n}` string" for n in names))
     df = reader.csv(src)
     if contract is None:
         return df
     cols = []
     for f in contract.fields:
-        c = F.col(f"`{f.name}`")
+        c = F.col(f"`{f.name}`") if f.name in df.columns else F.lit(None).cast("string")
         if thousands and (f.dtype.startswith("decimal") or f.dtype in ("double", "float", "bigint", "int")):
             c = F.replace(c, F.lit(thousands), F.lit(""))
         if f.dtype in ("timestamp",) and timestamp_format:

@@ -25,7 +25,7 @@ def test_paged_scan_counts_pages_after_a_failed_first_answer(spark, scratch):
             for minute, (n, status, body) in enumerate([(1, 500, None), (1, 200, told), (2, 200, told)])]
     spark.createDataFrame(rows, RAW_PAGES).write.parquet(f"{scratch}/failed-first/raw_pages.parquet")
     got = landing.paged_scan(spark, f"{scratch}/failed-first").orderBy("page_no").collect()
-    assert [(r["page_no"], r["status"]) for r in got] == [(1, 500), (2, 200), (3, 404)]
+    assert [(r["page_no"], r["status"]) for r in got] == [(1, 200), (2, 200), (3, 404)]
 
 
 def test_chained_scan_follows_cursors(spark, sf001):
