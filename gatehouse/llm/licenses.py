@@ -1,7 +1,8 @@
 """License scan: word pairs of a text joined to template positions, votes counted by diagonal, spans verified by share.
 
 A pair of words at place p of a text and place q of a template votes for the diagonal p - q. A phrase stands in the text
-where all its pairs vote for one diagonal. Longer notices may have words more or less: neighbouring diagonals are added.
+where all its pairs vote for one diagonal. Longer notices may have words more or less: neighbouring diagonals are merged,
+and the span is verified by how many different places of the template it holds; a repeated pair counts once.
 All of it is built-in expressions.
 """
 
@@ -57,15 +58,15 @@ def license_scan(docs: DataFrame) -> DataFrame:
                          F.posexplode(F.array_append(_pair_hashes(F.col("words")), F.lit(0).cast("long"))).alias("at", "pair"))
     met = pairs.join(F.broadcast(templates(docs)), "pair")
     diagonal = F.when(F.col("template") >= 0, F.col("at") - F.col("place")).otherwise(0)
-    voted = met.groupBy("doc_id", "version", "n_words", "template", diagonal.alias("start")).agg(F.size(F.collect_set("place")).alias("votes"))
+    voted = met.groupBy("doc_id", "version", "n_words", "template", diagonal.alias("start")).agg(F.collect_set("place").alias("places"))
 
     sizes = F.array(*[F.lit(len(t.split()) - 1) for t, _ in PHRASES + NOTICES])
     labels = F.array(*[F.lit(label) for _, label in PHRASES + NOTICES])
     near = Window.partitionBy("doc_id", "version", "template").orderBy("start").rangeBetween(-DRIFT, DRIFT)
     template = F.greatest("template", F.lit(0))
-    share = F.least(F.lit(1.0), F.sum("votes").over(near) / F.get(sizes, template))
+    share = F.least(F.lit(1.0), F.size(F.array_distinct(F.flatten(F.collect_list("places").over(near)))) / F.get(sizes, template))
     spans = voted.select("*", F.when(F.col("template") >= 0, share).otherwise(0.0).alias("share"), F.get(labels, template).alias("label"),
-                         F.col("template").between(0, len(PHRASES) - 1).alias("phrase"), (F.col("votes") == F.get(sizes, template)).alias("whole"))
+                         F.col("template").between(0, len(PHRASES) - 1).alias("phrase"), (F.size("places") == F.get(sizes, template)).alias("whole"))
     base = F.col("phrase") & F.col("whole")
     found = base | (~F.col("phrase") & (F.col("template") >= 0) & (F.col("share") >= SHARE))
     joined = lambda rule: F.array_join(F.array_sort(F.collect_set(F.when(rule, F.col("label")))), ",")

@@ -3,11 +3,15 @@
 All of it is built-in expressions. A surrogate swaps each letter for one of the same kind (vowel, consonant, capital,
 script) and each digit for a digit. How far a half of the entity is turned depends on the key and on the other half, so
 that the step can be undone: different entities keep different surrogates, and the same entity has the same one in every
-document and in every mix of capitals. A person's title and last letters stay, and with them the gender they show.
+document and in every mix of capitals.
+
+A person's name is replaced word by word, so that "Mr John Smith" and "Mr Smith" stay one family. Known first names become
+others of the same gender, script and length; other names keep their last letter, which often shows a gender too.
 """
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -17,17 +21,28 @@ EMAIL = r"(?<![\w.%+-])[\w.%+-]{1,200}+@[\w-]++(?:\.[\w-]++)+"
 IPV4 = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
 CARD = r"(?<!\w)\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}(?!\w)"
 NATIONAL_ID = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
-PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?!\w)|(?<!\w)\+\d{8,15}(?!\w)"
+#: Eight digits in groups of three are a number such as 12 345 678, not a phone.
+PHONE = r"(?!\d{2} \d{3} \d{3}(?!\w)|\d{2}\.\d{3}\.\d{3}(?!\w))(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?!\w)|(?<!\w)\+\d{8,15}(?!\w)"
 IBAN = r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"
 ACCESS_KEY = r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)"
 HEX_SECRET = r"(?<!\w)(?=[a-f]*+\d)[0-9a-f]{16,}+(?!\w)"
-PERSON = r"(?<!\w)(?:Mrs?|Ms|Miss|Herrn?|Frau|Mme|Mlle|Monsieur|Madame|Sra?|Señora?)\.? \p{Lu}[\p{L}'-]++(?: \p{Lu}[\p{L}'-]++)?"
+PERSON = r"(?<!\w)(?:Mrs?|Ms|Miss|Dr|Prof|Herrn?|Frau|Mme|Mlle|Monsieur|Madame|Sra?|Señora?)\.? (?:\p{Lu}\. )*+\p{Lu}[\p{L}'-]++(?: \p{Lu}[\p{L}'-]++)?"
 #: All entities begin where no word goes on, which is tested once for each character.
 ENTITY = r"(?<!\w)(?:" + "|".join((EMAIL, IPV4, CARD, NATIONAL_ID, PHONE, IBAN, ACCESS_KEY, HEX_SECRET, PERSON)) + ")"
 #: A quick test that every text with an entity passes: a digit, an at sign, the head of an access key, or a title before a name.
-HINT = r"[\d@]|AKIA|[MHFS](?:rs?|s|iss|errn?|rau|me|lle|onsieur|adame|ra?|eñora?)\.? \p{Lu}"
+HINT = r"[\d@]|AKIA|[MHFSDP](?:rs?|s|iss|rof|errn?|rau|me|lle|onsieur|adame|ra?|eñora?)\.? \p{Lu}"
 TITLE = r"^\p{L}+\.? "
 
+#: Common first names, men's and women's by script; a name is replaced by one of the same length in its row.
+FIRST_NAMES = (
+    "John Paul Mark Adam Karl Hans Jean Luis Juan Hugo James David Peter Simon Lukas Jonas Pablo Diego Louis Henri "
+    "Robert Thomas Daniel Martin Stefan Carlos Javier Julien Pierre Michael William Matthew Anthony Andreas Antonio Vincent",
+    "Anna Emma Mary Lisa Lena Sara Jane Rosa Maria Laura Clara Sarah Julia Elena Marie Alice Heidi "
+    "Sophie Ingrid Carmen Monika Isabel Claire Sabine Teresa Louise Barbara Susanne Valerie Deborah Claudia",
+    "Иван Олег Юрий Глеб Павел Роман Антон Сергей Андрей Михаил Максим",
+    "Анна Нина Вера Мария Ольга Елена Ирина Дарья Марина Галина Полина Татьяна Наталья",
+)
+
 #: Characters that may stand for one another.
 ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "àáâãäåèéêëìíîïòóôõöùúûü", "ÀÁÂÃÄÅÈÉÊËÌÍÎÏÒÓÔÕÖÙÚÛÜ",
              "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ")
@@ -68,6 +83,35 @@ def _address(entity: Column, key: str) -> Column:
     return F.transform(halves, lambda x: F.concat_ws(".", *byte(x["l"]), *byte(x["r"])))[0]
 
 
+def swapped_names(key: str) -> dict[str, str]:
+    """Each known first name with its replacement, another of the same gender, script and length."""
+    out = {}
+    for row in FIRST_NAMES:
+        by_length: dict[int, list[str]] = {}
+        for name in row.split():
+            by_length.setdefault(len(name), []).append(name)
+        for names in by_length.values():
+            by = 1 + int(hashlib.sha256(f"{key}|{names[0]}".encode()).hexdigest(), 16) % max(1, len(names) - 1)
+            out |= {name: names[(i + by) % len(names)] for i, name in enumerate(names)}
+    return out
+
+
+def _person(entity: Column, key: str) -> Column:
+    """A person with the title kept and every name replaced on its own."""
+    swapped = swapped_names(key)
+    known = F.create_map(*[F.lit(x) for pair in swapped.items() for x in pair])
+    turned = lambda name: F.concat(_kept_format(F.regexp_replace(name, r"\p{L}$", ""), key), F.regexp_extract(name, r"\p{L}$", 0))
+    # A name turned into a known one is turned again: known names are taken.
+    free = lambda name: F.transform(F.array(turned(name)), lambda x: F.when(F.initcap(x).isin(list(swapped)), turned(x)).otherwise(x))[0]
+
+    def replace(name: Column) -> Column:
+        other = F.try_element_at(known, F.initcap(name))
+        return F.when(other.isNull(), free(name)).when(name == F.upper(name), F.upper(other)).otherwise(other)
+
+    names = F.split(F.regexp_replace(entity, TITLE, ""), " ")
+    return F.concat(F.regexp_extract(entity, TITLE, 0), F.array_join(F.transform(names, replace), " "))
+
+
 def kind(entity: Column) -> Column:
     """Type of a found entity."""
     rules = [("email", F.contains(entity, F.lit("@"))), ("ip", entity.rlike(r"^\d+(\.\d+){3}$")), ("person", entity.rlike(TITLE + r"\p{Lu}")),
@@ -77,7 +121,7 @@ def kind(entity: Column) -> Column:
 
 
 def surrogate(entity: Column, key: str) -> Column:
-    """The replacement of an entity: e-mail endings, country codes, key prefixes, titles and last letters of names stay."""
+    """The replacement of an entity: e-mail endings, country codes, key prefixes and titles stay."""
     around = lambda head, tail, alphabets=ALPHABETS: F.concat(
         F.regexp_extract(entity, head, 0), _kept_format(F.regexp_replace(F.regexp_replace(entity, head, ""), tail, ""), key, alphabets), F.regexp_extract(entity, tail, 0))
     none = r"\b\B"
@@ -85,7 +129,7 @@ def surrogate(entity: Column, key: str) -> Column:
     return (F.when(F.contains(entity, F.lit("@")), around(none, r"\.[A-Za-z]+$"))
             .when(valid_ip, _address(entity, key))
             .when(entity.rlike("^[0-9a-f]*[a-f][0-9a-f]*$"), around(none, none, HEX_ALPHABETS))
-            .when(entity.rlike(TITLE + r"\p{Lu}"), around(TITLE, r"\p{L}$"))
+            .when(entity.rlike(TITLE + r"\p{Lu}"), _person(entity, key))
             .otherwise(around(r"^(\+\d{1,3}(?=\D)|AKIA|[A-Z]{2}(?=\d\d))", none)))
 
 
@@ -103,11 +147,15 @@ def colliding_surrogates(docs: DataFrame, key: str, text: str = "text") -> DataF
 
 
 def distinct_key(docs: DataFrame, key: str, text: str = "text") -> str:
-    """The key, or the first variant of it, under which no two entities of the documents share a surrogate."""
-    tried = 0
-    while colliding_surrogates(docs, chosen := f"{key}#{tried}" if tried else key, text).head(1):
-        tried += 1
-    return chosen
+    """The key, or the first variant of it, under which no two entities of the documents share a surrogate.
+
+    Surrogates are one-to-one but for rare names, so that one variant nearly always does; after ten an error tells so.
+    """
+    for tried in range(10):
+        chosen = f"{key}#{tried}" if tried else key
+        if not colliding_surrogates(docs, chosen, text).head(1):
+            return chosen
+    raise ValueError("entities share a surrogate under every variant of the key")
 
 
 def with_surrogates(docs: DataFrame, key: str, text: str = "text", found: str | None = None) -> DataFrame:

@@ -229,11 +229,14 @@ def _all_links(units: DataFrame, blocks: int, least: float) -> DataFrame:
     return cut_lineage(cells.groupBy("i", "j").applyInPandas(_compare(least), "a long, b long, n long"))
 
 
-def linked_sample(units: DataFrame, rows: int, least: float) -> pd.DataFrame:
-    """Sampled vectors that have links: vec_id and true, their number of links by a comparison with all vectors.
+def linked_sample(units: DataFrame, asked: DataFrame, least: float) -> pd.DataFrame:
+    """Vectors sampled from `asked` that have links: vec_id and true, their number of links by a comparison with all `units`.
 
     The sample grows until enough of its vectors have links, or to 20,000 vectors.
     """
+    rows = asked.count()
+    if not rows:
+        return pd.DataFrame({"vec_id": np.zeros(0, np.int64), "true": np.zeros(0, np.int64)})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, q = queries.value
@@ -250,7 +253,7 @@ def linked_sample(units: DataFrame, rows: int, least: float) -> pd.DataFrame:
     audited = AUDITED
     while True:
         part = math.ceil(1e6 * min(1, audited / rows))
-        sample = units.where(F.pmod(F.xxhash64("vec_id", F.lit(9)), F.lit(1_000_000)) < part).toPandas().drop_duplicates("vec_id")
+        sample = asked.where(F.pmod(F.xxhash64("vec_id", F.lit(9)), F.lit(1_000_000)) < part).toPandas().drop_duplicates("vec_id")
         queries = units.sparkSession.sparkContext.broadcast((sample["vec_id"].to_numpy(np.int64), _matrix(sample["v"]) if len(sample) else np.zeros((0, 1))))
         found = units.mapInArrow(count, "vec_id long, true long").groupBy("vec_id").agg(F.sum("true").alias("true")).toPandas() if len(sample) else sample.assign(true=0)[["vec_id", "true"]]
         if len(found) >= LINKED or audited >= min(rows, MOST_AUDITED):
@@ -286,13 +289,16 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     sample = sample if len(sample) else units.limit(1).toPandas()
     centers = _centroids(_matrix(sample["v"]), min(MOST_CENTROIDS, math.ceil(rows / SHARD)))
     shared, overlap, blocks = units.sparkSession.sparkContext.broadcast(centers), 2, math.ceil(rows / SIDE)
-    audit = linked_sample(units, rows, least)
-    audited = F.broadcast(units.sparkSession.createDataFrame(audit, "vec_id long, true long"))
+    audit = linked_sample(units, units, least)
     while True:
         found = _links(units, shared, overlap, least)
         counts = found.where("b IS NULL").groupBy(F.col("a").alias("vec_id")).agg(F.sum("n").alias("n"))
-        met = counts.join(audited, "vec_id").toPandas()
-        if recall(met["true"].to_numpy(), met["n"].to_numpy()) >= LEAST_RECALL:
+        if not len(audit) and rows > MOST_AUDITED:
+            # Links are so rare that the sample holds none: measure on vectors that the search itself has linked.
+            audit = linked_sample(units, units.join(counts.where("n > 0"), "vec_id", "left_semi"), least)
+        met = counts.join(F.broadcast(units.sparkSession.createDataFrame(audit, "vec_id long, true long")), "vec_id").toPandas()
+        measured = len(audit) or rows <= MOST_AUDITED
+        if measured and recall(met["true"].to_numpy(), met["n"].to_numpy()) >= LEAST_RECALL:
             break
         overlap *= 2
         if overlap >= min(blocks, len(centers)):

@@ -54,5 +54,20 @@ def test_pairs_beside_one_large_group_are_found(spark, monkeypatch):
     assert all(got[i].n_links == 999 and got[i].component_id == 2000 for i in range(2000, 3000))
 
 
+def test_rare_links_are_measured_and_found(spark, monkeypatch):
+    # Three pairs among vectors that are far from each other, and an audit too small to meet one.
+    monkeypatch.setattr(vectors, "AUDITED", 2)
+    monkeypatch.setattr(vectors, "MOST_AUDITED", 10)
+    monkeypatch.setattr(vectors, "SHARD", 20)
+    draw = np.random.default_rng(6)
+    rows = draw.normal(size=(600, 64))
+    rows[[1, 3, 5]] = rows[[400, 402, 404]] * 1.01 + 0.01
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.component_id for r in vectors.near_vectors(table).collect()}
+    assert got == {i: i for i in range(600)} | {400: 1, 402: 3, 404: 5}
+    lone = table.where("vec_id < 300")
+    assert all(r.kept and not r.n_links for r in vectors.near_vectors(lone).collect())
+
+
 def test_no_vectors(spark):
     assert vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
