@@ -9,7 +9,9 @@ order keys stay in one partition, so give a tiebreak where a key may be hot.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.operators.tables import materialize
@@ -21,9 +23,9 @@ def sorted_positions(df: DataFrame, *order: Column, name: str = "rn") -> DataFra
               .withColumn("__part", F.spark_partition_id())
               .withColumn("__pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))))
     placed = materialize(placed, "positions")
-    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (placed.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
-               .select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off")))
+    # One count a partition reaches the driver.
+    parts, sizes = zip(*sorted(map(tuple, placed.groupBy("__part").count().collect()))) if placed.head(1) else ((), ())
+    offsets = df.sparkSession.createDataFrame(list(zip(parts, accumulate(sizes, initial=0))), "__part int, __off long")
     return (placed.join(F.broadcast(offsets), "__part")
             .withColumn(name, F.col("__off") + F.col("__pos") + 1).drop("__part", "__pos", "__off"))
 
