@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -99,7 +97,3 @@ def blank_strings_to_null(df: DataFrame, columns=None) -> DataFrame:
         f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
     return df.select(*[F.nullif(F.col(quote(c)), F.lit("")).alias(c) if c in names else F.col(quote(c))
                        for c in df.columns])
-
-
-def coalesce_all(cols) -> Column:
-    return reduce(lambda a, b: F.coalesce(a, b), cols)

@@ -127,10 +127,3 @@ def latest_records(pages: DataFrame, feed: str, element: str, key: str, path: st
     last = (placed.where(F.col(f"__rec.{key}").isNotNull()).groupBy(F.col(f"__rec.{key}").alias("__key"))
             .agg(F.max_by(F.struct(*carry, "__rec"), place).alias("__last")))
     return last.select(*[f"__last.{c}" for c in carry], "__last.__rec.*")
-
-
-def bare_array_records(pages: DataFrame, element_schema: str,
-                       carry=("feed", "request_key", "page_no", "fetched_at")) -> DataFrame:
-    """Records of pages whose body is a JSON array of objects."""
-    arr = F.from_json("body", f"array<struct<{element_schema}>>")
-    return pages.where(F.json_array_length("body").isNotNull()).select(*carry, F.inline(arr))
