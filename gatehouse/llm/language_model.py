@@ -1,17 +1,22 @@
 """Language-model scores: a hierarchical Pitman-Yor model of words after their predecessors.
 
-Every context is a restaurant whose customers are the words seen in it; words at new tables are customers of the one
-parent that all contexts share, and its own new tables draw from all words alike. Gibbs sampling seats the customers
-anew, sweep by sweep; the predictive probabilities are averaged over the sweeps that follow the first.
+Every preceding word is a restaurant whose customers are the words seen after it. The first customer of each table is also
+a customer of the parent that all restaurants share, whose own tables draw from all words alike. Gibbs sampling seats the
+customers anew, given all other seats; the predictive probabilities are averaged over the sweeps after the first.
 
-A context is the cell, one of 4,096, that the preceding word falls into. The occurrences travel once, packed, to a task
-for each range of word hashes; only totals of the contexts, a table of fixed size, are shared by all tasks.
+Given one Gamma variable for each restaurant, the customers of different words don't depend on each other, so that all
+words are seated at the same time, each by the exact distribution of its number of tables. The parent's probabilities are
+those after the previous sweep.
+
+The occurrences travel once, packed, to a task for each range of word hashes; very frequent words are spread over all tasks
+by the word before. After each sweep the tables of each restaurant are added up over all ranges and handed to the next.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from itertools import groupby
 from typing import NamedTuple
 
@@ -22,198 +27,344 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatehouse.llm.graph import cut_lineage
-from gatehouse.llm.words import hash_words, text_chunks
+from gatehouse.llm.words import hash_words, mix, text_chunks
+from gatehouse.operators.tables import Layout, Warehouse, materialize
 
-CONTEXTS = 4096
-SWEEPS, BURN_IN = 4, 1
+SWEEPS, BURN_IN = 3, 1
 DISCOUNT, STRENGTH = 0.8, 20.0
 ROOT_DISCOUNT, ROOT_STRENGTH = 0.6, 50.0
+#: Customers of one word in one restaurant that are seated all at once; further ones sit down in lots after them.
+AT_ONCE = 64
 #: Text whose words one task seats and scores, and text that is packed at a time.
 RANGE_BYTES, PACK_BYTES = 12 << 20, 32 << 20
+#: Files that the packed occurrences are stored in, by range, so that no sweep shuffles them again.
+MOST_BUCKETS = 10_000
+#: The least share of all tokens that makes a word frequent, however many ranges there are: it bounds their number.
+LEAST_SHARE = 1 / (1 << 15)
 END = np.uint64(0xE0D)
-_PACKED = "range int, chunk long, words binary, runs binary, contexts binary, docs binary, places binary, learns binary, ids binary, sizes binary"
+_PACKED = "range int, chunk long, words binary, runs binary, contexts binary, places binary, docs binary, doc_places binary, learns binary, ids binary, sizes binary"
+_SUMS = "sweep int, home int, range int, contexts binary, sums binary"
 _SCORED = "chunk long, places binary, unknown binary, base binary, score binary, ids binary, sizes binary"
 
 
 class Totals(NamedTuple):
-    """Sums over all ranges: learned tokens, distinct words, and by context customers and tables of each kept sweep."""
+    """Sums over all ranges after a sweep: learned tokens, distinct words, the parent's customers and tables, its Gamma
+    variable, and the frequent words' occurrences, customers and tables at the parent."""
+
+    tokens: float
+    words: float
+    customers: float
+    tables: float
+    gamma: float
+    frequent_counts: np.ndarray
+    frequent_customers: np.ndarray
+    frequent_tables: np.ndarray
+
+
+def _shrink(values: np.ndarray) -> bytes:
+    """Numbers as bytes, compressed place by place; whole numbers take the smallest type that holds them."""
+    if values.dtype.kind in "iu" and len(values) and values.min() >= 0:
+        values = values.astype(np.min_scalar_type(values.max()))
+    raw = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
+    return f"{values.dtype.str:4}{len(values):12}".encode() + pa.compress(raw, "zstd", asbytes=True)
+
+
+def _restore(data: bytes) -> np.ndarray:
+    kind, n = np.dtype(data[:4].decode().strip()), int(data[4:16])
+    raw = pa.decompress(data[16:], n * kind.itemsize, "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(kind.itemsize, n).T).view(kind).reshape(n)
 
-    tokens: int
-    words: int
-    root_customers: np.ndarray
-    root_tables: np.ndarray
-    customers: np.ndarray
-    tables: np.ndarray
 
+def _table(schema: str, rows: list[tuple]) -> pa.Table:
+    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
+    fields = [field.split() for field in schema.split(", ")]
+    return pa.table([pa.array([row[i] for row in rows], kinds[kind]) for i, (_, kind) in enumerate(fields)], [name for name, _ in fields])
 
-def _cell(values: np.ndarray | None) -> pa.Array:
-    return pa.array([None if values is None else values.tobytes()], pa.binary())
 
+def _tokens(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all tokens of the texts, one text after another, and the number of each text's tokens, its end included."""
+    parts = [hash_words(x["text"]) for x in text_chunks(chunk, "text")]
+    counts = np.concatenate([np.diff(p.bounds) for p in parts]) + 1
+    tokens = np.full(int(counts.sum()), END)
+    inner = np.ones(len(tokens), bool)
+    inner[np.cumsum(counts) - 1] = False
+    tokens[inner] = np.concatenate([p.hashes for p in parts])
+    return tokens, counts
 
-def _row(schema: str, cells: list[pa.Array]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(cells, [c.split()[0] for c in schema.split(", ")])
 
+def _common(share: float):
+    def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in text_chunks(batch, "text", PACK_BYTES):
+                words, counts = np.unique(_tokens(chunk)[0], return_counts=True)
+                often = counts >= share * counts.sum()
+                found = [pa.array(words[often].view(np.int64)), pa.array(counts[often]), pa.array(np.where(np.arange(often.sum()) == 0, counts.sum(), 0))]
+                yield pa.RecordBatch.from_arrays(found, ["word", "n", "tokens"])
+                if not often.any():
+                    yield pa.RecordBatch.from_arrays([pa.array([0]), pa.array([0]), pa.array([counts.sum()])], ["word", "n", "tokens"])
+
+    return common
 
-def _pack(ranges: int):
-    """Occurrences of words by range of their hash: distinct words with runs, then context and document of each.
 
-    Documents are named by their places in a chunk of the input. The range of the end, which all texts have, also holds
+def _frequent_words(docs: DataFrame, ranges: int) -> np.ndarray:
+    """Every word that makes up the share of half a range or more; at most four times as many words as ranges.
+
+    Such a word reaches half that share in parts of the input that hold at least half of its share's occurrences.
+    """
+    share = max(1 / ranges, LEAST_SHARE) / 2
+    found = docs.mapInArrow(_common(share / 2), "word long, n long, tokens long")
+    found = materialize(found.groupBy("word").agg(F.sum("n").alias("n"), F.sum("tokens").alias("tokens")), "words")
+    total = found.agg(F.sum("tokens")).first()[0] or 0
+    rows = found.where((F.col("n") > 0) & (F.col("n") >= share / 2 * total)).select("word").toArrow()
+    return np.sort(rows["word"].to_numpy().view(np.uint64))
+
+
+def _spread(hashes: np.ndarray, lots: int) -> np.ndarray:
+    return ((hashes >> np.uint64(32)) * np.uint64(lots)) >> np.uint64(32)
+
+
+def _homes(contexts: np.ndarray, lots: int) -> np.ndarray:
+    """Where the sums of each context, a number of 48 bits, are added up."""
+    return _spread(contexts << np.uint64(16), lots)
+
+
+def _where(values: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which values are known, and the places of those."""
+    if not len(known):
+        return np.zeros(len(values), bool), np.zeros(0, np.int64)
+    at = np.minimum(np.searchsorted(known, values), len(known) - 1)
+    hit = known[at] == values
+    return hit, at[hit]
+
+
+def _pack(ranges: int, frequent: np.ndarray):
+    """Occurrences of words by range: distinct words with runs, then context and document of each occurrence.
+
+    Contexts and documents are named by their places in lists beside them; one row of each chunk of the input also holds
     the ids and sizes of the chunk's documents.
     """
-    end_range = int((END >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for chunk in text_chunks(batch, "text", PACK_BYTES):
-                n = len(chunk)
-                ids = chunk["doc_id"].to_numpy(zero_copy_only=False)
-                learns = chunk["learns"].to_numpy(zero_copy_only=False).astype(np.uint8)
-                parts = [hash_words(x["text"]) for x in text_chunks(chunk, "text")]
-                counts = np.concatenate([np.diff(p.bounds) for p in parts])
-                ends = np.cumsum(counts + 1) - 1
-                words = np.full(int(counts.sum()) + n, END)
-                inner = np.ones(len(words), bool)
-                inner[ends] = False
-                words[inner] = np.concatenate([p.hashes for p in parts])
-                contexts = np.concatenate([[END], words[:-1]]) % np.uint64(CONTEXTS)
-                docs = np.repeat(np.arange(n, dtype=np.uint32), counts + 1)
+                ids, learns = (chunk[c].to_numpy(zero_copy_only=False) for c in ("doc_id", "learns"))
+                words, sizes = _tokens(chunk)
+                contexts = np.concatenate([[END], words[:-1] >> np.uint64(16)])
+                contexts[np.cumsum(sizes)[:-1]] = END
+                docs = np.repeat(np.arange(len(chunk), dtype=np.uint32), sizes)
                 order = np.argsort(words)
-                words, contexts, docs = words[order], contexts[order].astype(np.uint16), docs[order]
-                lot = ((words >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
-                cuts = np.searchsorted(lot, np.arange(ranges + 1))
+                words, contexts, docs = words[order], contexts[order], docs[order]
+                lot = _spread(words, ranges)
+                often, _ = _where(words, frequent)
+                lot[often] = _spread(mix(contexts[often]), ranges)
+                order = np.argsort(lot.astype(np.min_scalar_type(ranges)), kind="stable")
+                words, contexts, docs = words[order], contexts[order], docs[order]
+                cuts = np.searchsorted(lot[order], np.arange(ranges + 1))
+                whole = _shrink(ids.astype(np.int64)), _shrink(sizes)
                 for r in np.flatnonzero(np.diff(cuts)).tolist():
                     part = slice(cuts[r], cuts[r + 1])
                     distinct, runs = np.unique(words[part], return_counts=True)
+                    before, places = np.unique(contexts[part], return_inverse=True)
                     present, local = np.unique(docs[part], return_inverse=True)
-                    kind = np.uint16 if n < 65536 else np.uint32
-                    cells = [distinct, runs.astype(np.uint32), contexts[part], local.astype(kind), present.astype(kind), learns[present]]
-                    whole = [ids.astype(np.int64), counts.astype(np.int64) + 1] if r == end_range else [None, None]
-                    yield _row(_PACKED, [pa.array([r], pa.int32()), pa.array([number]), *map(_cell, cells + whole)])
+                    cells = [distinct, runs, before, places, local, present, learns[present].astype(np.uint8)]
+                    yield from _table(_PACKED, [(r, number, *map(_shrink, cells), *whole)]).to_batches()
+                    whole = None, None
                 number += 1
 
     return pack
 
 
-class _Part(NamedTuple):
-    chunk: int
-    words: np.ndarray
-    runs: np.ndarray
-    contexts: np.ndarray
-    docs: np.ndarray
-    places: np.ndarray
-    learns: np.ndarray
-    ids: np.ndarray | None
-    sizes: np.ndarray | None
-
+def _log_partitions(discount: float) -> np.ndarray:
+    """Logarithms of the generalised Stirling numbers: the weight of all ways to seat so many customers at so many tables."""
+    out = np.full((AT_ONCE + 1, AT_ONCE + 1), -np.inf)
+    out[1, 1] = 0
+    tables = np.arange(AT_ONCE + 1)
+    for n in range(1, AT_ONCE):
+        stay = out[n] + np.log(np.maximum(n - discount * tables, 1e-300))
+        out[n + 1] = np.logaddexp(stay, np.concatenate([[-np.inf], out[n, :-1]]))
+    return out
 
-def _parts_by_range(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[_Part]]]:
-    """All packed parts of each range; the rows come sorted by range."""
-
-    def rows():
-        for batch in batches:
-            for i in range(len(batch)):
-                cells = [batch[c][i].as_buffer() for c in range(2, 10)]
-                kind = np.uint16 if cells[3].size == cells[2].size else np.uint32
-                kinds = (np.uint64, np.uint32, np.uint16, kind, kind, np.uint8, np.int64, np.int64)
-                yield batch[0][i].as_py(), _Part(batch[1][i].as_py(), *(None if c is None else np.frombuffer(c, k) for c, k in zip(cells, kinds)))
 
-    for r, found in groupby(rows(), key=lambda x: x[0]):
-        yield r, [p for _, p in found]
+_WAYS = {d: _log_partitions(d) for d in (DISCOUNT, ROOT_DISCOUNT)}
 
 
-def _new_tables(customers: np.ndarray, opening: np.ndarray, discount: float, draw: np.random.Generator) -> np.ndarray:
-    """Tables that so many customers of a dish take, one after another; `opening` weighs a new table against the others.
+def _seat(customers: np.ndarray, opening: np.ndarray | float, discount: float, draw: np.random.Generator) -> np.ndarray:
+    """Numbers of tables of so many customers of a word, where `opening` weighs each table beside the seats at it.
 
-    The first 16 sit down singly; later ones in lots that grow with the number already seated.
+    Up to AT_ONCE customers are seated by the exact distribution; of more, the others follow in lots that grow with the
+    number already seated.
     """
-    tables, live, seated = np.ones(len(customers)), np.flatnonzero(customers > 1), 1
+    customers, opening = customers.astype(np.int64), np.broadcast_to(opening, len(customers))
+    tables = np.minimum(customers, 1).astype(float)
+    several = np.flatnonzero(customers > 1)
+    first = np.minimum(customers[several], AT_ONCE)
+    several = several[np.argsort(first, kind="stable")]
+    sizes, cuts = np.unique(np.sort(first), return_index=True)
+    for n, start, end in zip(sizes.tolist(), cuts.tolist(), [*cuts[1:].tolist(), len(several)]):
+        for at in range(start, end, 1 << 15):
+            chosen = several[at : min(end, at + (1 << 15))]
+            weights = np.log(opening[chosen])[:, None] * np.arange(1, n + 1) + _WAYS[discount][n, 1 : n + 1]
+            weights = np.cumsum(np.exp(weights - weights.max(1, keepdims=True)), axis=1)
+            tables[chosen] = 1 + (weights < draw.random(len(chosen))[:, None] * weights[:, -1:]).sum(1)
+    live, seated = np.flatnonzero(customers > AT_ONCE), AT_ONCE
     while len(live):
-        lot = np.minimum(max(1, seated // 16), customers[live] - seated)
-        chance = opening[live] / (opening[live] + np.maximum(seated - discount * tables[live], 1e-9))
-        tables[live] += draw.binomial(lot, chance)
-        seated += max(1, seated // 16)
+        lot = np.minimum(seated // 16, customers[live] - seated).astype(np.int64)
+        tables[live] += draw.binomial(lot, opening[live] / (opening[live] + seated - discount * tables[live]))
+        seated += seated // 16
         live = live[customers[live] > seated]
     return tables
 
 
-class _Seating(NamedTuple):
-    words: np.ndarray
-    counts: np.ndarray
-    keys: np.ndarray
-    customers: np.ndarray
-    tables: np.ndarray
-    root_customers: np.ndarray
-    root_tables: np.ndarray
-
-
-def _seat(r: int, parts: list[_Part], ranges: int) -> _Seating:
-    """Seat the learned occurrences of one range; equal calls give equal seats."""
-    words = np.unique(np.concatenate([p.words for p in parts]))
-    found = []
-    for p in parts:
-        key = np.repeat(np.searchsorted(words, p.words) * CONTEXTS, p.runs) + p.contexts
-        found.append(np.unique(key[p.learns[p.docs] == 1], return_counts=True))
-    keys, where = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
-    customers = np.bincount(where, np.concatenate([n for _, n in found]), len(keys)).astype(np.int64)
-    word, context = keys // CONTEXTS, keys % CONTEXTS
-    counts = np.bincount(word, customers, len(words)).astype(np.int64)
-    draw, known = np.random.default_rng(r), np.count_nonzero(counts)
-    parent = (counts + 1) / (counts.sum() + known + 1) / ranges
-    tables, kept = np.ones(len(keys)), []
-    for sweep in range(SWEEPS):
-        in_context = np.bincount(context, tables, CONTEXTS) * ranges
-        tables = _new_tables(customers, (STRENGTH + DISCOUNT * in_context[context]) * parent[word], DISCOUNT, draw)
-        root = np.bincount(word, tables, len(words))
-        root_tables = np.where(root > 0, _new_tables(root.astype(np.int64), np.full(len(words), (ROOT_STRENGTH / ranges + ROOT_DISCOUNT * known) / (known + 1)), ROOT_DISCOUNT, draw), 0)
-        new = (ROOT_STRENGTH + ROOT_DISCOUNT * root_tables.sum() * ranges) / (known * ranges + 1)
-        parent = (root - ROOT_DISCOUNT * root_tables + new) / (ROOT_STRENGTH + root.sum() * ranges)
-        if sweep >= BURN_IN:
-            kept.append((tables, root, root_tables))
-    return _Seating(words, counts, keys, customers, *(np.stack(x) for x in zip(*kept)))
-
-
-def _sums(ranges: int):
-    names = ["context", "customers", *(f"t{i}" for i in range(SWEEPS - BURN_IN)), *(f"r{i}" for i in range(SWEEPS - BURN_IN))]
-
-    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((CONTEXTS + 1, len(names) - 1))
-        for r, parts in _parts_by_range(batches):
-            s = _seat(r, parts, ranges)
-            context = s.keys % CONTEXTS
-            total[:CONTEXTS, 0] += np.bincount(context, s.customers, CONTEXTS)
-            for i, tables in enumerate(s.tables):
-                total[:CONTEXTS, 1 + i] += np.bincount(context, tables, CONTEXTS)
-            total[CONTEXTS] += [np.count_nonzero(s.counts), *s.root_customers.sum(1), *s.root_tables.sum(1)]
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(CONTEXTS + 1)), *map(pa.array, total.T)], names)
-
-    return sums, names
-
-
-def _scores(ranges: int, shared):
-    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: Totals = shared.value
-        for r, parts in _parts_by_range(batches):
-            s = _seat(r, parts, ranges)
-            context, word = s.keys % CONTEXTS, s.keys // CONTEXTS
-            new = (ROOT_STRENGTH + ROOT_DISCOUNT * totals.root_tables) / (totals.words + 1)
-            root = (s.root_customers - ROOT_DISCOUNT * s.root_tables + new[:, None]) / (ROOT_STRENGTH + totals.root_customers[:, None])
-            back_off = (STRENGTH + DISCOUNT * totals.tables) / (STRENGTH + totals.customers)
-            seen = np.mean((s.customers - DISCOUNT * s.tables) / (STRENGTH + totals.customers[context]) + back_off[:, context] * root[:, word], axis=0)
-            base = np.log10((s.counts + 1) / (totals.tokens + totals.words + 1))
-            for p in parts:
-                at = np.repeat(np.searchsorted(s.words, p.words), p.runs)
-                key = at * CONTEXTS + p.contexts
-                place = np.minimum(np.searchsorted(s.keys, key), max(0, len(s.keys) - 1))
-                hit = s.keys[place] == key if len(s.keys) else np.zeros(len(key), bool)
-                chance = np.empty(len(key))
-                chance[hit] = seen[place[hit]]
-                miss = np.flatnonzero(~hit)
-                chance[miss] = np.mean(back_off[:, p.contexts[miss]] * root[:, at[miss]], axis=0)
-                by_doc = lambda values: np.bincount(p.docs, values, len(p.places))
-                cells = [p.places.astype(np.uint32), by_doc(s.counts[at] == 0).astype(np.uint32), by_doc(base[at]), by_doc(np.log10(chance)).astype(np.float32), p.ids, p.sizes]
-                yield _row(_SCORED, [pa.array([p.chunk]), *map(_cell, cells)])
+def _gamma(shapes: np.ndarray, keys: np.ndarray, sweep: int) -> np.ndarray:
+    """A Gamma variable of each shape, the same wherever its key and sweep are the same (Marsaglia and Tsang's method)."""
+    base, out, open_ = shapes - 1 / 3, np.empty(len(shapes)), np.arange(len(shapes))
+    seeds = mix(keys + np.uint64(sweep + 1))
+    while len(open_):
+        uniform = []
+        for _ in range(3):
+            seeds = mix(seeds)
+            uniform.append(((seeds >> np.uint64(11)).astype(float) + 0.5) / 2**53)
+        normal = np.sqrt(-2 * np.log(uniform[0])) * np.cos(2 * np.pi * uniform[1])
+        cube = np.maximum(1 + normal / np.sqrt(9 * base[open_]), 1e-9) ** 3
+        good = np.log(uniform[2]) < normal**2 / 2 + base[open_] * (1 - cube + np.log(cube))
+        out[open_[good]] = (base[open_] * cube)[good]
+        open_, seeds = open_[~good], seeds[~good]
+    return out
+
+
+class _Range:
+    """The occurrences of one range, and their seats sweep by sweep; equal calls give equal seats."""
+
+    def __init__(self, number: int, rows: pa.Table, frequent: np.ndarray):
+        self.number, self.rows = number, rows.drop_columns(["range"]).to_pylist()
+        parts = [{c: _restore(row[c]) for c in ("words", "runs", "contexts", "places", "docs", "learns")} for row in self.rows]
+        self.words = np.unique(np.concatenate([p["words"] for p in parts]))
+        self.contexts = np.unique(np.concatenate([p["contexts"] for p in parts])).astype(np.uint64)
+        self.keys, learned = [], []
+        for p in parts:
+            key = np.repeat(np.searchsorted(self.words, p["words"]) * len(self.contexts), p["runs"])
+            key += np.searchsorted(self.contexts, p["contexts"])[p["places"]]
+            self.keys.append(key)
+            learned.append(np.unique(key[p["learns"][p["docs"]] == 1], return_counts=True))
+        self.docs = [p["docs"] for p in parts]
+        self.sections, where = np.unique(np.concatenate([k for k, _ in learned]), return_inverse=True)
+        self.customers = np.bincount(where, np.concatenate([n for _, n in learned]), len(self.sections)).astype(np.int64)
+        self.word, self.context = np.divmod(self.sections, len(self.contexts))
+        self.counts = np.bincount(self.word, self.customers, len(self.words))
+        self.often, self.at = _where(self.words, frequent)
+
+    def sweeps(self, totals: list[Totals], tables: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Seats after each sweep that the totals of the one before allow: tables of each word in each context, then
+        customers and tables of each word at the parent."""
+        seats = np.ones(len(self.sections))
+        for sweep in range(len(totals) + 1):
+            draw = np.random.default_rng([self.number, sweep])
+            if sweep:
+                gamma = _gamma(STRENGTH / DISCOUNT + tables[sweep - 1], self.contexts, sweep)
+                seats = _seat(self.customers, DISCOUNT * gamma[self.context] * parent[self.word], DISCOUNT, draw)
+            customers = np.bincount(self.word, seats, len(self.words))
+            root = _seat(customers, _root_opening(totals[sweep - 1]), ROOT_DISCOUNT, draw) if sweep else np.minimum(customers, 1)
+            yield seats, customers, root
+            if sweep < len(totals):
+                parent = self.parent(totals[sweep], customers, root)
+
+    def parent(self, totals: Totals, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
+        """The parent's probability of each word."""
+        customers, tables = customers.copy(), tables.copy()
+        customers[self.often], tables[self.often] = totals.frequent_customers[self.at], totals.frequent_tables[self.at]
+        new = (ROOT_STRENGTH + ROOT_DISCOUNT * totals.tables) / (totals.words + 1)
+        return (customers - ROOT_DISCOUNT * tables + new) / (ROOT_STRENGTH + totals.customers)
+
+
+def _root_opening(totals: Totals) -> float:
+    return ROOT_DISCOUNT * totals.gamma / (totals.words + 1)
+
+
+def _shared(rows: pa.Table) -> list[np.ndarray]:
+    """What was added up for the contexts of a range: their customers, then their tables after each sweep."""
+    found = sorted(rows.select(["sweep", "home", "sums"]).to_pylist(), key=lambda x: (x["sweep"], x["home"]))
+    by_sweep = [[_restore(x["sums"]) for x in group] for _, group in groupby(found, key=lambda x: x["sweep"])]
+    if not by_sweep:
+        return []
+    first = [x.reshape(2, -1) for x in by_sweep[0]]
+    return [*np.concatenate(first, axis=1).astype(float), *(np.concatenate(x).astype(float) for x in by_sweep[1:])]
+
+
+def _sums(ranges: int, frequent: np.ndarray, totals: list[Totals]):
+    """The next sweep's sums of a range: by context for the tasks that add them up, and for the parent (home -1)."""
+
+    def sums(key: tuple, packed: pa.Table, shared: pa.Table) -> pa.Table:
+        if not packed.num_rows:
+            return _table(_SUMS, [])
+        r, sweep = _Range(key[0].as_py(), packed, frequent), len(totals)
+        *_, (seats, customers, root) = r.sweeps(totals, _shared(shared)[1:])
+        by_context = [np.bincount(r.context, x, len(r.contexts)).astype(np.int64) for x in ([r.customers, seats] if sweep == 0 else [seats])]
+        rare = ~r.often
+        own = [r.counts.sum(), np.count_nonzero(r.counts[rare]), customers.sum(), root[rare].sum()]
+        often = np.zeros((2, len(frequent)))
+        often[:, r.at] = r.counts[r.often], customers[r.often]
+        rows = [(sweep, -1, r.number, None, _shrink(np.concatenate([own, often.ravel()])))]
+        cuts = np.searchsorted(_homes(r.contexts, ranges), np.arange(ranges + 1))
+        for home in np.flatnonzero(np.diff(cuts)).tolist():
+            part = slice(cuts[home], cuts[home + 1])
+            rows.append((sweep, home, r.number, _shrink(np.diff(r.contexts[part], prepend=np.uint64(0))), _shrink(np.concatenate([x[part] for x in by_context]))))
+        return _table(_SUMS, rows)
+
+    return sums
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums over all ranges, for each range in the order of its contexts; those for the parent are one row, of range -1."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for home, group in groupby(rows, key=lambda x: x["home"]):
+        if home < 0:
+            first = next(group)
+            total = reduce(lambda a, x: a + _restore(x["sums"]), group, _restore(first["sums"]))
+            yield from _table(_SUMS, [(first["sweep"], home, -1, None, _shrink(total))]).to_batches()
+            continue
+        asked = [(x["sweep"], x["range"], np.cumsum(_restore(x["contexts"]), dtype=np.uint64), _restore(x["sums"])) for x in group]
+        contexts = np.unique(np.concatenate([c for _, _, c, _ in asked]))
+        kinds = len(asked[0][3]) // len(asked[0][2])
+        total = np.zeros((kinds, len(contexts)), np.int64)
+        for _, _, own, sums in asked:
+            total[:, np.searchsorted(contexts, own)] += sums.reshape(kinds, -1).astype(np.int64)
+        for sweep, r, own, _ in asked:
+            yield from _table(_SUMS, [(sweep, home, r, None, _shrink(total[:, np.searchsorted(contexts, own)].ravel()))]).to_batches()
+
+
+def _totals(sums: np.ndarray, before: list[Totals]) -> Totals:
+    """Totals after a sweep, with the frequent words seated at the parent."""
+    (tokens, words, customers, tables), (counts, often) = sums[:4], sums[4:].reshape(2, -1)
+    draw = np.random.default_rng(len(before))
+    seats = _seat(often, _root_opening(before[-1]), ROOT_DISCOUNT, draw) if before else np.minimum(often, 1)
+    tables += seats.sum()
+    return Totals(tokens, words + np.count_nonzero(counts), customers, tables, draw.gamma(ROOT_STRENGTH / ROOT_DISCOUNT + tables), counts, often, seats)
+
+
+def _scores(frequent: np.ndarray, totals: list[Totals]):
+    def scores(key: tuple, packed: pa.Table, shared: pa.Table) -> pa.Table:
+        if not packed.num_rows:
+            return _table(_SCORED, [])
+        r = _Range(key[0].as_py(), packed, frequent)
+        customers, *tables = _shared(shared)
+        kept = [(seats, r.parent(t, *root), (STRENGTH + DISCOUNT * own) / (STRENGTH + customers))
+                for (seats, *root), t, own in list(zip(r.sweeps(totals[:-1], tables), totals, tables))[BURN_IN + 1 :]]
+        seen = (r.customers - DISCOUNT * np.mean([seats for seats, _, _ in kept], axis=0)) / (STRENGTH + customers[r.context])
+        counts = r.counts.copy()
+        counts[r.often] = totals[0].frequent_counts[r.at]
+        base = np.log10((counts + 1) / (totals[0].tokens + totals[0].words + 1))
+        rows = []
+        for row, keys, docs in zip(r.rows, r.keys, r.docs):
+            word, context = np.divmod(keys, len(r.contexts))
+            chance = np.mean([back_off[context] * parent[word] for _, parent, back_off in kept], axis=0)
+            hit, at = _where(keys, r.sections)
+            chance[hit] += seen[at]
+            places = _restore(row["doc_places"])
+            by_doc = [np.bincount(docs, x, len(places)) for x in (counts[word] == 0, base[word], np.log10(chance))]
+            cells = places, by_doc[0].astype(np.int64), by_doc[1], by_doc[2].astype(np.float32)
+            rows.append((row["chunk"], *map(_shrink, cells), row["ids"], row["sizes"]))
+        return _table(_SCORED, rows)
 
     return scores
 
@@ -221,38 +372,42 @@ def _scores(ranges: int, shared):
 def _added_up(rows: pd.DataFrame) -> pd.DataFrame:
     """The documents of a chunk, with the sums over all ranges."""
     whole = rows[rows["ids"].notna()].iloc[0]
-    ids, sizes = (np.frombuffer(whole[c], np.int64) for c in ("ids", "sizes"))
+    ids, sizes = (_restore(whole[c]).astype(np.int64) for c in ("ids", "sizes"))
     unknown, base, score = np.zeros(len(ids), np.int64), np.zeros(len(ids)), np.zeros(len(ids))
     for row in rows.itertuples():
-        places = np.frombuffer(row.places, np.uint32)
-        unknown[places] += np.frombuffer(row.unknown, np.uint32)
-        base[places] += np.frombuffer(row.base, np.float64)
-        score[places] += np.frombuffer(row.score, np.float32)
+        places = _restore(row.places)
+        unknown[places] += _restore(row.unknown)
+        base[places] += _restore(row.base)
+        score[places] += _restore(row.score)
     return pd.DataFrame({"doc_id": ids, "n_tokens": sizes, "n_known": sizes - unknown, "base_score": base, "score": score})
 
 
-def score_documents(docs: DataFrame, learns: Column) -> DataFrame:
+def score_documents(docs: DataFrame, learns: Column, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """One row per doc_id: n_tokens, n_known (tokens met in learning), train_tokens, base_score and score.
 
     The rows where `learns` is true teach the model. A text's tokens are its words (runs of non-space, A-Z lower-cased) and
     one end; null and empty texts have only the end. score is the model's log10 probability of the whole text, base_score
-    that of add-one word frequencies. Repeated ids are added up; a null doc_id is left out.
+    that of add-one word frequencies. Repeated ids are added up; a null doc_id is left out. `range_bytes` is the text whose
+    words one task seats: it changes the random draws, not what is learned.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(learns, F.lit(False)).alias("learns")).where("doc_id IS NOT NULL")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ranges = max(1, math.ceil(size / RANGE_BYTES))
-    packed = cut_lineage(docs.mapInArrow(_pack(ranges), _PACKED).repartition(ranges, "range").sortWithinPartitions("range"))
-    sums, names = _sums(ranges)
-    rows = packed.mapInArrow(sums, "context long, " + ", ".join(f"{n} double" for n in names[1:])).groupBy("context").agg(*[F.sum(n).alias(n) for n in names[1:]])
-    table = np.zeros((CONTEXTS + 1, len(names) - 1))
-    for row in rows.collect():
-        table[row[0]] = row[1:]
-    kept = SWEEPS - BURN_IN
-    by_context = table[:CONTEXTS]
-    totals = Totals(int(by_context[:, 0].sum()), int(table[CONTEXTS, 0]), table[CONTEXTS, 1 : 1 + kept], table[CONTEXTS, 1 + kept :], by_context[:, 0], by_context[:, 1 : 1 + kept].T)
-    scored = packed.mapInArrow(_scores(ranges, docs.sparkSession.sparkContext.broadcast(totals)), _SCORED)
+    ranges = max(1, math.ceil(size / range_bytes))
+    frequent = _frequent_words(docs, ranges)
+    buckets, warehouse = min(ranges, MOST_BUCKETS), Warehouse.open(docs.sparkSession, "language_model")
+    packed = docs.mapInArrow(_pack(ranges, frequent), _PACKED).repartition(buckets, "range")
+    warehouse.replace("occurrences", packed, layout=Layout(key="range", buckets=buckets), audit=False)
+    packed = warehouse.table("occurrences")
+    shared, totals = docs.sparkSession.createDataFrame([], _SUMS), []
+    for _ in range(SWEEPS + 1):
+        sums = packed.groupBy("range").cogroup(shared.groupBy("range")).applyInArrow(_sums(ranges, frequent, totals), _SUMS)
+        added = materialize(sums.repartition(ranges, "home").sortWithinPartitions("home").mapInArrow(_add_up, _SUMS), "seats")
+        parent = added.where("range = -1").first()
+        totals = [*totals, _totals(_restore(parent["sums"]) if parent else np.zeros(4 + 2 * len(frequent)), totals)]
+        shared = shared.unionAll(added.where("range >= 0"))
+    scored = packed.groupBy("range").cogroup(shared.groupBy("range")).applyInArrow(_scores(frequent, totals), _SCORED)
     scored = scored.groupBy("chunk").applyInPandas(_added_up, "doc_id long, n_tokens long, n_known long, base_score double, score double")
-    return scored.groupBy("doc_id").agg(F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.lit(totals.tokens).cast("long").alias("train_tokens"),
+    return scored.groupBy("doc_id").agg(F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.lit(int(totals[0].tokens)).cast("long").alias("train_tokens"),
                                         F.sum("base_score").alias("base_score"), F.sum("score").alias("score"))
 
 
