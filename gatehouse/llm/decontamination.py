@@ -3,12 +3,13 @@
 Only windows that could reach the similarity are fingerprinted: the weight of their shingles that occur in no item at
 all bounds it from above. A fingerprint of 64 bits lies in eight blocks; two that differ in at most 23 bits differ in
 at most two bits of some block, so that the block tables find every item within that radius. What they find is decided
-by the similarity of the shingle sets, each shingle weighted by its rarity among the items.
+by the similarity of the shingle sets: the item's shingles weigh by their rarity among all items, others as the rarest.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.llm.words import ASCII_NON_ALNUM, hash_words, mix, shingle_hashes, text_chunks
+from gatehouse.operators.tables import materialize
 
 BLOCKS, BLOCK_RADIUS = 8, 2
 RADIUS = BLOCKS * (BLOCK_RADIUS + 1) - 1
@@ -59,18 +61,49 @@ def _block_keys(size_class: np.ndarray, prints: np.ndarray, block: int) -> np.nd
     return (size_class.astype(np.int64) * BLOCKS + block) * 256 + value.astype(np.int64)
 
 
-def build_index(ids: pa.Array, texts: pa.Array, words: int = 5) -> list[ItemIndex]:
-    """Indexes of benchmark items; items of fewer than `words` words are one shingle of their own length."""
+def _shingled(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
+    """Items by the length of their shingles, `words` or all that they have: length, items and the shingles of each."""
     hashed = hash_words(texts, ASCII_NON_ALNUM)
-    counts, ids = np.diff(hashed.bounds), ids.to_numpy(zero_copy_only=False)
-    out = []
+    counts = np.diff(hashed.bounds)
     for k in sorted({min(words, int(c)) for c in counts if c}):
         chosen = np.flatnonzero((counts >= words) if k == words else (counts == k))
         hashes, owner = shingle_hashes(hashed, k)
-        runs = [hashes[owner == i] for i in chosen]
+        order = np.argsort(owner, kind="stable")
+        low, high = (np.searchsorted(owner[order], chosen, side=side) for side in ("left", "right"))
+        yield k, chosen, [hashes[order[a:b]] for a, b in zip(low.tolist(), high.tolist())]
+
+
+def _item_shingles(words: int):
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in text_chunks(batch, "text"):
+                parts = chunk["part"].to_numpy(zero_copy_only=False)
+                for k, chosen, runs in _shingled(chunk["text"], words):
+                    sets = [np.unique(r) for r in runs]
+                    lengths = [len(x) for x in sets]
+                    first = np.zeros(sum(lengths), np.int64)
+                    first[np.cumsum(lengths) - lengths] = 1
+                    cells = np.full(len(first), k), np.concatenate(sets).view(np.int64), np.repeat(parts[chosen], lengths), first
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in cells], ["k", "shingle", "part", "first"])
+
+    return shingles
+
+
+def build_index(ids: pa.Array, texts: pa.Array, words: int = 5, counted: dict[int, tuple[int, np.ndarray, np.ndarray]] | None = None) -> list[ItemIndex]:
+    """Indexes of benchmark items; items of fewer than `words` words are one shingle of their own length.
+
+    Rare shingles weigh more. If the items are part of a larger benchmark, `counted` gives for each length of shingles the
+    benchmark's number of items, the shingles of these items in order, and how many of all items have each.
+    """
+    ids = ids.to_numpy(zero_copy_only=False)
+    out = []
+    for k, chosen, runs in _shingled(texts, words):
         sets = [np.unique(r) for r in runs]
         shingles, documents = np.unique(np.concatenate(sets), return_counts=True)
-        rarity = lambda n: np.rint(16 * np.log1p(len(chosen) / n)).astype(np.int64)
+        n_items = len(chosen)
+        if counted is not None:
+            n_items, shingles, documents = counted[k]
+        rarity = lambda n: np.rint(16 * np.log1p(n_items / n)).astype(np.int64)
         weights, sizes = rarity(documents), np.array([len(r) for r in runs])
         prints = np.concatenate([_fingerprint(_signed(r, weights[np.searchsorted(shingles, r)]).sum(0, keepdims=True)) for r in runs])
         keys = np.concatenate([_block_keys(sizes, prints, b)[:, None] ^ _NEAR for b in range(BLOCKS)])
@@ -148,8 +181,8 @@ def _search(index: ItemIndex, texts: pa.Array, least: float) -> list[tuple[int,
                 continue
             here, want = np.unique(hashes[s[w] : e[w]]), index.sets[i]
             both = np.intersect1d(here, want, assume_unique=True)
-            shared, mine, other = (int(_lookup(index, x)[0].sum()) for x in (both, here, want))
-            similarity = shared / (mine + other - shared)
+            shared, whole = (int(_lookup(index, x)[0].sum()) for x in (both, want))
+            similarity = shared / (whole + index.unknown * (len(here) - len(both)))
             key = int(owner[s[w]]), i
             if similarity >= least and (key not in best or similarity > best[key][0]):
                 best[key] = similarity, int(s[w]), int(e[w] - s[w])
@@ -166,15 +199,37 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, least: float = 0.8
     items = benchmark.select("item_id", "text").where("text IS NOT NULL AND item_id IS NOT NULL")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts, context = math.ceil(size / INDEX_BYTES), docs.sparkSession.sparkContext
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id"), F.lit(parts)))
+    counts = _shingle_counts(items, words) if parts > 1 else None
     found = [F.array().cast(PASSAGES)]
     for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).toArrow().combine_chunks()
+        rows = items.where(F.col("part") == part).toArrow().combine_chunks()
         if rows.num_rows:
             columns = [pa.concat_arrays(rows[c].chunks) for c in ("item_id", "text")]
-            found.append(_passages_in(context.broadcast(build_index(*columns, words)), least)(text))
+            index = build_index(*columns, words, counts and counts(part))
+            found.append(_passages_in(context.broadcast(index), least)(text))
     return F.concat(*found)
 
 
+def _shingle_counts(items: DataFrame, words: int):
+    """For a part of the benchmark, the shingles of its items with their counts over the whole benchmark."""
+    rows = items.select("part", "text").mapInArrow(_item_shingles(words), "k long, shingle long, part long, first long")
+    rows = materialize(rows.groupBy("k", "shingle").agg(F.count("*").alias("n"), F.sum("first").alias("items"), F.collect_set("part").alias("parts")), "shingles")
+    totals = {r.k: r.n for r in rows.groupBy("k").agg(F.sum("items").alias("n")).collect()}
+
+    def counts(part: int) -> dict[int, tuple[int, np.ndarray, np.ndarray]]:
+        own = rows.where(F.array_contains("parts", F.lit(part).cast("long"))).select("k", "shingle", "n").toArrow()
+        k, shingles, n = own["k"].to_numpy(), own["shingle"].to_numpy().view(np.uint64), own["n"].to_numpy()
+        out = {}
+        for length in np.unique(k).tolist():
+            at = np.flatnonzero(k == length)
+            at = at[np.argsort(shingles[at])]
+            out[length] = totals[length], shingles[at], n[at]
+        return out
+
+    return counts
+
+
 def _passages_in(indexes, least: float):
     @F.arrow_udf(PASSAGES)
     def passages(texts: pa.Array) -> pa.Array:

@@ -90,6 +90,15 @@ def test_components(spark):
     assert got == {i: 100 for i in [*range(100, 161), 200]} | {3: 3, 5: 3, 9: 3}
 
 
+def test_parts_of_a_benchmark_find_the_same_passages(spark, sf001, monkeypatch):
+    docs, benchmark = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "benchmark"))
+    found = lambda: sorted(map(tuple, decontamination.find_passages(docs, benchmark).collect()))
+    whole = found()
+    size = sum(len((r.text or "").encode()) for r in benchmark.collect())
+    monkeypatch.setattr(decontamination, "INDEX_BYTES", size // 4)
+    assert whole and found() == whole
+
+
 def test_benchmark_passages(spark):
     draw = random.Random(3)
     words = lambda n: [f"v{draw.randint(0, 3000)}" for _ in range(n)]
