@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatehouse.llm.words import hash_words, mix, text_chunks
+from gatehouse.llm.words import give_back_memory, hash_words, mix, text_chunks
 from gatehouse.operators.tables import Layout, Warehouse, materialize
 
 SWEEPS, BURN_IN = 3, 1
@@ -36,7 +36,7 @@ ROOT_DISCOUNT, ROOT_STRENGTH = 0.6, 50.0
 #: Customers of one word in one restaurant that are seated all at once; further ones sit down in lots after them.
 AT_ONCE = 64
 #: Text whose words one task seats and scores, and text that is packed at a time.
-RANGE_BYTES, PACK_BYTES = 12 << 20, 32 << 20
+RANGE_BYTES, PACK_BYTES = 12 << 20, 16 << 20
 #: Files that the packed occurrences are stored in, by range, so that no sweep shuffles them again.
 MOST_BUCKETS = 10_000
 #: The least share of all tokens that makes a word frequent, however many ranges there are: it bounds their number.
@@ -102,6 +102,8 @@ def _common(share: float):
                 yield pa.RecordBatch.from_arrays(found, ["word", "n", "tokens"])
                 if not often.any():
                     yield pa.RecordBatch.from_arrays([pa.array([0]), pa.array([0]), pa.array([counts.sum()])], ["word", "n", "tokens"])
+                del words, counts, often, found
+        give_back_memory()
 
     return common
 
@@ -171,6 +173,8 @@ def _pack(ranges: int, frequent: np.ndarray):
                     yield from _table(_PACKED, [(r, number, *map(_shrink, cells), *whole)]).to_batches()
                     whole = None, None
                 number += 1
+                del words, contexts, docs, lot, order, often
+        give_back_memory()
 
     return pack
 
@@ -291,6 +295,17 @@ def _shared(rows: pa.Table) -> list[np.ndarray]:
     return [*np.concatenate(first, axis=1).astype(float), *(np.concatenate(x).astype(float) for x in by_sweep[1:])]
 
 
+def _tidy(work):
+    """The same work on a range, after which the process gives back the memory that it took."""
+
+    def tidy(key: tuple, packed: pa.Table, shared: pa.Table) -> pa.Table:
+        out = work(key, packed, shared)
+        give_back_memory()
+        return out
+
+    return tidy
+
+
 def _sums(ranges: int, frequent: np.ndarray, totals: list[Totals]):
     """The next sweep's sums of a range: by context for the tasks that add them up, and for the parent (home -1)."""
 
@@ -311,7 +326,7 @@ def _sums(ranges: int, frequent: np.ndarray, totals: list[Totals]):
             rows.append((sweep, home, r.number, _shrink(np.diff(r.contexts[part], prepend=np.uint64(0))), _shrink(np.concatenate([x[part] for x in by_context]))))
         return _table(_SUMS, rows)
 
-    return sums
+    return _tidy(sums)
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -331,6 +346,8 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total[:, np.searchsorted(contexts, own)] += sums.reshape(kinds, -1).astype(np.int64)
         for sweep, r, own, _ in asked:
             yield from _table(_SUMS, [(sweep, home, r, None, _shrink(total[:, np.searchsorted(contexts, own)].ravel()))]).to_batches()
+        del asked, contexts, total
+    give_back_memory()
 
 
 def _totals(sums: np.ndarray, before: list[Totals]) -> Totals:
@@ -366,7 +383,7 @@ def _scores(frequent: np.ndarray, totals: list[Totals]):
             rows.append((row["chunk"], *map(_shrink, cells), row["ids"], row["sizes"]))
         return _table(_SCORED, rows)
 
-    return scores
+    return _tidy(scores)
 
 
 def _added_up(rows: pd.DataFrame) -> pd.DataFrame:
