@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from gatehouse.llm import decontamination, ngram_join
+from gatehouse.operators import groups
 from gatehouse.operators.groups import connected_components
 
 
@@ -90,6 +91,13 @@ def test_components(spark):
     assert got == {i: 100 for i in [*range(100, 161), 200]} | {3: 3, 5: 3, 9: 3}
 
 
+def test_components_of_few_links_take_no_extra_shuffles_for_frequent_ids(spark, monkeypatch):
+    monkeypatch.setattr(groups, "with_group", None)
+    pairs = [(i, 7) for i in range(8, 60)] + [(i, i + 1) for i in range(100, 130)] + [(59, 100)]
+    got = dict(connected_components(spark.createDataFrame(pairs, "a long, b long")).collect())
+    assert got == dict.fromkeys([*range(7, 60), *range(100, 131)], 7)
+
+
 def test_parts_of_a_benchmark_find_the_same_passages(spark, sf001, monkeypatch):
     docs, benchmark = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "benchmark"))
     found = lambda: sorted(map(tuple, decontamination.find_passages(docs, benchmark).collect()))
