@@ -67,21 +67,40 @@ def packed(tokens: np.ndarray, counts: np.ndarray) -> list[bytes]:
     return [data[a:b] for a, b in zip(ends[:-1], ends[1:])]
 
 
-class BytePairEncoder:
-    """Encodes and decodes texts by the rules of a byte-level BPE tokenizer definition (JSON text)."""
+def _token_bytes(token: str, letters: dict[str, int]) -> bytes:
+    return bytes(letters[c] for c in token)
+
+
+class BytePairDecoder:
+    """Decodes token ids by a byte-level BPE tokenizer definition (JSON text); far smaller than the encoder."""
 
     def __init__(self, definition: str):
-        spec = json.loads(definition)
-        letters = _byte_letters()
-        as_bytes = lambda token: bytes(letters[c] for c in token)
+        spec, letters = json.loads(definition), _byte_letters()
         self.special = {x["content"]: x["id"] for x in spec.get("added_tokens", [])}
-        self.ids = {as_bytes(t): i for t, i in spec["model"]["vocab"].items() if t not in self.special}
-        size = max([*self.ids.values(), *self.special.values()]) + 1
-        self.pieces = [b""] * size
+        self.ids = {_token_bytes(t, letters): i for t, i in spec["model"]["vocab"].items() if t not in self.special}
+        self.size = max([*self.ids.values(), *self.special.values()]) + 1
+        self.pieces = [b""] * self.size
         for piece, i in chain(self.ids.items(), ((k.encode(), i) for k, i in self.special.items())):
             self.pieces[i] = piece
 
-        self.merges, self.size = {}, size
+    def decode_batch(self, ids: pa.Array) -> list[str]:
+        """The text of each list of ids; bytes that are not UTF-8 become U+FFFD, null and unknown ids give nothing."""
+        ids = ids.cast(pa.list_(pa.int64()))
+        flat = ids.flatten().fill_null(-1).to_numpy(zero_copy_only=False)
+        ends = np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))]).tolist()
+        pieces = [*self.pieces, b""]
+        parts = list(map(pieces.__getitem__, np.where((flat < 0) | (flat >= self.size), self.size, flat).tolist()))
+        return [b"".join(parts[a:b]).decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:])]
+
+
+class BytePairEncoder(BytePairDecoder):
+    """Encodes and decodes texts by the rules of a byte-level BPE tokenizer definition (JSON text)."""
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        spec, letters, size = json.loads(definition), _byte_letters(), self.size
+        as_bytes = lambda token: _token_bytes(token, letters)
+        self.merges = {}
         self.left, self.right = np.full(size, -1), np.full(size, -1)
         self.made = np.full(size, -1, np.int64)
         for rank, pair in enumerate(spec["model"]["merges"]):
@@ -249,21 +268,17 @@ class BytePairEncoder:
         np.cumsum([len(x) // 4 for x in packed], out=offsets[1:])
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 
-    def decode_batch(self, ids: pa.Array) -> list[str]:
-        """The text of each list of ids; bytes that are not UTF-8 become U+FFFD, null and unknown ids give nothing."""
-        ids = ids.cast(pa.list_(pa.int64()))
-        flat = ids.flatten().fill_null(-1).to_numpy(zero_copy_only=False)
-        ends = np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))]).tolist()
-        pieces = [*self.pieces, b""]
-        parts = list(map(pieces.__getitem__, np.where((flat < 0) | (flat >= self.size), self.size, flat).tolist()))
-        return [b"".join(parts[a:b]).decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:])]
-
 
 @lru_cache(maxsize=2)
 def _encoder(definition: str) -> BytePairEncoder:
     return BytePairEncoder(definition)
 
 
+@lru_cache(maxsize=2)
+def _decoder(definition: str) -> BytePairDecoder:
+    return BytePairDecoder(definition)
+
+
 def _slices(values: pa.Array, rows: int = 500):
     return (values.slice(i, rows) for i in range(0, len(values), rows))
 
@@ -271,7 +286,8 @@ def _slices(values: pa.Array, rows: int = 500):
 def encode(definition: str, text: Column | str) -> Column:
     """Token ids (array of int) of a text column; null and empty texts give an empty array.
 
-    `definition` is the JSON text of a byte-level BPE tokenizer. Every text is encoded whole.
+    `definition` is the JSON text of a byte-level BPE tokenizer. Every text is encoded whole, and once, however many
+    other columns use the ids: Spark repeats only deterministic functions.
     """
 
     @F.arrow_udf("array<int>")
@@ -280,7 +296,7 @@ def encode(definition: str, text: Column | str) -> Column:
         parts = [encoder.encode_batch(x.to_pylist()) for x in _slices(texts)]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
-    return ids(text)
+    return ids.asNondeterministic()(text)
 
 
 def decode(definition: str, ids: Column | str) -> Column:
@@ -288,8 +304,8 @@ def decode(definition: str, ids: Column | str) -> Column:
 
     @F.arrow_udf("string")
     def texts(values: pa.Array) -> pa.Array:
-        encoder = _encoder(definition)
-        return pa.array([t for x in _slices(values) for t in encoder.decode_batch(x)], pa.string())
+        decoder = _decoder(definition)
+        return pa.array([t for x in _slices(values) for t in decoder.decode_batch(x)], pa.string())
 
     return texts(ids)
 
