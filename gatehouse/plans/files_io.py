@@ -42,7 +42,7 @@ def xml_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every file of the landed folder as a row of path, name, size and bytes."""
+    """Every file of the landed folder as rows of path, name, size and bytes, large files in parts."""
     return files.read_objects(spark, data_dir)
 
 

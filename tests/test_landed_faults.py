@@ -97,3 +97,39 @@ def test_a_broken_contract_is_logged_and_changes_nothing(spark):
             load_table(wh, "people", wrong, contract, AT)
     assert [r.name for r in wh.table("people").collect()] == ["ann"]
     assert sorted(r.status for r in wh.log.frame().collect()) == ["failure", "failure", "success"]
+
+
+def test_large_objects_come_in_parts(spark, scratch):
+    # Contents made up for the test: text with and without a byte order mark and a last line break, and plain bytes.
+    made = {"a b+%.txt": "\ufeffäö\r\n\nü€\n".encode() * 3, "b.txt": b"\n\nx\ny", "c.bin": bytes(range(256)) * 40, "d.txt": b"", "e.gz": b"no gzip",
+            "f.txt": "\ufeffé\nz".encode()}
+    for name, content in made.items():
+        with open(f"{scratch}/{name}", "wb") as f:
+            f.write(content)
+    for whole_bytes in (0, 1 << 20):
+        rows = files.read_objects(spark, scratch, part_bytes=3, whole_bytes=whole_bytes).orderBy("part").collect()
+        assert {n: b"".join(r.content for r in rows if r.file_name == n) for n in made} == made
+        assert all(r.length == len(made[r.file_name]) and r.path == f"file:{scratch}/{r.file_name}" for r in rows)
+        assert max(len(r.content) for r in rows) < 300
+        texts = files.read_objects(spark, f"{scratch}/*.txt", as_text=True, part_bytes=3, whole_bytes=whole_bytes).orderBy("part").collect()
+        for name in ("a b+%.txt", "b.txt", "d.txt", "f.txt"):
+            assert "".join(r.content for r in texts if r.file_name == name) == made[name].decode()
+
+
+def test_parts_keep_their_order_across_file_blocks(spark, scratch):
+    content = b"".join((b"%d," % i * (i % 50) if i % 200 else b"x" * 5000) + b"\n" for i in range(700))
+    with open(f"{scratch}/a.txt", "wb") as f:
+        f.write(content)
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, 1000)
+    try:
+        rows = files.read_objects(spark, scratch, part_bytes=100, whole_bytes=0).orderBy("part").collect()
+    finally:
+        spark.conf.set(key, before)
+    assert b"".join(r.content for r in rows) == content
+    assert len({r.part for r in rows}) == len(rows) > 300
+
+
+def test_a_folder_without_files_has_no_objects(spark, scratch):
+    assert files.read_objects(spark, scratch).count() == 0
