@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ("ticket_sales", "raw_pages", "vendor_pages", "fan_contacts", "fan_activities", "game_schedule", "ingest_results",
-          "file_objects", "customer", "orders", "lineitem", "events", "part", "supplier", "nation", "region")
+          "file_objects", "customer", "orders", "lineitem", "events", "part", "supplier", "nation", "region", "documents")
 
 
 def data_dir(sf: str) -> str:
